@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import geo
+from adlens.plans.reference_sql import cache_areas_sql, geohash_sql, lenient_double_sql, nonblank_sql
 from adlens.sinks.stores import VersionedTable
 from adlens.sources.lookups import geo_cache_areas
 from adlens.sources.tables import read_table
@@ -60,3 +61,84 @@ def poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def poi_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of interest per business area over all valid replies."""
     return geo.poi_area_counts(read_table(spark, data_dir, "geo_responses"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+POINTS_SQL = f"""
+SELECT long, lat, lon AS longitude, la AS latitude, {geohash_sql('lon', 'la')} AS geohash FROM (
+  SELECT long, lat, {lenient_double_sql('long')} AS lon, {lenient_double_sql('lat')} AS la
+  FROM (SELECT DISTINCT long, lat FROM adlog)
+) WHERE lon BETWEEN 73 AND 135 AND la BETWEEN 3 AND 54
+"""
+
+VALID_REPLIES_SQL = """
+SELECT * FROM (
+  SELECT *, TRY_CAST(json_extract_string(body, '$.status') AS DECIMAL(38,10)) AS s FROM geo_responses
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.regeocode') = 'OBJECT'
+) WHERE s IS NOT NULL AND s = floor(s) AND s <> 0
+"""
+
+REPLY_AREAS_SQL = f"""
+SELECT response_id, geohash, fetched_at,
+  CASE WHEN json_type(body, '$.regeocode.addressComponent.businessAreas') = 'ARRAY' THEN
+    list_transform(
+      list_filter(json_extract(body, '$.regeocode.addressComponent.businessAreas[*]'),
+                  lambda e: json_type(e) = 'OBJECT' AND json_type(e, '$.name') = 'VARCHAR' AND json_extract_string(e, '$.name') <> ''),
+      lambda e: json_extract_string(e, '$.name'))
+  ELSE []::VARCHAR[] END AS areas
+FROM ({VALID_REPLIES_SQL})
+"""
+
+REFRESH_GEO_CACHE_SQL = f"""
+WITH ranked AS (
+  SELECT geohash, array_to_string(areas, ',') AS areas,
+         row_number() OVER (PARTITION BY geohash ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM ({REPLY_AREAS_SQL})
+), kept AS (SELECT geohash, areas FROM geo_cache WHERE {nonblank_sql('areas')}),
+answers AS (SELECT geohash, areas FROM ranked WHERE rn = 1 AND geohash NOT IN (SELECT geohash FROM kept)),
+unanswered AS (SELECT geohash, areas FROM geo_cache WHERE NOT {nonblank_sql('areas')} AND geohash NOT IN (SELECT geohash FROM answers))
+SELECT * FROM kept UNION ALL SELECT * FROM answers UNION ALL SELECT * FROM unanswered
+"""
+
+POIS_SQL = f"""
+SELECT unnest(json_extract(body, '$.regeocode.pois[*]')) AS poi FROM ({VALID_REPLIES_SQL})
+WHERE json_type(body, '$.regeocode.pois') = 'ARRAY'
+"""
+
+
+def geo_reference_sql() -> dict[str, str]:
+    return {
+        "geo_cells_for_points": POINTS_SQL,
+        "point_business_areas": f"""
+SELECT p.long, p.lat, p.geohash, CASE WHEN c.geohash IS NULL THEN NULL ELSE {cache_areas_sql('c.areas')} END AS areas
+FROM ({POINTS_SQL}) p LEFT JOIN geo_cache c ON p.geohash = c.geohash
+""",
+        "unresolved_geo_cells": f"""
+WITH rows AS (
+  SELECT long, lat, {lenient_double_sql('long')} AS lon, {lenient_double_sql('lat')} AS la FROM adlog
+), cells AS (
+  SELECT {geohash_sql('lon', 'la')} AS geohash, long, lat FROM rows WHERE lon BETWEEN 73 AND 135 AND la BETWEEN 3 AND 54
+)
+SELECT geohash, min({{'long': long, 'lat': lat}}).long || ',' || min({{'long': long, 'lat': lat}}).lat AS location,
+       CAST(count(*) AS BIGINT) AS points
+FROM cells WHERE geohash NOT IN (SELECT geohash FROM geo_cache WHERE {nonblank_sql('areas')})
+GROUP BY geohash
+""",
+        "valid_geo_responses": f"SELECT response_id, geohash, fetched_at, CAST(s AS INTEGER) AS status FROM ({VALID_REPLIES_SQL})",
+        "geo_response_areas": f"SELECT response_id, geohash, areas FROM ({REPLY_AREAS_SQL})",
+        "refresh_geo_cache": REFRESH_GEO_CACHE_SQL,
+        "poi_type_counts": f"""
+SELECT t AS poi_type, CAST(count(*) AS BIGINT) AS ct FROM (
+  SELECT unnest(string_split(json_extract_string(poi, '$.type'), ';')) AS t FROM ({POIS_SQL})
+  WHERE json_type(poi) = 'OBJECT' AND json_type(poi, '$.type') = 'VARCHAR'
+) WHERE t <> '' GROUP BY t
+""",
+        "poi_area_counts": f"""
+SELECT a AS businessarea, CAST(count(*) AS BIGINT) AS ct FROM (
+  SELECT json_extract_string(poi, '$.businessarea') AS a FROM ({POIS_SQL})
+  WHERE json_type(poi) = 'OBJECT' AND json_type(poi, '$.businessarea') = 'VARCHAR'
+) WHERE a <> '' AND NOT contains(a, '[]') GROUP BY a
+""",
+    }

@@ -21,3 +21,37 @@ def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every component with its ids in ascending order and their number."""
     return graph.component_members(graph.identity_components(read_table(spark, data_dir, "adlog")))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _lists_sql() -> str:
+    from adlens.plans.reference_sql import id_list_sql
+
+    return f"SELECT ids FROM (SELECT {id_list_sql()} AS ids FROM adlog) WHERE len(ids) > 0"
+
+
+def _edges_sql() -> str:
+    return f"SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM ({_lists_sql()})"
+
+
+# Components by plain reachability: every id reaches every id of its
+# component through the undirected edges; the label is the smallest.
+COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS ({_edges_sql()}),
+u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+reach(id, comp) AS (SELECT DISTINCT dst, dst FROM e UNION SELECT u.b, reach.comp FROM reach JOIN u ON reach.id = u.a)
+SELECT id, min(comp) AS component FROM reach GROUP BY id
+"""
+
+
+def identity_reference_sql() -> dict[str, str]:
+    return {
+        "identity_edges": _edges_sql(),
+        "identity_components": COMPONENTS_SQL,
+        "identity_component_members": (
+            "SELECT component, list(id ORDER BY id) AS members, CAST(count(*) AS BIGINT) AS size "
+            f"FROM ({COMPONENTS_SQL}) GROUP BY component"
+        ),
+    }

@@ -50,3 +50,43 @@ def region_counts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     write_json_by_region(region_counts_of(read_table(spark, data_dir, "adlog")), path)
     back = spark.read.schema("ct bigint, provincename string, cityname string").json(path)
     return back.select(*REGION_KEYS, F.col("ct"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def typed_log_sql(source: str = "adlog_raw") -> str:
+    """SQL typing raw lines into the 85-column log, as ``ingest_log`` does."""
+    from adlens.plans.reference_sql import lenient_double_sql, lenient_int_sql
+    from adlens.schema import LOG_FIELDS
+
+    cols = []
+    for i, (name, code) in enumerate(LOG_FIELDS):
+        f = f"parts[{i + 1}]"
+        if code == "i":
+            cols.append(f"{lenient_int_sql(f)} AS \"{name}\"")
+        elif code == "d":
+            cols.append(f"{lenient_double_sql(f)} AS \"{name}\"")
+        else:
+            cols.append(f"{f} AS \"{name}\"")
+    return (
+        f"SELECT {', '.join(cols)} FROM ("
+        f"SELECT v, string_split(v, ',') AS parts FROM (SELECT regexp_replace(value, '\\r$', '') AS v FROM {source})"
+        f") WHERE len(parts) >= 85 AND length(v) >= 85"
+    )
+
+
+def ingest_reference_sql() -> dict[str, str]:
+    from adlens.plans.reports import funnel_sql
+
+    return {
+        "raw_to_region_funnel": funnel_sql("provincename, cityname", "provincename, cityname", "exclusive", f"({typed_log_sql()})"),
+        "region_counts_from_partitioned": (
+            "SELECT coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname, "
+            "CAST(count(*) AS BIGINT) AS ct FROM adlog GROUP BY 1, 2"
+        ),
+        "region_counts_json": (
+            "SELECT nullif(provincename, '') AS provincename, nullif(cityname, '') AS cityname, "
+            "CAST(count(*) AS BIGINT) AS ct FROM adlog GROUP BY provincename, cityname"
+        ),
+    }

@@ -22,3 +22,18 @@ def publish_app_dictionary(spark: SparkSession, data_dir: str, lookup_root: str
         spark, lookup_root or new_run_folder(spark, "app_lookup"), seed=read_table(spark, data_dir, "app_lookup")
     )
     return publish(lookup, app_dictionary(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def lookup_reference_sql() -> dict[str, str]:
+    from adlens.plans.reference_sql import APP_DICTIONARY_SQL
+
+    return {
+        "app_dictionary": APP_DICTIONARY_SQL,
+        "publish_app_dictionary": (
+            f"WITH d AS ({APP_DICTIONARY_SQL}) SELECT appid, appname FROM d "
+            "UNION ALL SELECT appid, appname FROM app_lookup WHERE appid NOT IN (SELECT appid FROM d)"
+        ),
+    }

@@ -182,3 +182,119 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = members.join(tags, "component", "left")
     empty = F.array().cast("array<struct<tag:string,weight:bigint>>")
     return out.select("component", "ids", F.coalesce("tags", empty).alias("tags"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def tag_weights_reference_sql(source: str = "adlog", rules: TagRules = AS_WRITTEN, apps: str | None = None, cache: str = "geo_cache") -> str:
+    """SQL for ``(user_id, tag, weight)`` over the log relation ``source``."""
+    from adlens.plans.reference_sql import (
+        APP_DICTIONARY_SQL,
+        cache_areas_sql,
+        geohash_sql,
+        lenient_double_sql,
+        nonblank_sql,
+        user_id_sql,
+        utf16_length_sql,
+    )
+
+    apps = apps or f"({APP_DICTIONARY_SQL})"
+    fallback = f" AND NOT {nonblank_sql('i.appname')}" if rules.app_fallback_only else ""
+    member = "" if rules.keywords == "listed" else "NOT "
+    return f"""
+WITH ident AS (
+  SELECT * FROM (SELECT {user_id_sql()} AS user_id, * FROM {source}) WHERE user_id IS NOT NULL
+), pts AS (
+  SELECT user_id, {lenient_double_sql('long')} AS lon, {lenient_double_sql('lat')} AS la FROM ident
+), cells AS (
+  SELECT user_id, {geohash_sql('lon', 'la')} AS geohash FROM pts
+  WHERE lon BETWEEN 73 AND 135 AND la BETWEEN 3 AND 54
+), tags AS (
+  SELECT user_id, 'LC' || CASE WHEN adspacetype > 9 THEN CAST(adspacetype AS VARCHAR)
+                               ELSE '{rules.slot_pad}' || CAST(adspacetype AS VARCHAR) END AS tag FROM ident
+  UNION ALL SELECT user_id, 'LN' || adspacetypename FROM ident WHERE {nonblank_sql('adspacetypename')}
+  UNION ALL SELECT user_id, 'APP' || appname FROM ident WHERE {nonblank_sql('appname')}
+  UNION ALL SELECT i.user_id, 'APP' || coalesce(d.appname, '{rules.app_missing}')
+            FROM ident i LEFT JOIN {apps} d ON i.appid = d.appid WHERE {nonblank_sql('i.appid')}{fallback}
+  UNION ALL SELECT user_id, 'CN' || CAST(adplatformproviderid AS VARCHAR) FROM ident
+  UNION ALL SELECT user_id, 'ZP' || provincename FROM ident WHERE {nonblank_sql('provincename')}
+  UNION ALL SELECT user_id, 'ZC' || cityname FROM ident WHERE {nonblank_sql('cityname')}
+  UNION ALL SELECT user_id, 'K' || w FROM (SELECT user_id, unnest(string_split(keywords, '|')) AS w FROM ident)
+            WHERE {utf16_length_sql('w')} BETWEEN 3 AND 8 AND {member}(w IN (SELECT word FROM stopwords))
+  UNION ALL SELECT user_id, unnest(a) FROM (
+            SELECT c.user_id, {cache_areas_sql('g.areas')} AS a FROM cells c JOIN {cache} g ON c.geohash = g.geohash)
+)
+SELECT user_id, tag, CAST(count(*) AS BIGINT) AS weight FROM tags GROUP BY user_id, tag
+"""
+
+
+def device_tags_reference_sql(corrected: bool) -> str:
+    from adlens.plans.reference_sql import user_id_sql
+
+    os_tag = "CASE client WHEN 1 THEN 'Android D00010001' WHEN 2 THEN 'IOS D00010002' WHEN 3 THEN 'WinPhone  D00010003' ELSE '其他 D00010004' END"
+    if corrected:
+        net = "CASE networkmannername WHEN 'WIFI' THEN 'D00020001' WHEN '4G' THEN 'D00020002' WHEN '3G' THEN 'D00020003' WHEN '2G' THEN 'D00020004' ELSE 'D00020005' END"
+        other = "D00030004"
+    else:
+        net = "'D00020001 '"
+        other = "D000300014"
+    carrier = f"CASE ispname WHEN '移动' THEN 'D00030001' WHEN '联通' THEN 'D00030002' WHEN '电信' THEN 'D00030003' ELSE '{other}' END"
+    return f"""
+WITH ident AS (SELECT * FROM (SELECT {user_id_sql()} AS user_id, * FROM adlog) WHERE user_id IS NOT NULL),
+tags AS (SELECT user_id, {os_tag} AS tag FROM ident UNION ALL SELECT user_id, {net} FROM ident
+         UNION ALL SELECT user_id, {carrier} FROM ident)
+SELECT user_id, tag, CAST(count(*) AS BIGINT) AS weight FROM tags GROUP BY user_id, tag
+"""
+
+
+def daily_store_reference_sql(weights_sql: str, day: str) -> str:
+    return f"""
+WITH w AS ({weights_sql}),
+p AS (SELECT user_id, '{day}' AS day, string_agg(tag || ',' || CAST(weight AS VARCHAR), ',' ORDER BY tag, weight) AS tags
+      FROM w GROUP BY user_id)
+SELECT user_id, day, tags FROM p
+UNION ALL
+SELECT user_id, day, tags FROM profile_store s WHERE NOT (s.day = '{day}' AND s.user_id IN (SELECT user_id FROM p))
+"""
+
+
+def refreshed_cache_reference_sql() -> str:
+    from adlens.plans.geo import REFRESH_GEO_CACHE_SQL
+
+    return f"({REFRESH_GEO_CACHE_SQL})"
+
+
+def profile_reference_sql() -> dict[str, str]:
+    """Reference SQL of each profile job, by job name."""
+    from adlens.plans.identity import COMPONENTS_SQL
+    from adlens.plans.ingest import typed_log_sql
+
+    weights = tag_weights_reference_sql()
+    unified = f"""
+SELECT c.component, w.tag, CAST(sum(w.weight) AS BIGINT) AS weight
+FROM ({weights}) w JOIN ({COMPONENTS_SQL}) c ON w.user_id = c.id GROUP BY c.component, w.tag
+"""
+    members = f"SELECT component, list(id ORDER BY id) AS ids FROM ({COMPONENTS_SQL}) GROUP BY component"
+    return {
+        "user_tag_weights": weights,
+        "user_tag_weights_intended": tag_weights_reference_sql(rules=INTENDED),
+        "daily_profiles_lookup_text": tag_weights_reference_sql(rules=TagRules(app_missing="null"), apps="app_lookup"),
+        "device_tags_as_written": device_tags_reference_sql(False),
+        "device_tags_corrected": device_tags_reference_sql(True),
+        "daily_profiles_store": daily_store_reference_sql(weights, PROFILE_DAY),
+        "raw_to_daily_profiles": daily_store_reference_sql(
+            tag_weights_reference_sql(source=f"({typed_log_sql()})"), RAW_PROFILE_DAY
+        ),
+        "user_business_areas_refreshed": f"""
+WITH t AS ({tag_weights_reference_sql(cache=refreshed_cache_reference_sql())})
+SELECT user_id, tag AS area, weight FROM t
+WHERE NOT (tag LIKE 'LC%' OR tag LIKE 'LN%' OR tag LIKE 'APP%' OR tag LIKE 'CN%' OR tag LIKE 'ZP%' OR tag LIKE 'ZC%' OR tag LIKE 'K%')
+""",
+        "unified_tag_weights": unified,
+        "unified_profiles": f"""
+SELECT m.component, m.ids, coalesce(t.tags, []) AS tags FROM ({members}) m
+LEFT JOIN (SELECT component, list({{'tag': tag, 'weight': weight}} ORDER BY tag) AS tags FROM ({unified}) GROUP BY component) t
+ON m.component = t.component
+""",
+    }

@@ -17,6 +17,7 @@ from adlens.operators.funnel import funnel_aggregates, funnel_report
 from adlens.operators.ids import with_user_id
 from adlens.operators.joins import lookup_join
 from adlens.operators.labels import device_label, os_label
+from adlens.plans.reference_sql import APP_DICTIONARY_SQL, nonblank_sql
 from adlens.schema import MEASURES, REGION_KEYS
 from adlens.sinks.files import report_csv_lines, report_tuple_lines, write_text
 from adlens.sources.lookups import app_dictionary
@@ -275,13 +276,6 @@ def region_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # views under their own names.  The test suite runs them in DuckDB and
 # compares the results with the Spark jobs.
 
-# JVM white space, the characters that make a string blank.
-JVM_WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]"
-
-def nonblank_sql(c: str) -> str:
-    """SQL test that ``c`` holds a character other than JVM white space."""
-    return "coalesce(regexp_matches(" + c + ", '[^" + JVM_WHITESPACE_CLASS[1:-1] + "]'), false)"
-
 INDEPENDENT_MEASURES_SQL = """
   CAST(COUNT_IF(requestmode = 1 AND processnode >= 1) AS BIGINT) AS raw_requests,
   CAST(COUNT_IF(requestmode = 1 AND processnode >= 2) AS BIGINT) AS valid_requests,
@@ -313,18 +307,6 @@ EXCLUSIVE_MEASURES_SQL = """
 DEVICE_CLASS_SQL = "CASE devicetype WHEN 1 THEN '手机' WHEN 2 THEN '平板' ELSE '其他' END"
 OS_LABEL_SQL = "CASE client WHEN 1 THEN 'android ' WHEN 2 THEN 'ios ' ELSE '其他' END"
 
-# The app dictionary: fields split on tabs with trailing empty fields
-# dropped, six or more fields kept, the highest line number winning.
-APP_DICTIONARY_SQL = """
-WITH f AS (
-  SELECT line_no, string_split(regexp_replace(value, '\\t+$', ''), chr(9)) AS parts, value FROM app_dict_lines
-), kept AS (
-  SELECT line_no, parts[5] AS appid, parts[2] AS appname FROM f
-  WHERE value <> '' AND regexp_replace(value, '\\t+$', '') <> '' AND len(parts) >= 6
-)
-SELECT appid, arg_max(appname, line_no) AS appname FROM kept GROUP BY appid
-"""
-
 MEDIA_APP_SQL = (
     "CASE WHEN " + nonblank_sql("l.appname") + " THEN l.appname "
     "ELSE coalesce(d.appname, 'No') END"
