@@ -73,13 +73,12 @@ def _small_star(e: DataFrame) -> DataFrame:
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every node has at most one smaller neighbour and no node is
     both a centre and a leaf: each component is then one star around its
-    smallest id."""
-    several = e.groupBy("u").count().filter(F.col("count") > 1).limit(1).count()
-    if several:
-        return False
+    smallest id.  Both conditions are tested in one job that stops at the
+    first offending row."""
+    several = e.groupBy("u").count().filter(F.col("count") > 1).select(F.col("u").alias("node"))
     leaves = e.select(F.col("u").alias("v")).distinct()
-    chained = e.join(leaves, "v", "left_semi").limit(1).count()
-    return chained == 0
+    chained = e.join(leaves, "v", "left_semi").select(F.col("v").alias("node"))
+    return several.unionByName(chained).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -89,9 +88,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     if vertices is None:
         vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
     vertices = vertices.select("id").distinct()
-    e = cut_lineage(_undirected(edges))
+    e = cut_lineage(_undirected(edges), "components")
     for _ in range(max_rounds):
-        e = cut_lineage(_small_star(cut_lineage(_large_star(e))))
+        e = cut_lineage(_small_star(_large_star(e)), "components")
         if _is_star_forest(e):
             break
     else:

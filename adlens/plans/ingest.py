@@ -80,6 +80,7 @@ def ingest_reference_sql() -> dict[str, str]:
     from adlens.plans.reports import funnel_sql
 
     return {
+        "ingest_log": typed_log_sql(),
         "raw_to_region_funnel": funnel_sql("provincename, cityname", "provincename, cityname", "exclusive", f"({typed_log_sql()})"),
         "region_counts_from_partitioned": (
             "SELECT coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname, "

@@ -35,8 +35,13 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/adlens/{label}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder, so a
-    lost executor never forces a recompute of the whole history."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, label: str = "lineage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the shared
+    root and return it read back.  The plan then starts from those files, so a
+    lost executor never forces a recompute of earlier steps, and each step is
+    computed exactly once (a plain reliable checkpoint computes an unpersisted
+    result twice: once to count it and once to save it)."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

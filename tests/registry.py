@@ -20,6 +20,7 @@ JOBS = {
     "channel_funnel_independent": reports.channel_funnel_independent,
     "media_funnel_independent": reports.media_funnel_independent,
     "region_counts": reports.region_counts,
+    "ingest_log": ingest.ingest_log_job,
     "region_counts_json": ingest.region_counts_json,
     "region_counts_from_partitioned": ingest.region_counts_from_partitioned,
     "raw_to_region_funnel": ingest.raw_to_region_funnel,
