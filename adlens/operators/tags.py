@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.text import is_blank, nonblank, split_keep_empties, utf16_length
 from adlens.operators.geo import with_point_cell
-from adlens.operators.joins import lookup_join
+from adlens.operators.joins import fits_broadcast, lookup_join
 
 Tagger = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -191,3 +191,56 @@ def device_tags(corrected: bool = False) -> Column:
 
 def device_tagger(corrected: bool = False) -> Tagger:
     return lambda rows, keys: _explode_tags(rows, keys, device_tags(corrected))
+
+
+# ---------------------------------------------------------------- the profile tag set in one pass
+
+
+def _one_pass_profile_tags(
+    rows: DataFrame, apps: DataFrame, words: DataFrame, cache_areas: DataFrame, rules: TagRules, keys: Sequence[str]
+) -> DataFrame:
+    names = apps.select("appid", F.col("appname").alias("_dict_name"))
+    cells = cache_areas.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_areas"))
+    stop = words.select(F.col("word").alias("_probe")).distinct().withColumn("_listed", F.lit(True))
+    needed = [*keys, "adspacetype", "adspacetypename", "appid", "appname", "adplatformproviderid",
+              "provincename", "cityname", "keywords", "long", "lat"]
+    r = rows.select(*needed).join(F.broadcast(names), "appid", "left")
+    r = with_point_cell(r, "_cell").join(F.broadcast(cells), "_cell", "left")
+
+    wanted = nonblank(F.col("appid"))
+    if rules.app_fallback_only:
+        wanted = wanted & is_blank(F.col("appname"))
+    empty = F.array().cast("array<string>")
+    app_tag = F.when(wanted, F.array(F.concat(F.lit("APP"), F.coalesce("_dict_name", F.lit(rules.app_missing))))).otherwise(empty)
+    plain = F.concat(local_tags(rules), app_tag, F.coalesce("_areas", empty))
+    plain_items = F.transform(plain, lambda t: F.struct(t.alias("tag"), F.lit(None).cast("string").alias("probe")))
+    candidates = F.filter(split_keep_empties(F.col("keywords"), "|"), lambda w: utf16_length(w).between(3, 8))
+    keyword_items = F.transform(candidates, lambda w: F.struct(F.concat(F.lit("K"), w).alias("tag"), w.alias("probe")))
+    items = r.select(*keys, F.explode(F.concat(plain_items, keyword_items)).alias("item"))
+    items = items.select(*keys, F.col("item.tag").alias("tag"), F.col("item.probe").alias("_probe"))
+    probed = items.join(F.broadcast(stop), "_probe", "left")
+    on_list = F.col("_listed").isNotNull()
+    keep = F.col("_probe").isNull() | (on_list if rules.keywords == "listed" else ~on_list)
+    return probed.filter(keep).select(*keys, "tag")
+
+
+def profile_tags(
+    rows: DataFrame,
+    apps: DataFrame,
+    words: DataFrame,
+    cache_areas: DataFrame,
+    rules: TagRules = AS_WRITTEN,
+    keys: Sequence[str] = ("user_id",),
+) -> DataFrame:
+    """The profile tag set of every row, in long form.
+
+    When the dictionary, stop list and area cache are all proven small, the
+    log is read once: the lookups are broadcast, every tag and keyword
+    candidate comes out of one explode, and candidates are checked against
+    the broadcast stop list.  Otherwise each tagger runs as its own branch
+    with shuffled joins."""
+    if rules.keywords not in ("listed", "unlisted"):
+        raise ValueError("keywords must be 'listed' or 'unlisted'")
+    if all(fits_broadcast(lookup) for lookup in (apps, words, cache_areas)):
+        return _one_pass_profile_tags(rows, apps, words, cache_areas, rules, list(keys))
+    return row_tags(rows, default_taggers(apps, words, cache_areas, rules), keys)

@@ -19,6 +19,7 @@ from adlens.operators.tags import (
     TagRules,
     business_area_tagger,
     default_taggers,
+    profile_tags,
     device_tagger,
     row_tags,
     sum_tags,
@@ -48,8 +49,7 @@ def profile_lookups(spark: SparkSession, data_dir: str, apps_table: str = "app_d
 
 def tag_weights(log: DataFrame, apps: DataFrame, words: DataFrame, cache_areas: DataFrame, rules: TagRules = AS_WRITTEN) -> DataFrame:
     """``(user_id, tag, weight)`` summed over every identified log row."""
-    rows = with_user_id(log)
-    return sum_tags(row_tags(rows, default_taggers(apps, words, cache_areas, rules)))
+    return sum_tags(profile_tags(with_user_id(log), apps, words, cache_areas, rules))
 
 
 def user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:

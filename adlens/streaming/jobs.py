@@ -16,7 +16,7 @@ from adlens.functions.text import nonblank
 from adlens.operators.funnel import funnel_aggregates
 from adlens.operators.geo import reply_area_lists
 from adlens.operators.ids import with_user_id
-from adlens.operators.tags import AS_WRITTEN, default_taggers, row_tags
+from adlens.operators.tags import AS_WRITTEN, profile_tags
 from adlens.plans.reports import region_counts_of
 from adlens.schema import LOG_SCHEMA, MEASURES, REGION_KEYS
 from adlens.sinks.stores import VersionedTable
@@ -70,7 +70,7 @@ def user_tag_weights_stream(
     """Keep per-user tag weights current over a log stream; the app
     dictionary, stop list and area cache are fixed lookups joined to it."""
     rows = with_user_id(log_stream(spark, landing, files_per_batch))
-    tags = row_tags(rows, default_taggers(apps, words, cache_areas, AS_WRITTEN))
+    tags = profile_tags(rows, apps, words, cache_areas, AS_WRITTEN)
     agg = tags.groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("weight"))
     run_to_completion(agg, checkpoint, output)
     return published(spark, output, ["user_id", "tag"], ["weight"], "user_id string, tag string, weight bigint")

@@ -81,3 +81,20 @@ def test_people_merge_profiles(spark):
     assert {r["tag"]: r["weight"] for r in unified}["ZPP1"] == 3
     total = sum(r["weight"] for r in weights.collect())
     assert sum(r["weight"] for r in unified) == total
+
+
+def test_shuffled_lookups_give_the_same_tags(spark, monkeypatch):
+    from adlens.operators import joins, tags as tagmod
+    from adlens.plans.profiles import profile_lookups
+    from tests.conftest import sf_dir
+
+    d = sf_dir("0.001")
+    log = spark.read.parquet(f"{d}/adlog.parquet")
+    apps, words, cache = profile_lookups(spark, d)
+    for rules in (AS_WRITTEN, INTENDED):
+        fast = sorted(tuple(r) for r in tag_weights(log, apps, words, cache, rules).collect())
+        monkeypatch.setattr(tagmod, "fits_broadcast", lambda *a, **k: False)
+        monkeypatch.setattr(joins, "fits_broadcast", lambda *a, **k: False)
+        slow = sorted(tuple(r) for r in tag_weights(log, apps, words, cache, rules).collect())
+        monkeypatch.undo()
+        assert fast == slow
