@@ -112,10 +112,10 @@ class DailyProfileStore:
         grouped = self.manifest.current().groupBy("path").agg(F.collect_list("day").alias("days"))
         return [(r["path"], list(r["days"])) for r in grouped.collect()]
 
-    def current(self) -> DataFrame:
+    def _read(self, entries: list[tuple[str, list[str]]]) -> DataFrame:
         parts = [
             self.spark.read.parquet(path).filter(F.col("day").isin(days)).select("user_id", "day", "tags")
-            for path, days in self._entries()
+            for path, days in entries
         ]
         if not parts:
             return self.spark.createDataFrame([], "user_id string, day string, tags string")
@@ -124,19 +124,24 @@ class DailyProfileStore:
             out = out.unionByName(p)
         return out
 
+    def current(self) -> DataFrame:
+        return self._read(self._entries())
+
     def upsert(self, profiles: DataFrame, day: str) -> DataFrame:
         """Replace day ``day``'s profile of every user in ``profiles``
-        (``user_id, tags``); that day's other users and all other days stay."""
+        (``user_id, tags``); that day's other users and all other days stay.
+        Only the changed day is written; other days keep their files."""
         entries = self._entries()
-        store = self.current()
         fresh = profiles.select("user_id", F.lit(day).alias("day"), "tags")
-        old_day = store.filter(F.col("day") == day)
+        old_day = self._read([(p, [d for d in ds if d == day]) for p, ds in entries if day in ds])
         merged_day = upsert_by_key(old_day, fresh, "user_id")
         path = f"{self.root}/days/{_new_version()}"
         merged_day.write.mode("errorifexists").parquet(path)
-        rows = [(d, p) for p, ds in entries for d in ds if d != day] + [(day, path)]
+        kept = [(p, [d for d in ds if d != day]) for p, ds in entries]
+        new_entries = [(p, ds) for p, ds in kept if ds] + [(path, [day])]
+        rows = [(d, p) for p, ds in new_entries for d in ds]
         self.manifest.commit(self.spark.createDataFrame(rows, "day string, path string"))
-        return self.current()
+        return self._read(new_entries)
 
 
 def profile_tag_text(weights: DataFrame, key: str = "user_id") -> DataFrame:
