@@ -91,3 +91,36 @@ def ingest_reference_sql() -> dict[str, str]:
             "CAST(count(*) AS BIGINT) AS ct FROM adlog GROUP BY provincename, cityname"
         ),
     }
+
+
+def region_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per province and city, written in SQL over the log as a view."""
+    from adlens.sources.log import sql_on_log
+
+    return sql_on_log(
+        spark,
+        read_table(spark, data_dir, "adlog"),
+        "SELECT provincename, cityname, count(*) AS ct FROM log GROUP BY provincename, cityname",
+    )
+
+
+def region_counts_to_new_table(spark: SparkSession, data_dir: str, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """Write region counts (``ct, provincename, cityname``) to a new database
+    table and return the rows read back from it."""
+    from adlens.sinks.jdbc import write_jdbc_create
+
+    counts = region_counts_of(read_table(spark, data_dir, "adlog")).select("ct", *REGION_KEYS)
+    write_jdbc_create(counts, url, table, properties)
+    return spark.read.jdbc(url, table, properties=properties)
+
+
+def region_counts_append_configured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count regions in SQL and append them to the database table named in
+    the session settings; returns this run's rows."""
+    from adlens.sinks.jdbc import append_to_configured_table
+
+    from adlens.plans.reports import materialise
+
+    counts = materialise(spark, region_counts_sql(spark, data_dir), "region_counts_append")
+    append_to_configured_table(spark, counts)
+    return counts

@@ -58,3 +58,8 @@ def write_text(lines: DataFrame, path: str) -> None:
 def show_all(df: DataFrame) -> None:
     """Print every row of a (small) report."""
     df.show(n=df.count(), truncate=False)
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order``, so that a preview is repeatable."""
+    return df.orderBy(*order).limit(n)

@@ -79,3 +79,9 @@ def read_log_by_region(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.schema(schema).parquet(path)
     df = df.withColumns({k: F.coalesce(F.col(k), F.lit("")) for k in REGION_KEYS})
     return df.select(*LOG_COLUMNS)
+
+
+def sql_on_log(spark: SparkSession, log: DataFrame, sql: str, view: str = "log") -> DataFrame:
+    """Expose ``log`` as the temporary view ``view`` and run ``sql`` over it."""
+    log.createOrReplaceTempView(view)
+    return spark.sql(sql)

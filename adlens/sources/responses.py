@@ -1,0 +1,12 @@
+"""Geocoder replies stored as text, one JSON document per line."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_geo_response_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read reply files as ``(body, source_file)``; every line is one reply.
+    Lines that are not JSON are kept here and dropped by the validity test."""
+    return spark.read.text(path).select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("source_file"))
