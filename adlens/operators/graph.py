@@ -96,7 +96,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     leaves = e.select(F.col("u").alias("id"), F.col("v").alias("component"))
-    return vertices.join(leaves, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    labels = vertices.join(leaves, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    # The labels are the product of the whole iteration; they are written once
+    # so that every later use reads them instead of joining again.
+    return cut_lineage(labels, "components")
 
 
 def identity_components(log: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
