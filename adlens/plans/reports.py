@@ -19,7 +19,7 @@ from adlens.operators.joins import lookup_join
 from adlens.operators.labels import device_label, os_label
 from adlens.plans.reference_sql import APP_DICTIONARY_SQL, nonblank_sql
 from adlens.schema import MEASURES, REGION_KEYS
-from adlens.sinks.files import report_csv_lines, report_tuple_lines, write_text
+from adlens.sinks.files import report_csv_lines, report_tuple_lines, show_all, write_text
 from adlens.sources.lookups import app_dictionary
 from adlens.sources.tables import read_table
 from adlens.workspace import new_run_folder
@@ -89,14 +89,17 @@ GROUP BY provincename, cityname
 """
 
 
-def region_funnel_sql(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
+def region_funnel_sql(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
     """Independent-rule funnel per province and city, written in SQL over the
-    log registered as the temporary view ``log``."""
+    log registered as the temporary view ``log``, and printed in full.  The
+    report is stored once, so printing it does not scan the log again."""
     log_table(spark, data_dir).createOrReplaceTempView("log")
     report = spark.sql(REGION_FUNNEL_SQL_TEMPLATE.format(view="log"))
-    if show:
-        report.show(n=report.count(), truncate=False)
-    return report
+    if not show:
+        return report
+    stored = materialise(spark, report, "region_funnel_sql")
+    show_all(stored)
+    return stored
 
 
 def region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +134,15 @@ def carrier_funnel_independent(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension_report(spark, data_dir, "ispname", "independent")
 
 
-def network_funnel(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
-    """Exclusive-rule funnel per raw network type name (case-sensitive)."""
+def network_funnel(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """Exclusive-rule funnel per raw network type name (case-sensitive),
+    printed in full from a stored copy."""
     report = _dimension_report(spark, data_dir, "networkmannername", "exclusive")
-    if show:
-        report.show(n=report.count(), truncate=False)
-    return report
+    if not show:
+        return report
+    stored = materialise(spark, report, "network_funnel")
+    show_all(stored)
+    return stored
 
 
 def network_funnel_independent(spark: SparkSession, data_dir: str) -> DataFrame:
