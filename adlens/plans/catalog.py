@@ -27,6 +27,7 @@ JOBS = {
     # Ingest and exports
     "ingest_log": ingest.ingest_log_job,
     "raw_to_region_funnel": ingest.raw_to_region_funnel,
+    "region_counts_sql": ingest.region_counts_sql,
     "region_counts_json": ingest.region_counts_json,
     "region_counts_from_partitioned": ingest.region_counts_from_partitioned,
     # Lookups
@@ -45,6 +46,7 @@ JOBS = {
     "unified_tag_weights": profiles.unified_tag_weights,
     # Identity
     "identity_edges": identity.identity_edges,
+    "identity_vertices": identity.identity_vertices,
     "identity_components": identity.identity_components,
     "identity_component_members": identity.identity_component_members,
     # Location

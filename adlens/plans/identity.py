@@ -13,6 +13,12 @@ def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.identity_edges(read_table(spark, data_dir, "adlog"))
 
 
+def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vertex record per id per identified row; ``is_primary`` marks the
+    row's first id, the one its tags are counted toward."""
+    return graph.identity_vertices(read_table(spark, data_dir, "adlog"))
+
+
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device id with its component, labelled by the component's smallest id."""
     return graph.identity_components(read_table(spark, data_dir, "adlog"))
@@ -49,6 +55,9 @@ SELECT id, min(comp) AS component FROM reach GROUP BY id
 def identity_reference_sql() -> dict[str, str]:
     return {
         "identity_edges": _edges_sql(),
+        "identity_vertices": (
+            f"SELECT unnest(ids) AS id, unnest(generate_series(1, len(ids))) = 1 AS is_primary FROM ({_lists_sql()})"
+        ),
         "identity_components": COMPONENTS_SQL,
         "identity_component_members": (
             "SELECT component, list(id ORDER BY id) AS members, CAST(count(*) AS BIGINT) AS size "

@@ -80,6 +80,9 @@ def ingest_reference_sql() -> dict[str, str]:
     from adlens.plans.reports import funnel_sql
 
     return {
+        "region_counts_sql": (
+            "SELECT provincename, cityname, CAST(count(*) AS BIGINT) AS ct FROM adlog GROUP BY provincename, cityname"
+        ),
         "ingest_log": typed_log_sql(),
         "raw_to_region_funnel": funnel_sql("provincename, cityname", "provincename, cityname", "exclusive", f"({typed_log_sql()})"),
         "region_counts_from_partitioned": (

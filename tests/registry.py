@@ -21,6 +21,7 @@ JOBS = {
     "media_funnel_independent": reports.media_funnel_independent,
     "region_counts": reports.region_counts,
     "ingest_log": ingest.ingest_log_job,
+    "region_counts_sql": ingest.region_counts_sql,
     "region_counts_json": ingest.region_counts_json,
     "region_counts_from_partitioned": ingest.region_counts_from_partitioned,
     "raw_to_region_funnel": ingest.raw_to_region_funnel,
@@ -35,6 +36,7 @@ JOBS = {
     "user_business_areas_refreshed": profiles.user_business_areas_refreshed,
     "raw_to_daily_profiles": profiles.raw_to_daily_profiles,
     "identity_edges": identity.identity_edges,
+    "identity_vertices": identity.identity_vertices,
     "identity_components": identity.identity_components,
     "identity_component_members": identity.identity_component_members,
     "unified_profiles": profiles.unified_profiles,
