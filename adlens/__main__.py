@@ -15,6 +15,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from adlens.plans.catalog import JOBS
+from adlens.workspace import configure_for_scale
 
 
 def main() -> None:
@@ -25,6 +26,7 @@ def main() -> None:
     parser.add_argument("--show", type=int, default=0)
     args = parser.parse_args()
     spark = SparkSession.builder.appName(f"adlens-{args.job}").getOrCreate()
+    configure_for_scale(spark)
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

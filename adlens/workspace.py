@@ -45,3 +45,22 @@ def cut_lineage(df: DataFrame, label: str = "lineage") -> DataFrame:
     path = new_run_folder(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Runtime SQL settings the jobs are designed around: adaptive execution
+# re-plans joins by measured size, coalesces small shuffle partitions and
+# splits a skewed partition (a key holding a large share of rows) across tasks.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def configure_for_scale(spark: SparkSession) -> None:
+    """Apply ``SCALE_SETTINGS`` where the session has not set them itself."""
+    for key, value in SCALE_SETTINGS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)

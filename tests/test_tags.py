@@ -98,3 +98,15 @@ def test_shuffled_lookups_give_the_same_tags(spark, monkeypatch):
         slow = sorted(tuple(r) for r in tag_weights(log, apps, words, cache, rules).collect())
         monkeypatch.undo()
         assert fast == slow
+
+
+def test_people_keep_the_total_weight(spark):
+    from pyspark.sql import functions as F
+
+    from adlens.plans import profiles
+    from tests.conftest import sf_dir
+
+    d = sf_dir("0.001")
+    users = profiles.user_tag_weights(spark, d).agg(F.sum("weight")).first()[0]
+    people = profiles.unified_tag_weights(spark, d).agg(F.sum("weight")).first()[0]
+    assert users == people > 0
