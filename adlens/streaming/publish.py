@@ -52,11 +52,52 @@ def run_to_completion(
         raise query.exception()
 
 
+def _snapshots_path(output: str) -> str:
+    return f"{output.rstrip('/')}/snapshots"
+
+
+def _latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
 def published(spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
-    """The latest value of every key over all written batches."""
+    """The latest value of every key: the newest snapshot, if any, overlaid
+    with the batches written after it."""
     try:
         updates = spark.read.option("recursiveFileLookup", "true").parquet(_updates_path(output))
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    snapshot = _latest_snapshot(spark, output)
+    if snapshot is not None:
+        path, upto = snapshot
+        base = spark.read.parquet(path).withColumn("_batch", F.lit(upto).cast("long"))
+        rows = base.unionByName(updates.filter(F.col("_batch") > upto))
+    else:
+        rows = updates
+    return _latest_per_key(rows, keys, values)
+
+
+def _latest_snapshot(spark: SparkSession, output: str) -> tuple[str, int] | None:
+    try:
+        marks = spark.read.schema("path string, upto long").parquet(f"{_snapshots_path(output)}/commits")
+    except AnalysisException:
+        return None
+    row = marks.orderBy(F.desc("upto")).limit(1).first()
+    return None if row is None else (row["path"], row["upto"])
+
+
+def compact(spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str) -> None:
+    """Write the current published result as a snapshot, so that later reads
+    start from it and only scan the batches written since.  Batch folders
+    are kept; nothing is deleted."""
+    try:
+        upto = spark.read.option("recursiveFileLookup", "true").parquet(_updates_path(output)).agg(F.max("_batch")).first()[0]
+    except AnalysisException:
+        return
+    if upto is None:
+        return
+    path = f"{_snapshots_path(output)}/upto-{upto:012d}-{uuid.uuid4().hex[:12]}"
+    published(spark, output, keys, values, schema).write.mode("errorifexists").parquet(path)
+    mark = spark.range(1).select(F.lit(path).alias("path"), F.lit(upto).cast("long").alias("upto"))
+    mark.write.mode("append").parquet(f"{_snapshots_path(output)}/commits")
