@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookups up to this many rows are sent whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
