@@ -34,8 +34,13 @@ def primary_user_id() -> Column:
 
 
 def all_user_ids() -> Column:
-    """Every non-blank id of the row in priority order, prefixed; repeats kept."""
-    return F.array_compact(F.array(*_prefixed_ids()))
+    """Every non-blank id of the row in priority order, prefixed; repeats kept.
+    Built with ``concat`` of small arrays, which stays inside generated code."""
+    parts = [
+        F.when(nonblank(F.col(c)), F.array(F.concat(F.lit(p), F.col(c)))).otherwise(F.array().cast("array<string>"))
+        for c, p in DEVICE_ID_PREFIXES
+    ]
+    return F.concat(*parts)
 
 
 def with_user_id(log: DataFrame, name: str = "user_id") -> DataFrame:

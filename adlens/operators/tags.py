@@ -52,9 +52,15 @@ def _explode_tags(rows: DataFrame, keys: Sequence[str], tags: Column) -> DataFra
     return rows.select(*keys, F.explode(tags).alias("tag"))
 
 
+def present(cond: Column, value: Column) -> Column:
+    """A one-element array of ``value`` when ``cond`` holds, else an empty array."""
+    return F.when(cond, F.array(value)).otherwise(F.array().cast("array<string>"))
+
+
 def local_tags(rules: TagRules = AS_WRITTEN) -> Column:
     """Tags computed from the row alone: ad slot, slot name, logged app name,
-    channel, province and city."""
+    channel, province and city.  Built with ``concat`` of small arrays, which
+    stays inside generated code (``array_compact`` would not)."""
     slot_type = F.col("adspacetype").cast("string")
     slot = F.concat(
         F.lit("LC"),
@@ -62,17 +68,15 @@ def local_tags(rules: TagRules = AS_WRITTEN) -> Column:
     )
 
     def prefixed(prefix: str, c: str) -> Column:
-        return F.when(nonblank(F.col(c)), F.concat(F.lit(prefix), F.col(c)))
-
-    return F.array_compact(
-        F.array(
-            slot,
-            prefixed("LN", "adspacetypename"),
-            prefixed("APP", "appname"),
-            F.concat(F.lit("CN"), F.col("adplatformproviderid").cast("string")),
-            prefixed("ZP", "provincename"),
-            prefixed("ZC", "cityname"),
-        )
+        return present(nonblank(F.col(c)), F.concat(F.lit(prefix), F.col(c)))
+
+    return F.concat(
+        F.array(slot),
+        prefixed("LN", "adspacetypename"),
+        prefixed("APP", "appname"),
+        F.array(F.concat(F.lit("CN"), F.col("adplatformproviderid").cast("string"))),
+        prefixed("ZP", "provincename"),
+        prefixed("ZC", "cityname"),
     )
 
 
@@ -211,13 +215,19 @@ def _one_pass_profile_tags(
     if rules.app_fallback_only:
         wanted = wanted & is_blank(F.col("appname"))
     empty = F.array().cast("array<string>")
-    app_tag = F.when(wanted, F.array(F.concat(F.lit("APP"), F.coalesce("_dict_name", F.lit(rules.app_missing))))).otherwise(empty)
+    app_tag = present(wanted, F.concat(F.lit("APP"), F.coalesce("_dict_name", F.lit(rules.app_missing))))
     plain = F.concat(local_tags(rules), app_tag, F.coalesce("_areas", empty))
-    plain_items = F.transform(plain, lambda t: F.struct(t.alias("tag"), F.lit(None).cast("string").alias("probe")))
-    candidates = F.filter(split_keep_empties(F.col("keywords"), "|"), lambda w: utf16_length(w).between(3, 8))
-    keyword_items = F.transform(candidates, lambda w: F.struct(F.concat(F.lit("K"), w).alias("tag"), w.alias("probe")))
-    items = r.select(*keys, F.explode(F.concat(plain_items, keyword_items)).alias("item"))
-    items = items.select(*keys, F.col("item.tag").alias("tag"), F.col("item.probe").alias("_probe"))
+    # Tags first, then the keyword pieces: a piece is known by its position.
+    staged = r.select(*keys, plain.alias("_plain"), split_keep_empties(F.col("keywords"), "|").alias("_words"))
+    items = staged.select(
+        *keys, F.size("_plain").alias("_n"), F.posexplode(F.concat("_plain", "_words")).alias("_pos", "_item")
+    )
+    is_word = F.col("_pos") >= F.col("_n")
+    items = items.filter(~is_word | utf16_length(F.col("_item")).between(3, 8)).select(
+        *keys,
+        F.when(is_word, F.concat(F.lit("K"), F.col("_item"))).otherwise(F.col("_item")).alias("tag"),
+        F.when(is_word, F.col("_item")).alias("_probe"),
+    )
     probed = items.join(F.broadcast(stop), "_probe", "left")
     on_list = F.col("_listed").isNotNull()
     keep = F.col("_probe").isNull() | (on_list if rules.keywords == "listed" else ~on_list)
