@@ -46,3 +46,17 @@ def test_reach_estimate_is_close(spark):
         assert rows == r["rows"]
         assert abs(reach - r["n"]) <= max(2, 0.05 * r["n"])
     assert len(got) == exact.count()
+
+
+def test_profiles_read_the_log_once(spark):
+    plan = _plan(profiles.user_tag_weights(spark, sf_dir("0.001")))
+    log_scans = [line for line in plan.splitlines() if "ReadSchema" in line and "adspacetype" in line]
+    assert len(log_scans) == 1
+    assert "SortMergeJoin" not in plan
+
+
+def test_all_dimensions_share_one_scan(spark):
+    plan = _plan(reports.all_dimension_funnels(spark, sf_dir("0.001")))
+    log_scans = [line for line in plan.splitlines() if "ReadSchema" in line and "requestmode" in line]
+    assert len(log_scans) == 1
+    assert "Expand" in plan
