@@ -18,7 +18,6 @@ from adlens.operators.tags import (
     INTENDED,
     TagRules,
     business_area_tagger,
-    default_taggers,
     profile_tags,
     device_tagger,
     row_tags,

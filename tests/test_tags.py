@@ -1,7 +1,7 @@
 """Profile tags on rows built by hand, under both rule sets."""
 
 from adlens.operators.ids import with_user_id
-from adlens.operators.tags import AS_WRITTEN, INTENDED, TagRules, default_taggers, device_tagger, row_tags, sum_tags
+from adlens.operators.tags import AS_WRITTEN, INTENDED, TagRules, device_tagger, row_tags, sum_tags
 from adlens.plans.profiles import tag_weights, unify_weights
 from adlens.operators.graph import identity_components
 from tests.helpers import log_rows
