@@ -24,6 +24,7 @@ def test_schema_matches_the_stored_log(spark):
 
 
 def test_incomplete_lines_are_dropped(spark):
+    # Log lines made up for the test, some deliberately cut short or malformed.
     lines = ["", "x," * 83 + "x", "," * (N_LOG_FIELDS - 1), _line(), _line(extra=1), "q\"a,b\"" + "," * (N_LOG_FIELDS - 1)]
     df = ingest_log(spark.createDataFrame([(v,) for v in lines], "value string"))
     rows = df.collect()
@@ -58,6 +59,7 @@ def test_split_drops_trailing_empty_fields(spark):
 
 
 def test_app_dictionary_rules(spark):
+    # Dictionary lines made up for the test.
     lines = [
         (1, "seq\tname\tdev\tcat\tappid\tver\tdesc"),
         (2, "1\tFive\tdev\tcat\tapp5\t"),

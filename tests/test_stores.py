@@ -26,6 +26,7 @@ def test_refresh_geo_cache_is_idempotent(spark):
 
 
 def test_daily_store_upsert_keeps_other_users_and_days(spark):
+    # Stored profiles made up for the test.
     seed = spark.createDataFrame(
         [("u1", "d1", "a,1"), ("u2", "d1", "b,2"), ("u1", "d0", "c,3")], "user_id string, day string, tags string"
     )

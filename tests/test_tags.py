@@ -6,6 +6,7 @@ from adlens.plans.profiles import tag_weights, unify_weights
 from adlens.operators.graph import identity_components
 from tests.helpers import log_rows
 
+# A log row made up for the test; the device ids are placeholders.
 ROW = {
     "imei": "A", "mac": "M", "adspacetype": 9, "adspacetypename": "插屏", "appid": "app1", "appname": "Reader",
     "adplatformproviderid": 0, "keywords": "news|the|tv|ninechars", "provincename": "P1", "cityname": "",
