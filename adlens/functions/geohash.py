@@ -3,7 +3,7 @@
 Bits alternate starting with longitude; each bit halves [-180, 180] or
 [-90, 90], 1 meaning the upper half with the midpoint included.  Halving n
 times is the same as taking floor((v - lo) * 2^n / width), so each axis is
-quantised once with exact decimal arithmetic, clamped so that the top edge
+quantised once (exactly: see ``_quantise``), clamped so that the top edge
 stays in the last cell, and the two bit strings are interleaved.
 
 The work is staged over three projections (quantise, interleave, spell) so
@@ -19,14 +19,33 @@ from pyspark.sql import functions as F
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 
-def _quantise(v: Column, lo: int, width: int, bits: int) -> Column:
+def _exact_cell(v: Column, lo: int, width: int, cells: int) -> Column:
     # Narrow decimal types keep every product exact: Spark rounds a decimal
     # product to 6 places once its precision would pass 38 digits.
     exact = v.try_cast("decimal(20,17)")
-    cells = 1 << bits
     scaled = (exact - F.lit(lo).cast("decimal(3,0)")) * F.lit(cells).cast(f"decimal({len(str(cells))},0)")
     w = F.lit(width).cast("decimal(3,0)")
-    cell = ((scaled - F.pmod(scaled, w)) / w).cast("long")
+    return ((scaled - F.pmod(scaled, w)) / w).cast("long")
+
+
+# How close (in cells) a double-precision position must be to a cell edge
+# before the exact decimal computation decides the side.  Double rounding is
+# below 1e-9 cells here, so this margin leaves a wide safety factor.
+_EDGE_MARGIN = 1e-7
+
+
+def _quantise(v: Column, lo: int, width: int, bits: int) -> Column:
+    """The cell index of ``v`` along one axis.  Double arithmetic decides,
+    except within a hair of a cell edge, where exact decimal arithmetic does;
+    the decimal branch runs only for those rare values."""
+    cells = 1 << bits
+    position = (v - F.lit(float(lo))) * F.lit(cells / width)
+    frac = position - F.floor(position)
+    near_edge = (frac < F.lit(_EDGE_MARGIN)) | (frac > F.lit(1 - _EDGE_MARGIN))
+    finite = v.between(-1e3, 1e3)
+    cell = F.when(~finite, F.lit(None).cast("long")).when(near_edge, _exact_cell(v, lo, width, cells)).otherwise(
+        F.floor(position).cast("long")
+    )
     return F.least(F.greatest(cell, F.lit(0)), F.lit(cells - 1))
 
 
