@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators.funnel import funnel_report
-from adlens.plans.reports import region_counts_of
-from adlens.schema import REGION_KEYS
+from adlens.plans.reference_sql import lenient_double_sql, lenient_int_sql
+from adlens.plans.reports import funnel_sql, materialise, region_counts_of
+from adlens.schema import LOG_FIELDS, REGION_KEYS
 from adlens.sinks.files import write_json_by_region, write_log, write_log_by_region
-from adlens.sources.log import ingest_log, read_log, read_log_by_region
+from adlens.sinks.jdbc import append_to_configured_table, write_jdbc_create
+from adlens.sources.log import ingest_log, read_log, read_log_by_region, sql_on_log
 from adlens.sources.tables import read_table
 from adlens.workspace import new_run_folder
 
@@ -57,8 +59,6 @@ def region_counts_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_log_sql(source: str = "adlog_raw") -> str:
     """SQL typing raw lines into the 85-column log, as ``ingest_log`` does."""
-    from adlens.plans.reference_sql import lenient_double_sql, lenient_int_sql
-    from adlens.schema import LOG_FIELDS
 
     cols = []
     for i, (name, code) in enumerate(LOG_FIELDS):
@@ -77,7 +77,6 @@ def typed_log_sql(source: str = "adlog_raw") -> str:
 
 
 def ingest_reference_sql() -> dict[str, str]:
-    from adlens.plans.reports import funnel_sql
 
     return {
         "region_counts_sql": (
@@ -98,7 +97,6 @@ def ingest_reference_sql() -> dict[str, str]:
 
 def region_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per province and city, written in SQL over the log as a view."""
-    from adlens.sources.log import sql_on_log
 
     return sql_on_log(
         spark,
@@ -110,7 +108,6 @@ def region_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_counts_to_new_table(spark: SparkSession, data_dir: str, url: str, table: str, properties: dict[str, str]) -> DataFrame:
     """Write region counts (``ct, provincename, cityname``) to a new database
     table and return the rows read back from it."""
-    from adlens.sinks.jdbc import write_jdbc_create
 
     counts = region_counts_of(read_table(spark, data_dir, "adlog")).select("ct", *REGION_KEYS)
     write_jdbc_create(counts, url, table, properties)
@@ -120,9 +117,7 @@ def region_counts_to_new_table(spark: SparkSession, data_dir: str, url: str, tab
 def region_counts_append_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count regions in SQL and append them to the database table named in
     the session settings; returns this run's rows."""
-    from adlens.sinks.jdbc import append_to_configured_table
 
-    from adlens.plans.reports import materialise
 
     counts = materialise(spark, region_counts_sql(spark, data_dir), "region_counts_append")
     append_to_configured_table(spark, counts)

@@ -24,6 +24,18 @@ from adlens.operators.tags import (
     sum_tags,
 )
 from adlens.operators.geo import refresh_geo_cache
+from adlens.plans.geo import REFRESH_GEO_CACHE_SQL
+from adlens.plans.identity import COMPONENTS_SQL
+from adlens.plans.ingest import typed_log_sql
+from adlens.plans.reference_sql import (
+    APP_DICTIONARY_SQL,
+    cache_areas_sql,
+    geohash_sql,
+    lenient_double_sql,
+    nonblank_sql,
+    user_id_sql,
+    utf16_length_sql,
+)
 from adlens.sinks.files import write_text
 from adlens.sinks.stores import DailyProfileStore, VersionedTable, profile_tag_text
 from adlens.sources.log import ingest_log
@@ -188,15 +200,6 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_weights_reference_sql(source: str = "adlog", rules: TagRules = AS_WRITTEN, apps: str | None = None, cache: str = "geo_cache") -> str:
     """SQL for ``(user_id, tag, weight)`` over the log relation ``source``."""
-    from adlens.plans.reference_sql import (
-        APP_DICTIONARY_SQL,
-        cache_areas_sql,
-        geohash_sql,
-        lenient_double_sql,
-        nonblank_sql,
-        user_id_sql,
-        utf16_length_sql,
-    )
 
     apps = apps or f"({APP_DICTIONARY_SQL})"
     fallback = f" AND NOT {nonblank_sql('i.appname')}" if rules.app_fallback_only else ""
@@ -229,7 +232,6 @@ SELECT user_id, tag, CAST(count(*) AS BIGINT) AS weight FROM tags GROUP BY user_
 
 
 def device_tags_reference_sql(corrected: bool) -> str:
-    from adlens.plans.reference_sql import user_id_sql
 
     os_tag = "CASE client WHEN 1 THEN 'Android D00010001' WHEN 2 THEN 'IOS D00010002' WHEN 3 THEN 'WinPhone  D00010003' ELSE '其他 D00010004' END"
     if corrected:
@@ -259,15 +261,12 @@ SELECT user_id, day, tags FROM profile_store s WHERE NOT (s.day = '{day}' AND s.
 
 
 def refreshed_cache_reference_sql() -> str:
-    from adlens.plans.geo import REFRESH_GEO_CACHE_SQL
 
     return f"({REFRESH_GEO_CACHE_SQL})"
 
 
 def profile_reference_sql() -> dict[str, str]:
     """Reference SQL of each profile job, by job name."""
-    from adlens.plans.identity import COMPONENTS_SQL
-    from adlens.plans.ingest import typed_log_sql
 
     weights = tag_weights_reference_sql()
     unified = f"""
