@@ -10,16 +10,22 @@ from adlens.functions.text import is_blank, split_drop_trailing
 
 
 def app_dictionary_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a dictionary text file as ``(line_no, value)``.
+    """Read dictionary text files as ``(line_no, value)``.
 
-    Line order is file path, then position in the file, which
-    ``monotonically_increasing_id`` preserves within and across a file's
-    splits."""
+    ``line_no`` orders lines as they stand in the files: by file path, then by
+    the start offset of the file split the line was read from, then by
+    position within the split.  Which task reads which split is a detail of
+    how Spark packs files into partitions, so the split offset comes before
+    ``monotonically_increasing_id``, which only increases within a task."""
     return (
         spark.read.text(path)
-        .select(F.col("_metadata.file_path").alias("file"), "value")
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            "value",
+        )
         .withColumn("pos", F.monotonically_increasing_id())
-        .select(F.struct("file", "pos").alias("line_no"), "value")
+        .select(F.struct("file", "split", "pos").alias("line_no"), "value")
     )
 
 

@@ -82,3 +82,23 @@ def test_partitioned_round_trip_reads_by_name(spark):
     want = log.select(F.coalesce("provincename", F.lit("")).alias("p"), "sessionid").groupBy("p").count()
     got = back.groupBy(F.col("provincename").alias("p")).count()
     assert sorted(want.collect()) == sorted(got.collect())
+
+
+def test_dictionary_file_keeps_the_last_listing_across_splits(spark):
+    from adlens.sources.lookups import app_dictionary_lines
+
+    # Dictionary lines made up for the test: every id is listed twice, the
+    # later listing carrying the name that must win.
+    folder = new_run_folder(spark, "test_dict_file")
+    n = 3000
+    lines = [f"{i}\tfirst{i}\tdev\tcat\tapp{i % 1000}\tv\tdesc" for i in range(n)]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(folder)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        parsed = app_dictionary(app_dictionary_lines(spark, folder))
+        assert app_dictionary_lines(spark, folder).rdd.getNumPartitions() > 10
+        got = {r["appid"]: r["appname"] for r in parsed.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {f"app{k}": f"first{k + 2000}" for k in range(1000)}
