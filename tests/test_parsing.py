@@ -102,3 +102,22 @@ def test_dictionary_file_keeps_the_last_listing_across_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == {f"app{k}": f"first{k + 2000}" for k in range(1000)}
+
+
+def test_ingest_from_text_files_equals_ingest_from_lines(spark):
+    from adlens.sources.log import scan_raw_lines
+
+    raw = spark.read.parquet(f"{sf_dir('0.001')}/adlog_raw.parquet").select("value")
+    # Lines holding a line break cannot survive a text file; the others must
+    # type identically whether read from the table or from the files.
+    kept = raw.filter(~F.col("value").rlike("[\\n\\r](?!\\z)"))
+    folder = new_run_folder(spark, "test_raw_text")
+    kept.write.text(folder)
+    from_table = ingest_log(kept)
+    from_files = ingest_log(scan_raw_lines(spark, folder).select("value"))
+
+    def rows(df):
+        # A 'NaN' price parses to NaN, which never equals itself.
+        return sorted((tuple("NaN" if v != v else v for v in r) for r in df.collect()), key=str)
+
+    assert rows(from_table) == rows(from_files)
