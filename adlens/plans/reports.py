@@ -71,6 +71,25 @@ def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- region reports
 
+def money_sum_sql(cond: str, price: str) -> str:
+    """SQL for the sum of ``price / 1000`` where ``cond`` holds: finite prices
+    summed exactly as decimals, NaN and infinities as a floating-point sum
+    would treat them."""
+    when = f"CASE WHEN {cond} THEN {price} END"
+    exact = f"CAST(COALESCE(SUM(TRY_CAST({when} AS DECIMAL(38,10))), 0) AS DOUBLE) / 1000"
+    nan = f"COUNT_IF(({cond}) AND isnan({price}))"
+    up = f"COUNT_IF(({cond}) AND {price} = CAST('Infinity' AS DOUBLE))"
+    down = f"COUNT_IF(({cond}) AND {price} = CAST('-Infinity' AS DOUBLE))"
+    return (
+        f"CASE WHEN {nan} > 0 OR ({up} > 0 AND {down} > 0) THEN CAST('NaN' AS DOUBLE) "
+        f"WHEN {up} > 0 THEN CAST('Infinity' AS DOUBLE) WHEN {down} > 0 THEN CAST('-Infinity' AS DOUBLE) "
+        f"ELSE {exact} END"
+    )
+
+
+_INDEPENDENT_PAID = "iseffective = 1 AND isbilling = 1 AND iswin = 1"
+_EXCLUSIVE_PAID = "iseffective = 1 AND isbilling = 1 AND isbid <> 1 AND iswin = 1 AND adorderid = 0"
+
 REGION_FUNNEL_SQL_TEMPLATE = """
 SELECT provincename, cityname,
   COUNT_IF(requestmode = 1 AND processnode >= 1) AS raw_requests,
@@ -80,10 +99,8 @@ SELECT provincename, cityname,
   COUNT_IF(requestmode = 3 AND iseffective = 1) AS clicks,
   COUNT_IF(iseffective = 1 AND isbilling = 1 AND isbid = 1) AS bids,
   COUNT_IF(iseffective = 1 AND isbilling = 1 AND iswin = 1 AND adorderid <> 0) AS wins,
-  CAST(COALESCE(SUM(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1
-       THEN TRY_CAST(winprice AS DECIMAL(20,6)) END), 0) AS DOUBLE) / 1000 AS ad_spend,
-  CAST(COALESCE(SUM(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1
-       THEN TRY_CAST(adpayment AS DECIMAL(20,6)) END), 0) AS DOUBLE) / 1000 AS ad_cost
+  {spend} AS ad_spend,
+  {cost} AS ad_cost
 FROM {view}
 GROUP BY provincename, cityname
 """
@@ -94,7 +111,13 @@ def region_funnel_sql(spark: SparkSession, data_dir: str, show: bool = True) ->
     log registered as the temporary view ``log``, and printed in full.  The
     report is stored once, so printing it does not scan the log again."""
     log_table(spark, data_dir).createOrReplaceTempView("log")
-    report = spark.sql(REGION_FUNNEL_SQL_TEMPLATE.format(view="log"))
+    report = spark.sql(
+        REGION_FUNNEL_SQL_TEMPLATE.format(
+            view="log",
+            spend=money_sum_sql(_INDEPENDENT_PAID, "winprice"),
+            cost=money_sum_sql(_INDEPENDENT_PAID, "adpayment"),
+        )
+    )
     if not show:
         return report
     stored = materialise(spark, report, "region_funnel_sql")
@@ -290,10 +313,8 @@ INDEPENDENT_MEASURES_SQL = """
   CAST(COUNT_IF(requestmode = 3 AND iseffective = 1) AS BIGINT) AS clicks,
   CAST(COUNT_IF(iseffective = 1 AND isbilling = 1 AND isbid = 1) AS BIGINT) AS bids,
   CAST(COUNT_IF(iseffective = 1 AND isbilling = 1 AND iswin = 1 AND adorderid <> 0) AS BIGINT) AS wins,
-  CAST(COALESCE(SUM(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1
-       THEN TRY_CAST(winprice AS DECIMAL(20,6)) END), 0) AS DOUBLE) / 1000 AS ad_spend,
-  CAST(COALESCE(SUM(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1
-       THEN TRY_CAST(adpayment AS DECIMAL(20,6)) END), 0) AS DOUBLE) / 1000 AS ad_cost
+  {spend} AS ad_spend,
+  {cost} AS ad_cost
 """
 
 EXCLUSIVE_MEASURES_SQL = """
@@ -304,10 +325,8 @@ EXCLUSIVE_MEASURES_SQL = """
   CAST(COUNT_IF(requestmode = 3 AND iseffective = 1) AS BIGINT) AS clicks,
   CAST(COUNT_IF(iseffective = 1 AND isbilling = 1 AND isbid = 1) AS BIGINT) AS bids,
   CAST(COUNT_IF(iseffective = 1 AND isbilling = 1 AND isbid <> 1 AND iswin = 1 AND adorderid <> 0) AS BIGINT) AS wins,
-  CAST(COALESCE(SUM(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid <> 1 AND iswin = 1 AND adorderid = 0
-       THEN TRY_CAST(winprice AS DECIMAL(20,6)) END), 0) AS DOUBLE) / 1000 AS ad_spend,
-  CAST(COALESCE(SUM(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid <> 1 AND iswin = 1 AND adorderid = 0
-       THEN TRY_CAST(adpayment AS DECIMAL(20,6)) END), 0) AS DOUBLE) / 1000 AS ad_cost
+  {spend} AS ad_spend,
+  {cost} AS ad_cost
 """
 
 DEVICE_CLASS_SQL = "CASE devicetype WHEN 1 THEN '手机' WHEN 2 THEN '平板' ELSE '其他' END"
@@ -320,7 +339,9 @@ MEDIA_APP_SQL = (
 
 
 def funnel_sql(key_select: str, group_by: str, rules: str, source: str = "adlog") -> str:
-    measures = EXCLUSIVE_MEASURES_SQL if rules == "exclusive" else INDEPENDENT_MEASURES_SQL
+    paid = _EXCLUSIVE_PAID if rules == "exclusive" else _INDEPENDENT_PAID
+    template = EXCLUSIVE_MEASURES_SQL if rules == "exclusive" else INDEPENDENT_MEASURES_SQL
+    measures = template.format(spend=money_sum_sql(paid, "winprice"), cost=money_sum_sql(paid, "adpayment"))
     return f"SELECT {key_select},{measures} FROM {source} GROUP BY {group_by}"
 
 

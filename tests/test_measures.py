@@ -65,3 +65,18 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(funnel_report(log, REGION_KEYS).collect(), key=str)
     b = sorted(funnel_report(log.repartition(13), REGION_KEYS).collect(), key=str)
     assert a == b
+
+
+def test_money_follows_floating_point_rules_for_non_finite_prices(spark):
+    inf, nan = float("inf"), float("nan")
+    # Paid rows (billed, no bid, won, no order id) in four groups.
+    rows = [("a", 2000.0), ("a", 3000.5), ("b", nan), ("b", 1.0), ("c", inf), ("c", 5.0), ("d", inf), ("d", -inf)]
+    df = spark.createDataFrame(
+        [(k, 1, 0, 1, 1, 0, 1, 0, p, p) for k, p in rows],
+        "key string, requestmode int, processnode int, iseffective int, isbilling int, isbid int, iswin int, adorderid int, winprice double, adpayment double",
+    )
+    got = {r["key"]: r["ad_spend"] for r in funnel_report(df, ["key"], "exclusive").collect()}
+    assert got["a"] == 5.0005
+    assert got["b"] != got["b"]
+    assert got["c"] == inf
+    assert got["d"] != got["d"]
