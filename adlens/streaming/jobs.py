@@ -20,7 +20,7 @@ from adlens.operators.tags import AS_WRITTEN, profile_tags
 from adlens.plans.reports import region_counts_of
 from adlens.schema import LOG_SCHEMA, MEASURES, REGION_KEYS
 from adlens.sinks.stores import VersionedTable
-from adlens.streaming.publish import published, run_to_completion
+from adlens.streaming.publish import compact_if_due, published, run_to_completion
 
 REPLY_STREAM_SCHEMA = T.StructType(
     [
@@ -43,18 +43,23 @@ def _funnel_schema() -> str:
     return f"provincename string, cityname string, {counts}, ad_spend double, ad_cost double"
 
 
+def _finish(spark: SparkSession, output: str, keys, values, schema: str) -> DataFrame:
+    compact_if_due(spark, output, keys, values, schema)
+    return published(spark, output, keys, values, schema)
+
+
 def region_funnel_stream(spark: SparkSession, landing: str, checkpoint: str, output: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the exclusive-rule funnel per province and city over a log stream."""
     agg = log_stream(spark, landing, files_per_batch).groupBy(*REGION_KEYS).agg(*funnel_aggregates("exclusive"))
     run_to_completion(agg, checkpoint, output)
-    return published(spark, output, REGION_KEYS, MEASURES, _funnel_schema())
+    return _finish(spark, output, REGION_KEYS, MEASURES, _funnel_schema())
 
 
 def region_counts_stream(spark: SparkSession, landing: str, checkpoint: str, output: str, files_per_batch: int = 1) -> DataFrame:
     """Keep running row counts per province and city over a log stream."""
     agg = region_counts_of(log_stream(spark, landing, files_per_batch))
     run_to_completion(agg, checkpoint, output)
-    return published(spark, output, REGION_KEYS, ["ct"], "provincename string, cityname string, ct bigint")
+    return _finish(spark, output, REGION_KEYS, ["ct"], "provincename string, cityname string, ct bigint")
 
 
 def user_tag_weights_stream(
@@ -73,7 +78,7 @@ def user_tag_weights_stream(
     tags = profile_tags(rows, apps, words, cache_areas, AS_WRITTEN)
     agg = tags.groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("weight"))
     run_to_completion(agg, checkpoint, output)
-    return published(spark, output, ["user_id", "tag"], ["weight"], "user_id string, tag string, weight bigint")
+    return _finish(spark, output, ["user_id", "tag"], ["weight"], "user_id string, tag string, weight bigint")
 
 
 def refresh_geo_cache_stream(

@@ -101,3 +101,27 @@ def compact(spark: SparkSession, output: str, keys: Sequence[str], values: Seque
     published(spark, output, keys, values, schema).write.mode("errorifexists").parquet(path)
     mark = spark.range(1).select(F.lit(path).alias("path"), F.lit(upto).cast("long").alias("upto"))
     mark.write.mode("append").parquet(f"{_snapshots_path(output)}/commits")
+
+
+COMPACT_AFTER_BATCHES = 100
+
+
+def compact_if_due(
+    spark: SparkSession,
+    output: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    schema: str,
+    after: int = COMPACT_AFTER_BATCHES,
+) -> None:
+    """Snapshot the published result once more than ``after`` batches have
+    been written since the last snapshot."""
+    try:
+        updates = spark.read.option("recursiveFileLookup", "true").parquet(_updates_path(output))
+    except AnalysisException:
+        return
+    snapshot = _latest_snapshot(spark, output)
+    upto = -1 if snapshot is None else snapshot[1]
+    pending = updates.filter(F.col("_batch") > upto).select("_batch").distinct().count()
+    if pending > after:
+        compact(spark, output, keys, values, schema)
