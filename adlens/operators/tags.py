@@ -9,6 +9,8 @@ before the shuffle, and no list of tags is ever gathered per user.
 A tagger is any function from identified rows to a long-form DataFrame with
 the key columns and ``tag``.  ``default_taggers`` builds the profile set:
 ad slot, app, channel, keywords, region and business areas.
+``profile_tags`` produces the same set in a single pass over the log when its
+three lookups are proven small, and falls back to the taggers otherwise.
 """
 
 from __future__ import annotations
