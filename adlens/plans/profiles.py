@@ -40,7 +40,7 @@ from adlens.sinks.files import write_text
 from adlens.sinks.stores import DailyProfileStore, VersionedTable, profile_tag_text
 from adlens.sources.log import ingest_log
 from adlens.sources.lookups import app_dictionary, geo_cache_areas, stop_words
-from adlens.sources.tables import read_table
+from adlens.sources.tables import read_table, table_path
 from adlens.workspace import new_run_folder
 
 PROFILE_DAY = "2026-12-14"
@@ -130,7 +130,7 @@ def daily_profiles_store(spark: SparkSession, data_dir: str, day: str = PROFILE_
     apps, words, cache = profile_lookups(spark, data_dir)
     weights = tag_weights(read_table(spark, data_dir, "adlog"), apps, words, cache, AS_WRITTEN)
     root = store_root or new_run_folder(spark, "profile_store")
-    store = DailyProfileStore(spark, root, seed=read_table(spark, data_dir, "profile_store"))
+    store = DailyProfileStore(spark, root, seed_path=table_path(data_dir, "profile_store"))
     return upsert_daily_profiles(store, weights, day)
 
 
@@ -144,7 +144,7 @@ def raw_to_daily_profiles(spark: SparkSession, data_dir: str, day: str = RAW_PRO
     apps, words, cache = profile_lookups(spark, data_dir)
     weights = tag_weights(log, apps, words, cache, AS_WRITTEN)
     root = store_root or f"{folder}/store"
-    store = DailyProfileStore(spark, root, seed=read_table(spark, data_dir, "profile_store"))
+    store = DailyProfileStore(spark, root, seed_path=table_path(data_dir, "profile_store"))
     return upsert_daily_profiles(store, weights, day)
 
 

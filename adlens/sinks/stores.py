@@ -87,16 +87,22 @@ class DailyProfileStore:
 
     A manifest (itself a versioned table) maps every day to the folder that
     holds it, so an upsert writes only the day it changes and reuses every
-    other day's files.  ``seed`` (all days in one table) is the starting
-    content of a store that has no manifest yet."""
+    other day's files.  A store without a manifest starts from ``seed_path``
+    (existing Parquet files holding all days, adopted in place: only their
+    ``day`` column is read) or from ``seed`` (a DataFrame, copied once)."""
 
-    def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None, seed_path: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
+        self.seed_path = seed_path
         self.manifest = VersionedTable(spark, f"{self.root}/manifest")
 
     def _create(self) -> None:
+        if self.seed_path is not None:
+            days = self.spark.read.parquet(self.seed_path).select("day").distinct()
+            self.manifest.commit(days.select("day", F.lit(self.seed_path).alias("path")))
+            return
         if self.seed is None:
             self.manifest.commit(self.spark.createDataFrame([], "day string, path string"))
             return

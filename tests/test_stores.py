@@ -49,3 +49,17 @@ def test_versioned_table_reads_latest_commit(spark):
     t.commit(spark.createDataFrame([(1,)], "a int"))
     t.commit(spark.createDataFrame([(2,)], "a int"))
     assert _rows(t.current()) == [(2,)]
+
+
+def test_store_adopts_existing_files_in_place(spark):
+    # Stored profiles made up for the test.
+    folder = new_run_folder(spark, "test_store_adopt")
+    spark.createDataFrame(
+        [("u1", "d1", "a,1"), ("u2", "d1", "b,2"), ("u1", "d0", "c,3")], "user_id string, day string, tags string"
+    ).write.parquet(f"{folder}/existing")
+    store = DailyProfileStore(spark, f"{folder}/store", seed_path=f"{folder}/existing")
+    weights = spark.createDataFrame([("u1", "x", 2)], "user_id string, tag string, weight long")
+    got = _rows(profiles.upsert_daily_profiles(store, weights, "d1"))
+    assert got == [("u1", "d0", "c,3"), ("u1", "d1", "x,2"), ("u2", "d1", "b,2")]
+    paths = {r["path"] for r in store.manifest.current().collect()}
+    assert f"{folder}/existing" in paths
