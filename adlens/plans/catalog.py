@@ -28,6 +28,7 @@ JOBS = {
     "ingest_log": ingest.ingest_log_job,
     "raw_to_region_funnel": ingest.raw_to_region_funnel,
     "region_counts_sql": ingest.region_counts_sql,
+    "read_log_by_region": ingest.read_log_by_region_job,
     "region_counts_json": ingest.region_counts_json,
     "region_counts_from_partitioned": ingest.region_counts_from_partitioned,
     # Lookups

@@ -36,6 +36,15 @@ def raw_to_region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_report(log, REGION_KEYS, "exclusive")
 
 
+def read_log_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log written partitioned by province and city and read back by
+    column name: every row returns, columns in canonical order, with '' for
+    a key that the folder layout turned into NULL."""
+    path = new_run_folder(spark, "log_by_region") + "/log"
+    write_log_by_region(read_table(spark, data_dir, "adlog"), path)
+    return read_log_by_region(spark, path)
+
+
 def region_counts_from_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per province and city over a copy of the log partitioned by the
     two keys and read back by column name."""
@@ -79,6 +88,9 @@ def typed_log_sql(source: str = "adlog_raw") -> str:
 def ingest_reference_sql() -> dict[str, str]:
 
     return {
+        "read_log_by_region": (
+            "SELECT * REPLACE (coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname) FROM adlog"
+        ),
         "region_counts_sql": (
             "SELECT provincename, cityname, CAST(count(*) AS BIGINT) AS ct FROM adlog GROUP BY provincename, cityname"
         ),

@@ -22,6 +22,7 @@ JOBS = {
     "region_counts": reports.region_counts,
     "ingest_log": ingest.ingest_log_job,
     "region_counts_sql": ingest.region_counts_sql,
+    "read_log_by_region": ingest.read_log_by_region_job,
     "region_counts_json": ingest.region_counts_json,
     "region_counts_from_partitioned": ingest.region_counts_from_partitioned,
     "raw_to_region_funnel": ingest.raw_to_region_funnel,
