@@ -1,7 +1,9 @@
 """Plan shape: no Python in the hot path, pruned scans, pushed filters."""
 
-import io
 import contextlib
+import io
+
+import pytest
 
 from adlens.plans import profiles, reports
 from tests.conftest import sf_dir
@@ -31,12 +33,16 @@ def test_no_python_udfs(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_reach_estimate_is_close(spark):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reach_estimate_is_close(spark, folder):
+    import os
+
     from pyspark.sql import functions as F
 
     from adlens.operators.ids import with_user_id
+    from tests.conftest import data_root
 
-    log = spark.read.parquet(f"{sf_dir('0.01')}/adlog.parquet")
+    log = spark.read.parquet(os.path.join(data_root(), folder, "adlog.parquet"))
     got = {(r["provincename"], r["cityname"]): (r["reach"], r["rows"]) for r in reports.region_reach(log).collect()}
     exact = with_user_id(log).groupBy("provincename", "cityname").agg(
         F.countDistinct("user_id").alias("n"), F.count(F.lit(1)).alias("rows")
