@@ -63,3 +63,12 @@ def test_store_adopts_existing_files_in_place(spark):
     assert got == [("u1", "d0", "c,3"), ("u1", "d1", "x,2"), ("u2", "d1", "b,2")]
     paths = {r["path"] for r in store.manifest.current().collect()}
     assert f"{folder}/existing" in paths
+
+
+def test_daily_profiles_job_rerun_gives_the_same_store(spark):
+    d = sf_dir("0.001")
+    root = new_run_folder(spark, "test_store_job")
+    first = _rows(profiles.daily_profiles_store(spark, d, store_root=root))
+    second = _rows(profiles.daily_profiles_store(spark, d, store_root=root))
+    assert first == second
+    assert len({(r[0], r[1]) for r in first}) == len(first)
