@@ -5,11 +5,11 @@ an edge from its first id to every id it carries, which links the same ids as
 a clique would with far fewer edges.  Components come from alternating
 large-star and small-star rounds (Kiveris et al., "Connected Components in
 MapReduce and Beyond", SoCC 2014), which finish in O(log^2 n) rounds
-whatever the graph's diameter.  Every round is a pair of combinable
-aggregations and joins; no task ever gathers a component's members, so a
-placeholder id shared by millions of devices costs only skewed-join
-splitting, which adaptive execution does.  Each round's edges are
-checkpointed to the shared folder, cutting the lineage.
+whatever the graph's diameter, and always end in one star per component.
+Every round is a pair of combinable aggregations and joins; no task ever
+gathers a component's members.  Minima and edges are written to the shared
+folder, which cuts the lineage and lets adaptive execution split the edges of
+a placeholder id shared by millions of devices.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from adlens.operators.ids import all_user_ids, identified_rows
 from adlens.workspace import cut_lineage
 
-MAX_ROUNDS = 64
-
 
 def identity_id_lists(log: DataFrame) -> DataFrame:
     """``ids``: every non-blank prefixed id of each identified row, in priority order."""
@@ -57,14 +55,14 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
         e.select(F.col("v").alias("x"), F.col("u").alias("y"))
     )
-    smallest = sym.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
+    smallest = cut_lineage(sym.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m")), "components")
     larger = sym.filter(F.col("y") > F.col("x"))
     return larger.join(smallest, "x").select(F.col("y").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them."""
-    smallest = e.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = cut_lineage(e.groupBy("u").agg(F.min("v").alias("m")), "components")
     spokes = e.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter(F.col("u") != F.col("v"))
     hub = smallest.select("u", F.col("m").alias("v"))
     return spokes.unionByName(hub).distinct()
@@ -73,28 +71,29 @@ def _small_star(e: DataFrame) -> DataFrame:
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every node has at most one smaller neighbour and no node is
     both a centre and a leaf: each component is then one star around its
-    smallest id.  Both conditions are tested in one job that stops at the
-    first offending row."""
-    several = e.groupBy("u").count().filter(F.col("count") > 1).select(F.col("u").alias("node"))
-    leaves = e.select(F.col("u").alias("v")).distinct()
-    chained = e.join(leaves, "v", "left_semi").select(F.col("v").alias("node"))
-    return several.unionByName(chained).limit(1).count() == 0
+    smallest id."""
+    ends = e.select(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+        e.select(F.col("v").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above"))
+    )
+    degrees = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return degrees.filter((F.col("below") > 1) | ((F.col("below") == 1) & (F.col("above") == 1))).isEmpty()
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Label every vertex with the smallest vertex it can reach, ignoring edge
     direction.  ``edges`` is ``(src, dst)``; ``vertices`` (``id``) adds
-    isolated vertices, and defaults to every edge end."""
+    isolated vertices, and defaults to every edge end.
+
+    Each step's minima are written before they are joined back: a join of two
+    stored tables is one whose oversized partitions adaptive execution can
+    split, so the edges of a hub id spread over many tasks."""
     if vertices is None:
         vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
     vertices = vertices.select("id").distinct()
     e = cut_lineage(_undirected(edges), "components")
-    for _ in range(max_rounds):
-        e = cut_lineage(_small_star(_large_star(e)), "components")
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    while not _is_star_forest(e):
+        e = cut_lineage(_large_star(e), "components")
+        e = cut_lineage(_small_star(e), "components")
     leaves = e.select(F.col("u").alias("id"), F.col("v").alias("component"))
     labels = vertices.join(leaves, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     # The labels are the product of the whole iteration; they are written once
@@ -102,10 +101,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     return cut_lineage(labels, "components")
 
 
-def identity_components(log: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_components(log: DataFrame) -> DataFrame:
     """``(id, component)`` for every device id of the log."""
     edges = identity_edges(log)
-    return connected_components(edges, edges.select(F.col("dst").alias("id")), max_rounds)
+    return connected_components(edges, edges.select(F.col("dst").alias("id")))
 
 
 def component_members(components: DataFrame) -> DataFrame:

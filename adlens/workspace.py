@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set up for this session."""
+    """The shared folder named in ``spark.checkpoint.dir``; a local session
+    without that setting gets a private temporary folder, the same one for as
+    long as it runs."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
     if not root:
-        if not sc.master.startswith("local"):
+        sc = spark.sparkContext
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="adlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="adlens-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+from adlens.operators import graph
 from adlens.operators.graph import component_members, connected_components, identity_components
 from tests.helpers import log_rows
 
@@ -31,14 +32,36 @@ def _union_find(edges, vertices):
     return {v: min(g) for g in groups.values() for v in g}
 
 
-def test_demo_graph(spark):
-    # Numeric ids written with three digits so that text order is number order.
-    ids = lambda n: f"{n:03d}"
-    pairs = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138), (44, 138), (5, 158), (7, 158)]
-    got = _components(spark, [(ids(a), ids(b)) for a, b in pairs])
-    first = {ids(n) for n in (1, 2, 6, 9, 16, 21, 44, 133, 138)}
-    assert {v for v, c in got.items() if c == "001"} == first
-    assert {v for v, c in got.items() if c == "005"} == {"005", "007", "158"}
+def test_two_small_components(spark):
+    got = _components(spark, [("d", "b"), ("b", "a"), ("c", "d"), ("q", "p"), ("r", "q"), ("r", "r")])
+    assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "p": "p", "q": "p", "r": "p"}
+
+
+def test_edges_of_a_hub_are_split_over_tasks(spark):
+    """With broadcasting off and low skew thresholds, both joins of a round
+    read the hub's edges as a split, skewed partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        hub = spark.range(20_000, numPartitions=8).selectExpr("id + 10 as u", "cast(5 as bigint) as v")
+        edges = graph.cut_lineage(hub, "test")
+        for step in (graph._large_star, graph._small_star):
+            source = edges if step is graph._large_star else edges.selectExpr("cast(9e9 as bigint) as u", "u as v")
+            out = step(graph.cut_lineage(source, "test"))
+            out.collect()
+            plan = out._jdf.queryExecution().executedPlan().toString()
+            assert "skew=true" in plan, plan
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_long_chain_and_isolated_vertices(spark):
