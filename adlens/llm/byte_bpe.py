@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from functools import lru_cache
 from heapq import heappop, heappush
 from struct import pack
@@ -32,70 +33,68 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-# Pre-tokens a worker remembers, and the longest worth remembering.
+# Half the pre-tokens a worker remembers, and the longest worth remembering.
 CACHE_PIECES = 200_000
 CACHE_CHARS = 40
 
 
-class RankQueue:
-    """Positions by rank; ``pop`` gives the lowest rank's leftmost position."""
-
-    def __init__(self) -> None:
-        self.groups = 0  # bit g: some rank in 256*g .. 256*g+255 waits
-        self.ranks: dict[int, int] = {}  # per group, bit r: rank 256*g+r waits
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        self.groups |= 1 << (rank >> 8)
-        self.ranks[rank >> 8] = self.ranks.get(rank >> 8, 0) | 1 << (rank & 255)
-
-    def pop(self) -> tuple[int, int]:
-        group = (self.groups & -self.groups).bit_length() - 1
-        waiting = self.ranks[group]
-        rank = group << 8 | (waiting & -waiting).bit_length() - 1
-        position = heappop(self.buckets[rank])
-        if not self.buckets[rank]:
-            self.ranks[group] = waiting & (waiting - 1)
-            if not self.ranks[group]:
-                self.groups &= self.groups - 1
-        return rank, position
-
-
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token."""
+    """Token ids of one pre-token.
+
+    The queue lives in local variables, as most pre-tokens are short words and
+    a call per queue step would cost more than the step."""
     if piece in ranks:
         return [ranks[piece]]
+    rank_of = ranks.get
     size = len(piece)
     after = list(range(1, size + 2))  # start of the next token, by start
     before = list(range(-1, size))
-    waiting: list[int | None] = [None] * (size + 1)  # current rank of the pair that starts here
-    queue = RankQueue()
+    waiting = [rank_of(piece[start : start + 2]) for start in range(size - 1)]  # current rank of the pair that starts here
+    waiting += (None, None)
 
-    def look(start: int) -> None:
-        middle = after[start]
-        rank = ranks.get(piece[start : after[middle]]) if middle < size else None
-        waiting[start] = rank
+    buckets: dict[int, list[int]] = {}  # starts by rank, each a heap
+    for start, rank in enumerate(waiting):
         if rank is not None:
-            queue.push(rank, start)
-
-    for start in range(size - 1):
-        look(start)
-    while queue.groups:
-        rank, start = queue.pop()
+            buckets.setdefault(rank, []).append(start)
+    groups = 0  # bit g: some rank in 256*g .. 256*g+255 waits
+    bits = defaultdict(int)  # per group, bit r: rank 256*g+r waits
+    for rank in buckets:
+        groups |= 1 << (rank >> 8)
+        bits[rank >> 8] |= 1 << (rank & 255)
+
+    while groups:
+        group = (groups & -groups).bit_length() - 1
+        word = bits[group]
+        rank = group << 8 | (word & -word).bit_length() - 1
+        bucket = buckets[rank]
+        start = heappop(bucket)
+        if not bucket:
+            bits[group] = word = word & (word - 1)
+            if not word:
+                groups &= groups - 1
         if waiting[start] != rank:
-            continue
+            continue  # stale: the pair has changed since
         gone = after[start]
-        after[start] = after[gone]
-        before[after[gone]] = start
+        end = after[start] = after[gone]
+        before[end] = start
         waiting[gone] = None
-        look(start)
-        if before[start] >= 0:
-            look(before[start])
+        # The merged token forms new pairs with its neighbours.
+        left = before[start]
+        for first, last in ((start, after[end] if end < size else 0), (left, end if left >= 0 else 0)):
+            if not last:
+                if first >= 0:
+                    waiting[first] = None
+                continue
+            new = waiting[first] = rank_of(piece[first:last])
+            if new is None:
+                continue
+            bucket = buckets.get(new)
+            if bucket:
+                heappush(bucket, first)
+            else:
+                buckets[new] = [first]
+                groups |= 1 << (new >> 8)
+                bits[new >> 8] |= 1 << (new & 255)
     ids, start = [], 0
     while start < size:
         ids.append(ranks[piece[start : after[start]]])
@@ -104,17 +103,22 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PackedPieces(dict):
-    """Packed ids per pre-token, merged on first use; starts anew when full."""
+    """Packed ids per pre-token, merged on first use.  When full, it starts
+    anew and takes over from its last filling what is asked for again."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.last: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = merge_piece(piece.encode(), self.ranks)
-        packed = pack(f"<{len(ids)}I", *ids)
+        packed = self.last.get(piece)
+        if packed is None:
+            ids = merge_piece(piece.encode(), self.ranks)
+            packed = pack(f"<{len(ids)}I", *ids)
         if len(piece) <= CACHE_CHARS:
             if len(self) >= CACHE_PIECES:
+                self.last = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
