@@ -161,7 +161,8 @@ def encode_text(text: Column, path: str | None = None) -> Column:
         run = codec(path).encode
         return pa.array([run(t.as_py() or "") for t in texts], pa.binary())
 
-    return encode(text)
+    # Marked so that Spark computes the ids once, also where several columns use them.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(packed: Column, path: str | None = None) -> Column:
