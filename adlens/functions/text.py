@@ -30,10 +30,10 @@ def is_blank(c: Column) -> Column:
 
 
 def _unicode_decimal_digits() -> tuple[str, str]:
-    """Every non-ASCII decimal digit and its ASCII value, derived from the
+    """Every non-ASCII decimal digit of one UTF-16 unit, as the JVM reads them, and its ASCII value, derived from the
     Unicode database, so that digits of any script parse like 0-9."""
     src, dst = [], []
-    for code in range(0x80, 0x110000):
+    for code in range(0x80, 0x10000):
         ch = chr(code)
         if unicodedata.category(ch) == "Nd":
             src.append(ch)
@@ -87,7 +87,7 @@ def split_drop_trailing(c: Column, delimiter: str) -> Column:
     ``String.split`` does.  A string of only delimiters gives an empty array;
     the empty string gives one empty field."""
     d = re.escape(delimiter)
-    stripped = F.regexp_replace(c, f"({d})+$", "")
+    stripped = F.regexp_replace(c, f"({d})+\\z", "")
     return (
         F.when(c == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

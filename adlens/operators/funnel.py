@@ -8,10 +8,8 @@ bids; wins; ad spend; ad cost.  Two rule sets exist:
 * ``exclusive`` makes a billed row a bid, else a win (with an order id),
   else a payment, so it adds to only one of the last three groups.
 
-Money is summed exactly as DECIMAL(38,10) and then divided by 1000, which makes
-the result independent of how rows are split across tasks.  Non-finite prices
-follow floating-point rules: any NaN, or both infinities, make the sum NaN;
-otherwise an infinity makes it that infinity.
+Money is summed in double precision, so prices of any size count, and NaN and
+infinities follow floating-point rules.
 """
 
 from __future__ import annotations
@@ -83,21 +81,8 @@ def auction_measures(rules: str = "exclusive") -> dict[str, Column]:
 
 
 def money_sum(cond: Column, price: Column) -> Column:
-    """Sum of ``price / 1000`` over rows where ``cond`` holds; 0 for no rows.
-
-    Finite prices are summed exactly as decimals; NaN and infinities are
-    counted apart and decide the result the way a floating-point sum would."""
-    exact = F.sum(F.when(cond, price.try_cast("decimal(38,10)")))
-    finite = F.coalesce(exact, F.lit(0)).cast("double") / 1000
-    nan = F.count_if(cond & F.isnan(price))
-    up = F.count_if(cond & (price == F.lit(float("inf"))))
-    down = F.count_if(cond & (price == F.lit(float("-inf"))))
-    return (
-        F.when((nan > 0) | ((up > 0) & (down > 0)), F.lit(float("nan")))
-        .when(up > 0, F.lit(float("inf")))
-        .when(down > 0, F.lit(float("-inf")))
-        .otherwise(finite)
-    )
+    """Sum of ``price / 1000`` over rows where ``cond`` holds; 0 for no rows."""
+    return F.coalesce(F.sum(F.when(cond, price / 1000)), F.lit(0.0))
 
 
 def funnel_aggregates(rules: str = "exclusive") -> list[Column]:

@@ -108,8 +108,6 @@ REPLY_SCHEMA = T.StructType(
     ]
 )
 
-_AREA_SCHEMA = "struct<name:string>"
-_POI_SCHEMA = "struct<type:string, businessarea:string>"
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:
@@ -126,7 +124,8 @@ def valid_replies(responses: DataFrame) -> DataFrame:
     """Replies that are JSON objects with a non-zero integer status and an
     object ``regeocode``; truncated and non-JSON bodies are dropped."""
     parsed = parse_replies(responses)
-    return parsed.filter((F.col("status_code") != 0) & F.col("reply.regeocode").isNotNull())
+    strict = F.try_parse_json("body").isNotNull() & F.col("body").rlike(r"\}\s*\z")
+    return parsed.filter(strict & (F.col("status_code") != 0) & F.col("reply.regeocode").isNotNull())
 
 
 def _json_elements(raw: Column) -> Column:
@@ -138,13 +137,20 @@ def _json_elements(raw: Column) -> Column:
     )
 
 
+def _string_field(element: Column, name: str) -> Column:
+    """A field of a raw JSON object if it is a string; null for any other type."""
+    value = F.try_parse_json(element)
+    kind = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
+    return F.when(kind == "STRING", F.try_variant_get(value, f"$.{name}", "string"))
+
+
 def reply_areas() -> Column:
     """Business-area names of a parsed reply in array order: the non-empty
     string ``name`` of each object element; other elements are skipped."""
     elems = _json_elements(F.col("reply.regeocode.addressComponent.businessAreas"))
     names = F.transform(
         elems,
-        lambda e: F.when(e.startswith("{"), F.from_json(e, _AREA_SCHEMA).getField("name")),
+        lambda e: F.when(e.startswith("{"), _string_field(e, "name")),
     )
     return F.filter(names, lambda n: n.isNotNull() & (n != F.lit("")))
 
@@ -152,7 +158,7 @@ def reply_areas() -> Column:
 def reply_pois() -> Column:
     """The object elements of ``regeocode.pois`` as ``struct<type, businessarea>``."""
     elems = F.filter(_json_elements(F.col("reply.regeocode.pois")), lambda e: e.startswith("{"))
-    return F.transform(elems, lambda e: F.from_json(e, _POI_SCHEMA))
+    return F.transform(elems, lambda e: F.struct(*(_string_field(e, f).alias(f) for f in ("type", "businessarea"))))
 
 
 def reply_area_lists(responses: DataFrame) -> DataFrame:

@@ -220,7 +220,7 @@ def _one_pass_profile_tags(
     app_tag = present(wanted, F.concat(F.lit("APP"), F.coalesce("_dict_name", F.lit(rules.app_missing))))
     plain = F.concat(local_tags(rules), app_tag, F.coalesce("_areas", empty))
     # Tags first, then the keyword pieces: a piece is known by its position.
-    staged = r.select(*keys, plain.alias("_plain"), split_keep_empties(F.col("keywords"), "|").alias("_words"))
+    staged = r.select(*keys, plain.alias("_plain"), F.coalesce(split_keep_empties(F.col("keywords"), "|"), empty).alias("_words"))
     items = staged.select(
         *keys, F.size("_plain").alias("_n"), F.posexplode(F.concat("_plain", "_words")).alias("_pos", "_item")
     )

@@ -72,19 +72,8 @@ def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- region reports
 
 def money_sum_sql(cond: str, price: str) -> str:
-    """SQL for the sum of ``price / 1000`` where ``cond`` holds: finite prices
-    summed exactly as decimals, NaN and infinities as a floating-point sum
-    would treat them."""
-    when = f"CASE WHEN {cond} THEN {price} END"
-    exact = f"CAST(COALESCE(SUM(TRY_CAST({when} AS DECIMAL(38,10))), 0) AS DOUBLE) / 1000"
-    nan = f"COUNT_IF(({cond}) AND isnan({price}))"
-    up = f"COUNT_IF(({cond}) AND {price} = CAST('Infinity' AS DOUBLE))"
-    down = f"COUNT_IF(({cond}) AND {price} = CAST('-Infinity' AS DOUBLE))"
-    return (
-        f"CASE WHEN {nan} > 0 OR ({up} > 0 AND {down} > 0) THEN CAST('NaN' AS DOUBLE) "
-        f"WHEN {up} > 0 THEN CAST('Infinity' AS DOUBLE) WHEN {down} > 0 THEN CAST('-Infinity' AS DOUBLE) "
-        f"ELSE {exact} END"
-    )
+    """SQL for the sum of ``price / 1000`` where ``cond`` holds; 0 for no rows."""
+    return f"COALESCE(SUM(CASE WHEN {cond} THEN {price} / 1000 END), 0)"
 
 
 _INDEPENDENT_PAID = "iseffective = 1 AND isbilling = 1 AND iswin = 1"

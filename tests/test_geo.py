@@ -60,3 +60,18 @@ def test_latest_reply_wins(spark):
     cache = spark.createDataFrame([], "geohash string, areas string")
     got = refresh_geo_cache(cache, base.unionByName(older)).collect()
     assert [(r["geohash"], r["areas"]) for r in got] == [("wx4ew8q6", "A,B")]
+
+
+def test_only_strict_json_and_string_fields_count(spark):
+    """Replies made up for the test."""
+    from adlens.operators.geo import poi_area_counts, poi_type_counts, reply_area_lists
+
+    good = (
+        '{"status":1,"regeocode":{"addressComponent":{"businessAreas":[{"name":"A"},{"name":[]},{"name":7}]},'
+        '"pois":[{"type":"x;y","businessarea":"B"},{"type":12,"businessarea":5},{"type":[],"businessarea":["X"]}]}}'
+    )
+    rows = [(1, good), (2, good + " more"), (3, good.replace('"', "'"))]
+    replies = spark.createDataFrame(rows, "response_id long, body string").selectExpr("*", "'w' geohash", "current_timestamp() fetched_at")
+    assert [(r["response_id"], r["areas"]) for r in reply_area_lists(replies).collect()] == [(1, ["A"])]
+    assert sorted(r["poi_type"] for r in poi_type_counts(replies).collect()) == ["x", "y"]
+    assert [r["businessarea"] for r in poi_area_counts(replies).collect()] == ["B"]

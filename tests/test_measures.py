@@ -1,5 +1,6 @@
 """The nine measures under both rule sets, on rows whose results were worked out by hand."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators.funnel import funnel_report
@@ -62,21 +63,27 @@ def test_exclusive_never_exceeds_independent(spark):
 
 def test_result_does_not_depend_on_partitioning(spark):
     log = spark.read.parquet(f"{sf_dir('0.01')}/adlog.parquet")
-    a = sorted(funnel_report(log, REGION_KEYS).collect(), key=str)
-    b = sorted(funnel_report(log.repartition(13), REGION_KEYS).collect(), key=str)
-    assert a == b
+    a, b = (
+        {tuple(r[k] for k in REGION_KEYS): [r[m] for m in MEASURES] for r in funnel_report(rows, REGION_KEYS).collect()}
+        for rows in (log, log.repartition(13))
+    )
+    assert a.keys() == b.keys()
+    for key in a:  # sums of money may differ in their last digits
+        assert a[key][:7] == b[key][:7] and a[key][7:] == pytest.approx(b[key][7:], rel=1e-12)
 
 
 def test_money_follows_floating_point_rules_for_non_finite_prices(spark):
     inf, nan = float("inf"), float("nan")
-    # Paid rows (billed, no bid, won, no order id) in four groups.
+    # Paid rows (billed, no bid, won, no order id) by group.
     rows = [("a", 2000.0), ("a", 3000.5), ("b", nan), ("b", 1.0), ("c", inf), ("c", 5.0), ("d", inf), ("d", -inf)]
+    rows += [("e", 1e30), ("e", 1000.0), ("f", 1e-11), ("f", 1e-11)] + [("g", 9e27)] * 20
     df = spark.createDataFrame(
         [(k, 1, 0, 1, 1, 0, 1, 0, p, p) for k, p in rows],
         "key string, requestmode int, processnode int, iseffective int, isbilling int, isbid int, iswin int, adorderid int, winprice double, adpayment double",
     )
     got = {r["key"]: r["ad_spend"] for r in funnel_report(df, ["key"], "exclusive").collect()}
-    assert got["a"] == 5.0005
+    assert got["a"] == pytest.approx(5.0005)
     assert got["b"] != got["b"]
     assert got["c"] == inf
     assert got["d"] != got["d"]
+    assert [got[k] for k in "efg"] == [pytest.approx(x, rel=1e-12) for x in (1e27 + 1, 2e-14, 1.8e26)]

@@ -21,7 +21,7 @@ JVM_WHITESPACE = {chr(c) for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x168
 def model_int(s: str) -> int:
     """Integer.parseInt with failures as 0."""
     body = s[1:] if s[:1] in "+-" else s
-    if not body or not all(unicodedata.category(ch) == "Nd" for ch in body):
+    if not body or not all(unicodedata.category(ch) == "Nd" and ord(ch) <= 0xFFFF for ch in body):
         return 0
     value = int("".join(str(unicodedata.decimal(ch)) for ch in body))
     value = -value if s[:1] == "-" else value
