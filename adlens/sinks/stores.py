@@ -10,7 +10,6 @@ is deleted or overwritten.  A single writer per table is assumed.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -18,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-
-def _new_version() -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{stamp}-{uuid.uuid4().hex[:12]}"
+def _next_version(current: str | None) -> str:
+    """A version that sorts after ``current``: a counter, so that no clock decides which is newest."""
+    number = int(current.partition("-")[0]) + 1 if current else 1
+    return f"{number:012d}-{uuid.uuid4().hex[:12]}"
 
 
 class VersionedTable:
@@ -62,7 +61,7 @@ class VersionedTable:
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as a new version, publish it, and return it read back."""
-        version = _new_version()
+        version = _next_version(self.current_version())
         df.write.mode("errorifexists").parquet(self.version_path(version))
         record = self.spark.range(1).select(F.lit(version).alias("version"))
         record.write.mode("append").parquet(self._commits())
@@ -106,7 +105,7 @@ class DailyProfileStore:
         if self.seed is None:
             self.manifest.commit(self.spark.createDataFrame([], "day string, path string"))
             return
-        path = f"{self.root}/days/{_new_version()}"
+        path = f"{self.root}/days/{uuid.uuid4().hex}"
         self.seed.select("user_id", "day", "tags").write.mode("errorifexists").parquet(path)
         days = self.spark.read.parquet(path).select("day").distinct()
         self.manifest.commit(days.select("day", F.lit(path).alias("path")))
@@ -141,7 +140,7 @@ class DailyProfileStore:
         fresh = profiles.select("user_id", F.lit(day).alias("day"), "tags")
         old_day = self._read([(p, [d for d in ds if d == day]) for p, ds in entries if day in ds])
         merged_day = upsert_by_key(old_day, fresh, "user_id")
-        path = f"{self.root}/days/{_new_version()}"
+        path = f"{self.root}/days/{uuid.uuid4().hex}"
         merged_day.write.mode("errorifexists").parquet(path)
         kept = [(p, [d for d in ds if d != day]) for p, ds in entries]
         new_entries = [(p, ds) for p, ds in kept if ds] + [(path, [day])]

@@ -72,3 +72,11 @@ def test_daily_profiles_job_rerun_gives_the_same_store(spark):
     second = _rows(profiles.daily_profiles_store(spark, d, store_root=root))
     assert first == second
     assert len({(r[0], r[1]) for r in first}) == len(first)
+
+
+def test_the_last_commit_is_current_whatever_the_clock_says(spark):
+    table = VersionedTable(spark, new_run_folder(spark, "counter"))
+    for n in range(1, 12):
+        table.commit(spark.range(n))
+    assert table.current().count() == 11
+    assert table.current_version().startswith("000000000011-")
