@@ -57,24 +57,32 @@ _DOUBLE_PATTERN = (
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 
-def lenient_int(c: Column) -> Column:
-    """Parse text as a 32-bit int the JVM way; unparsable or out of range is 0.
+def parse_int(c: Column) -> Column:
+    """Text as a 32-bit int the JVM way; NULL if unparsable or out of range.
 
-    Surrounding spaces make the text unparsable (' 1' is 0), a sign is allowed
+    Surrounding spaces make the text unparsable (' 1'), a sign is allowed
     ('+1' is 1) and leading zeros are ignored ('007' is 7)."""
     digits = F.translate(c, _DIGITS_FROM, _DIGITS_TO)
-    parsed = F.when(digits.rlike(_INT_PATTERN), digits.try_cast("int"))
-    return F.coalesce(parsed, F.lit(0))
+    return F.when(digits.rlike(_INT_PATTERN), digits.try_cast("int"))
 
 
-def lenient_double(c: Column) -> Column:
-    """Parse text as a double the JVM way; unparsable is 0.0.
+def lenient_int(c: Column) -> Column:
+    """``parse_int``, with 0 for what does not parse."""
+    return F.coalesce(parse_int(c), F.lit(0))
+
+
+def parse_double(c: Column) -> Column:
+    """Text as a double the JVM way; NULL if unparsable.
 
     Surrounding spaces are trimmed, exponents and a d/f suffix are allowed;
-    lower-case 'nan' and 'inf' are not numbers and give 0.0."""
+    lower-case 'nan' and 'inf' are not numbers."""
     trimmed = F.regexp_replace(c, _EDGE_CONTROL, "")
-    parsed = F.when(trimmed.rlike(_DOUBLE_PATTERN), trimmed.try_cast("double"))
-    return F.coalesce(parsed, F.lit(0.0))
+    return F.when(trimmed.rlike(_DOUBLE_PATTERN), trimmed.try_cast("double"))
+
+
+def lenient_double(c: Column) -> Column:
+    """``parse_double``, with 0.0 for what does not parse."""
+    return F.coalesce(parse_double(c), F.lit(0.0))
 
 
 def split_keep_empties(c: Column, delimiter: str) -> Column:

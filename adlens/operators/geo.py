@@ -28,12 +28,6 @@ def in_bounds(longitude: Column, latitude: Column) -> Column:
     return longitude.between(*LONGITUDE_BOUNDS) & latitude.between(*LATITUDE_BOUNDS)
 
 
-def within_bounds(log: DataFrame) -> DataFrame:
-    """Rows whose coordinates lie in the bounding box."""
-    lon, lat = parsed_point()
-    return log.filter(in_bounds(lon, lat))
-
-
 def with_point_cell(log: DataFrame, out: str = "geohash") -> DataFrame:
     """Add ``out``: the cell of the row's point when it is in bounds, else NULL."""
     lon, lat = parsed_point()
@@ -60,23 +54,28 @@ def lookup_point_areas(points: DataFrame, cache_areas: DataFrame) -> DataFrame:
     return lookup_join(points, cache_areas, "geohash", "left")
 
 
-def unresolved_geo_cells(log: DataFrame, cache: DataFrame) -> DataFrame:
-    """Cells of in-bounds log rows whose cache entry is missing or blank, with
-    the number of rows in the cell and one of their coordinates to geocode.
+def occupied_cells(log: DataFrame) -> DataFrame:
+    """Cells that hold an in-bounds log row: ``geohash``, the number of rows
+    (``points``) and one of their coordinates (``pick``).
 
     Rows are reduced to distinct points with row counts before the cell is
-    computed, then summed per cell; the anti-join keeps only cells that the
-    cache cannot answer."""
+    computed, then summed per cell."""
     points = log.groupBy("long", "lat").agg(F.count(F.lit(1)).alias("n"))
     lon, lat = parsed_point()
     points = points.withColumns({"longitude": lon, "latitude": lat}).filter(
         in_bounds(F.col("longitude"), F.col("latitude"))
     )
     points = with_geohash(points, "longitude", "latitude", "geohash", GEO_PRECISION)
-    cells = points.groupBy("geohash").agg(
+    return points.groupBy("geohash").agg(
         F.sum("n").alias("points"),
         F.min(F.struct("long", "lat")).alias("pick"),
     )
+
+
+def unresolved_geo_cells(log: DataFrame, cache: DataFrame) -> DataFrame:
+    """Occupied cells whose cache entry is missing or blank, with the number of
+    rows in the cell and one of their coordinates to geocode."""
+    cells = occupied_cells(log)
     answered = cache.filter(nonblank(F.col("areas"))).select("geohash")
     open_cells = lookup_join(cells, answered, "geohash", "left_anti")
     return open_cells.select(

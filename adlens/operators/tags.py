@@ -9,8 +9,7 @@ before the shuffle, and no list of tags is ever gathered per user.
 A tagger is any function from identified rows to a long-form DataFrame with
 the key columns and ``tag``.  ``default_taggers`` builds the profile set:
 ad slot, app, channel, keywords, region and business areas.
-``profile_tags`` produces the same set in a single pass over the log when its
-three lookups are proven small, and falls back to the taggers otherwise.
+``profile_tags`` produces the same set in a single pass over the log.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.text import is_blank, nonblank, split_keep_empties, utf16_length
 from adlens.operators.geo import with_point_cell
-from adlens.operators.joins import fits_broadcast, lookup_join
+from adlens.operators.joins import lookup_join
 
 Tagger = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -202,16 +201,30 @@ def device_tagger(corrected: bool = False) -> Tagger:
 # ---------------------------------------------------------------- the profile tag set in one pass
 
 
-def _one_pass_profile_tags(
-    rows: DataFrame, apps: DataFrame, words: DataFrame, cache_areas: DataFrame, rules: TagRules, keys: Sequence[str]
+def profile_tags(
+    rows: DataFrame,
+    apps: DataFrame,
+    words: DataFrame,
+    cache_areas: DataFrame,
+    rules: TagRules = AS_WRITTEN,
+    keys: Sequence[str] = ("user_id",),
 ) -> DataFrame:
+    """The profile tag set of every row, in long form.
+
+    The log is read once, whatever the size of the lookups: every tag and
+    keyword candidate comes out of one explode, and candidates are then checked
+    against the stop list.  Only the way each lookup is joined depends on its
+    size, so a stream can restart after a lookup has grown.  A row without
+    keywords (NULL) keeps its other tags."""
+    if rules.keywords not in ("listed", "unlisted"):
+        raise ValueError("keywords must be 'listed' or 'unlisted'")
     names = apps.select("appid", F.col("appname").alias("_dict_name"))
     cells = cache_areas.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_areas"))
     stop = words.select(F.col("word").alias("_probe")).distinct().withColumn("_listed", F.lit(True))
     needed = [*keys, "adspacetype", "adspacetypename", "appid", "appname", "adplatformproviderid",
               "provincename", "cityname", "keywords", "long", "lat"]
-    r = rows.select(*needed).join(F.broadcast(names), "appid", "left")
-    r = with_point_cell(r, "_cell").join(F.broadcast(cells), "_cell", "left")
+    r = lookup_join(rows.select(*needed), names, "appid", "left")
+    r = lookup_join(with_point_cell(r, "_cell"), cells, "_cell", "left")
 
     wanted = nonblank(F.col("appid"))
     if rules.app_fallback_only:
@@ -230,29 +243,7 @@ def _one_pass_profile_tags(
         F.when(is_word, F.concat(F.lit("K"), F.col("_item"))).otherwise(F.col("_item")).alias("tag"),
         F.when(is_word, F.col("_item")).alias("_probe"),
     )
-    probed = items.join(F.broadcast(stop), "_probe", "left")
+    probed = lookup_join(items, stop, "_probe", "left")
     on_list = F.col("_listed").isNotNull()
     keep = F.col("_probe").isNull() | (on_list if rules.keywords == "listed" else ~on_list)
     return probed.filter(keep).select(*keys, "tag")
-
-
-def profile_tags(
-    rows: DataFrame,
-    apps: DataFrame,
-    words: DataFrame,
-    cache_areas: DataFrame,
-    rules: TagRules = AS_WRITTEN,
-    keys: Sequence[str] = ("user_id",),
-) -> DataFrame:
-    """The profile tag set of every row, in long form.
-
-    When the dictionary, stop list and area cache are all proven small, the
-    log is read once: the lookups are broadcast, every tag and keyword
-    candidate comes out of one explode, and candidates are checked against
-    the broadcast stop list.  Otherwise each tagger runs as its own branch
-    with shuffled joins."""
-    if rules.keywords not in ("listed", "unlisted"):
-        raise ValueError("keywords must be 'listed' or 'unlisted'")
-    if all(fits_broadcast(lookup) for lookup in (apps, words, cache_areas)):
-        return _one_pass_profile_tags(rows, apps, words, cache_areas, rules, list(keys))
-    return row_tags(rows, default_taggers(apps, words, cache_areas, rules), keys)

@@ -24,8 +24,11 @@ JOBS = {
     "media_funnel_independent": reports.media_funnel_independent,
     "region_reach_approx": reports.region_reach_approx,
     "region_counts": reports.region_counts,
+    "region_funnel_text": reports.region_funnel_text,
+    "session_journeys": reports.session_journeys,
     # Ingest and exports
     "ingest_log": ingest.ingest_log_job,
+    "landing_file_report": ingest.landing_file_report,
     "raw_to_region_funnel": ingest.raw_to_region_funnel,
     "region_counts_sql": ingest.region_counts_sql,
     "read_log_by_region": ingest.read_log_by_region_job,
@@ -36,6 +39,10 @@ JOBS = {
     "publish_app_dictionary": lookups.publish_app_dictionary,
     # Profiles
     "user_tag_weights": profiles.user_tag_weights,
+    "user_tag_weights_by_day": profiles.user_tag_weights_by_day,
+    "profile_store_all_days": profiles.profile_store_all_days,
+    "stored_profile_history": profiles.stored_profile_history,
+    "tag_audiences": profiles.tag_audiences,
     "user_tag_weights_intended": profiles.user_tag_weights_intended,
     "daily_profiles_store": profiles.daily_profiles_store,
     "daily_profiles_lookup_text": profiles.daily_profiles_lookup_text,
@@ -50,6 +57,7 @@ JOBS = {
     "identity_vertices": identity.identity_vertices,
     "identity_components": identity.identity_components,
     "identity_component_members": identity.identity_component_members,
+    "identity_component_sizes": identity.identity_component_sizes,
     # Location
     "geo_cells_for_points": geo.geo_cells_for_points,
     "point_business_areas": geo.point_business_areas,
@@ -57,6 +65,7 @@ JOBS = {
     "valid_geo_responses": geo.valid_geo_responses,
     "geo_response_areas": geo.geo_response_areas,
     "refresh_geo_cache": geo.refresh_geo_cache,
+    "resolve_new_geo_cells": geo.resolve_new_geo_cells,
     "poi_type_counts": geo.poi_type_counts,
     "poi_area_counts": geo.poi_area_counts,
 }

@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.text import nonblank
 from adlens.operators import geo
+from adlens.plans.lookups import versioned_lookup
 from adlens.plans.reference_sql import cache_areas_sql, geohash_sql, lenient_double_sql, nonblank_sql
-from adlens.sinks.stores import VersionedTable
 from adlens.sources.lookups import geo_cache_areas
 from adlens.sources.tables import read_table
-from adlens.workspace import new_run_folder
 
 
 def geo_cells_for_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +46,31 @@ def geo_response_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.reply_area_lists(read_table(spark, data_dir, "geo_responses")).select("response_id", "geohash", "areas")
 
 
-def refresh_geo_cache(spark: SparkSession, data_dir: str, cache_root: str | None = None) -> DataFrame:
+def refresh_geo_cache(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The cache after adding the replies' areas, written as a new version;
     a non-blank entry is never replaced."""
-    cache = VersionedTable(spark, cache_root or new_run_folder(spark, "geo_cache"), seed=read_table(spark, data_dir, "geo_cache"))
+    cache = versioned_lookup(spark, data_dir, "geo_cache", store_root)
     return cache.commit(geo.refresh_geo_cache(cache.current(), read_table(spark, data_dir, "geo_responses")))
 
 
+def resolve_new_geo_cells(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Refresh the cache with newly fetched replies and show, for every cell that
+    holds log rows, its areas and whether they were cached before, resolved
+    now, are empty, or are still open."""
+    cache = versioned_lookup(spark, data_dir, "geo_cache", store_root)
+    before = cache.current()
+    after = cache.commit(geo.refresh_geo_cache(before, read_table(spark, data_dir, "geo_new_responses")))
+    known = before.filter(nonblank(F.col("areas"))).select("geohash", F.lit(True).alias("known")).distinct()
+    # An entry may hold NULL, so finding one is marked apart from its value.
+    entries = after.select("geohash", "areas", F.lit(True).alias("found"))
+    cells = geo.occupied_cells(read_table(spark, data_dir, "adlog")).select("geohash", "points")
+    state = (
+        F.when(F.col("known"), "cached").when(nonblank(F.col("areas")), "resolved").when(F.col("found"), "empty").otherwise("open")
+    )
+    joined = cells.join(entries, "geohash", "left").join(known, "geohash", "left")
+    return joined.select("geohash", "points", "areas", state.alias("state"))
+
+
 def poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-of-interest categories counted over all valid replies."""
     return geo.poi_type_counts(read_table(spark, data_dir, "geo_responses"))

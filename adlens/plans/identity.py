@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import graph
+from adlens.operators.ids import with_user_id
 from adlens.plans.reference_sql import id_list_sql
 from adlens.sources.tables import read_table
 
@@ -30,6 +32,17 @@ def identity_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.component_members(graph.identity_components(read_table(spark, data_dir, "adlog")))
 
 
+def identity_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every component's number of ids, of users (ids that come first on some
+    row) and of log rows.  Large ones show which placeholder ids join devices
+    of different people."""
+    log = read_table(spark, data_dir, "adlog")
+    rows = with_user_id(log).groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    return graph.identity_components(log).join(rows, "id", "left").groupBy("component").agg(
+        F.count(F.lit(1)).alias("size"), F.count("n").alias("users"), F.sum("n").alias("log_rows")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 

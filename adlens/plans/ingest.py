@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 from adlens.operators.funnel import funnel_report
 from adlens.plans.reference_sql import lenient_double_sql, lenient_int_sql
 from adlens.plans.reports import funnel_sql, materialise, region_counts_of
-from adlens.schema import LOG_FIELDS, REGION_KEYS
+from adlens.schema import LOG_FIELDS, N_LOG_FIELDS, REGION_KEYS
 from adlens.sinks.files import write_json_by_region, write_log, write_log_by_region
 from adlens.sinks.jdbc import append_to_configured_table, write_jdbc_create
-from adlens.sources.log import ingest_log, read_log, read_log_by_region, sql_on_log
+from adlens.sources.log import (
+    has_bad_number,
+    ingest_log,
+    is_complete,
+    read_log,
+    read_log_by_region,
+    scan_raw_lines,
+    scan_raw_log,
+    sql_on_log,
+)
 from adlens.sources.tables import read_table
 from adlens.workspace import new_run_folder
 
@@ -29,6 +38,30 @@ def ingest_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_raw_table(spark, data_dir, new_run_folder(spark, "ingest") + "/log")
 
 
+def ingest_text_files(spark: SparkSession, lines_path: str, out_path: str) -> DataFrame:
+    """Type the log lines of the text files under ``lines_path``, write them as
+    Snappy Parquet at ``out_path`` and return the written log."""
+    write_log(ingest_log(scan_raw_lines(spark, lines_path)), out_path)
+    return read_log(spark, out_path)
+
+
+def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file, how many lines load, are dropped, hold more fields than
+    the layout has, or hold a number that cannot be read.  The dropped lines are
+    set aside as a table of ``source_file`` and ``value``."""
+    lines = scan_raw_log(read_table(spark, data_dir, "adlog_raw").select("source_file", "value"))
+    dropped = lines.filter(~is_complete()).select("source_file", "value")
+    dropped.write.parquet(new_run_folder(spark, "dropped_lines"))
+    loaded = is_complete()
+    return lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(loaded).alias("loaded"),
+        F.count_if(~loaded).alias("dropped"),
+        F.count_if(loaded & (F.size("fields") > N_LOG_FIELDS)).alias("extra_fields"),
+        F.count_if(loaded & has_bad_number()).alias("bad_numbers"),
+    )
+
+
 def raw_to_region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw lines to the exclusive-rule funnel per province and city:
     ingest, write the typed log, then aggregate it."""

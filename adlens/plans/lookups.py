@@ -16,13 +16,18 @@ def app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_dictionary(read_table(spark, data_dir, "app_dict_lines"))
 
 
-def publish_app_dictionary(spark: SparkSession, data_dir: str, lookup_root: str | None = None) -> DataFrame:
+def versioned_lookup(spark: SparkSession, data_dir: str, table: str, store_root: str | None) -> VersionedTable:
+    """The lookup ``table`` as kept in the folder ``store_root``, or in a folder
+    of this run's own.  Until a job publishes a version there, it holds the
+    rows of the given table."""
+    root = store_root or new_run_folder(spark, "stores")
+    return VersionedTable(spark, f"{root}/{table}", seed=read_table(spark, data_dir, table))
+
+
+def publish_app_dictionary(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Upsert the parsed dictionary into the shared app-name lookup, written
     as a new table version; ids the dictionary lacks keep their names."""
-    lookup = VersionedTable(
-        spark, lookup_root or new_run_folder(spark, "app_lookup"), seed=read_table(spark, data_dir, "app_lookup")
-    )
-    return publish(lookup, app_dictionary(spark, data_dir))
+    return publish(versioned_lookup(spark, data_dir, "app_lookup", store_root), app_dictionary(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL

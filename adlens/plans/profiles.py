@@ -24,9 +24,10 @@ from adlens.operators.tags import (
     sum_tags,
 )
 from adlens.operators.geo import refresh_geo_cache
-from adlens.plans.geo import REFRESH_GEO_CACHE_SQL
+from adlens.plans.geo import REFRESH_GEO_CACHE_SQL, refresh_geo_cache as refresh_area_cache
 from adlens.plans.identity import COMPONENTS_SQL
 from adlens.plans.ingest import typed_log_sql
+from adlens.plans.lookups import publish_app_dictionary, versioned_lookup
 from adlens.plans.reference_sql import (
     APP_DICTIONARY_SQL,
     cache_areas_sql,
@@ -37,24 +38,26 @@ from adlens.plans.reference_sql import (
     utf16_length_sql,
 )
 from adlens.sinks.files import write_text
-from adlens.sinks.stores import DailyProfileStore, VersionedTable, profile_tag_text
+from adlens.sinks.stores import DailyProfileStore, profile_tag_text
 from adlens.sources.log import ingest_log
 from adlens.sources.lookups import app_dictionary, geo_cache_areas, stop_words
 from adlens.sources.tables import read_table, table_path
-from adlens.workspace import new_run_folder
+from adlens.workspace import cut_lineage, new_run_folder
 
 PROFILE_DAY = "2026-12-14"
 RAW_PROFILE_DAY = "2026-12-15"
 
 
-def profile_lookups(spark: SparkSession, data_dir: str, apps_table: str = "app_dict_lines"):
-    """The three lookups a profile run loads once: app names, stop list, area cache."""
+def profile_lookups(spark: SparkSession, data_dir: str, apps_table: str = "app_dict_lines", store_root: str | None = None):
+    """The three lookups a profile run loads once: app names, stop list, area
+    cache.  The shared app-name lookup and the area cache are read as last
+    published in ``store_root``, if it is given."""
     if apps_table == "app_dict_lines":
         apps = app_dictionary(read_table(spark, data_dir, "app_dict_lines"))
     else:
-        apps = read_table(spark, data_dir, apps_table).select("appid", "appname")
+        apps = versioned_lookup(spark, data_dir, apps_table, store_root).current().select("appid", "appname")
     words = stop_words(read_table(spark, data_dir, "stopwords"))
-    cache = geo_cache_areas(read_table(spark, data_dir, "geo_cache"))
+    cache = geo_cache_areas(versioned_lookup(spark, data_dir, "geo_cache", store_root).current())
     return apps, words, cache
 
 
@@ -87,10 +90,10 @@ def profile_text_lines(weights: DataFrame) -> DataFrame:
     return weights.groupBy("user_id").agg(line.alias("value")).select("value")
 
 
-def daily_profiles_lookup_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_profiles_lookup_text(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Tag weights per user with app names from the shared lookup (a missing
     id gives ``APPnull``), also exported as one text line per user."""
-    apps, words, cache = profile_lookups(spark, data_dir, apps_table="app_lookup")
+    apps, words, cache = profile_lookups(spark, data_dir, "app_lookup", store_root)
     rules = TagRules(app_missing="null")
     weights = tag_weights(read_table(spark, data_dir, "adlog"), apps, words, cache, rules)
     folder = new_run_folder(spark, "profiles_text")
@@ -123,15 +126,18 @@ def upsert_daily_profiles(store: DailyProfileStore, weights: DataFrame, day: str
     return store.upsert(profile_tag_text(weights), day)
 
 
+def _store_profiles(spark: SparkSession, data_dir: str, log: DataFrame, day: str, store_root: str | None) -> DataFrame:
+    weights = tag_weights(log, *profile_lookups(spark, data_dir, store_root=store_root))
+    root = store_root or new_run_folder(spark, "stores")
+    store = DailyProfileStore(spark, f"{root}/profile_store", seed_path=table_path(data_dir, "profile_store"))
+    return upsert_daily_profiles(store, weights, day)
+
+
 def daily_profiles_store(spark: SparkSession, data_dir: str, day: str = PROFILE_DAY, store_root: str | None = None) -> DataFrame:
     """Build the log's profiles and upsert them as day ``day`` of the profile
     store.  A store that does not exist yet starts from the given
     ``profile_store`` table."""
-    apps, words, cache = profile_lookups(spark, data_dir)
-    weights = tag_weights(read_table(spark, data_dir, "adlog"), apps, words, cache, AS_WRITTEN)
-    root = store_root or new_run_folder(spark, "profile_store")
-    store = DailyProfileStore(spark, root, seed_path=table_path(data_dir, "profile_store"))
-    return upsert_daily_profiles(store, weights, day)
+    return _store_profiles(spark, data_dir, read_table(spark, data_dir, "adlog"), day, store_root)
 
 
 def raw_to_daily_profiles(spark: SparkSession, data_dir: str, day: str = RAW_PROFILE_DAY, store_root: str | None = None) -> DataFrame:
@@ -141,20 +147,61 @@ def raw_to_daily_profiles(spark: SparkSession, data_dir: str, day: str = RAW_PRO
     typed = ingest_log(read_table(spark, data_dir, "adlog_raw").select("value"))
     typed.write.parquet(f"{folder}/log")
     log = spark.read.parquet(f"{folder}/log")
-    apps, words, cache = profile_lookups(spark, data_dir)
-    weights = tag_weights(log, apps, words, cache, AS_WRITTEN)
-    root = store_root or f"{folder}/store"
-    store = DailyProfileStore(spark, root, seed_path=table_path(data_dir, "profile_store"))
-    return upsert_daily_profiles(store, weights, day)
+    return _store_profiles(spark, data_dir, log, day, store_root)
+
+
+def tag_weights_by_day(log: DataFrame, *lookups: DataFrame, rules: TagRules = AS_WRITTEN) -> DataFrame:
+    """``(user_id, day, tag, weight)``; a row belongs to the day it is dated."""
+    rows = with_user_id(log).withColumn("day", F.substring("requestdate", 1, 10))
+    keys = ("user_id", "day")
+    return sum_tags(profile_tags(rows, *lookups, rules, keys), keys)
+
+
+def user_tag_weights_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag weights per user and log day."""
+    return tag_weights_by_day(read_table(spark, data_dir, "adlog"), *profile_lookups(spark, data_dir))
+
+
+def profile_store_all_days(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Bring all lasting stores up to date: publish the app dictionary, refresh
+    the area cache, and upsert the profiles of every log day built from both."""
+    root = store_root or new_run_folder(spark, "stores")
+    publish_app_dictionary(spark, data_dir, root)
+    refresh_area_cache(spark, data_dir, root)
+    lookups = profile_lookups(spark, data_dir, "app_lookup", root)
+    weights = tag_weights_by_day(read_table(spark, data_dir, "adlog"), *lookups, rules=TagRules(app_missing="null"))
+    profiles = cut_lineage(profile_tag_text(weights, "user_id", "day"), "profiles_by_day")
+    return DailyProfileStore(spark, f"{root}/profile_store", seed_path=table_path(data_dir, "profile_store")).upsert_days(profiles)
+
+
+# A tag and its weight in a stored profile.  A tag is one piece between commas,
+# whatever it holds, and all further pieces up to one of 1 to 18 digits.
+STORED_TAG = r"\G([^,]*+(?:,(?![0-9]{1,18}(?:,|\z))[^,]*+)*+),([0-9]{1,18})(?:,|\z)"
+
+
+def profile_history(store: DataFrame) -> DataFrame:
+    """``(user_id, tag)`` over all stored days: the summed weight, the number of
+    days with the tag, and the first and last of them."""
+    tags, weights = (F.regexp_extract_all("tags", F.lit(STORED_TAG), F.lit(group)) for group in (1, 2))
+    pairs = store.select("user_id", "day", F.explode(F.arrays_zip(tags.alias("tag"), weights.alias("weight"))).alias("pair"))
+    daily = pairs.groupBy("user_id", F.col("pair.tag").alias("tag"), "day").agg(F.sum(F.col("pair.weight").cast("long")).alias("weight"))
+    return daily.groupBy("user_id", "tag").agg(
+        F.sum("weight").alias("weight"), F.count("day").alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+
+
+def stored_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per user over all days of the profile store."""
+    return profile_history(read_table(spark, data_dir, "profile_store"))
 
 
 # ---------------------------------------------------------------- business areas after a refresh
 
 
-def user_business_areas_refreshed(spark: SparkSession, data_dir: str, cache_root: str | None = None) -> DataFrame:
+def user_business_areas_refreshed(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Business-area tags per user, computed after refreshing the cache with
     the fetched geocoder replies; the refreshed cache is written first."""
-    cache = VersionedTable(spark, cache_root or new_run_folder(spark, "geo_cache"), seed=read_table(spark, data_dir, "geo_cache"))
+    cache = versioned_lookup(spark, data_dir, "geo_cache", store_root)
     refreshed = cache.commit(refresh_geo_cache(cache.current(), read_table(spark, data_dir, "geo_responses")))
     rows = with_user_id(read_table(spark, data_dir, "adlog"))
     tags = row_tags(rows, [business_area_tagger(geo_cache_areas(refreshed))])
@@ -167,8 +214,8 @@ def user_business_areas_refreshed(spark: SparkSession, data_dir: str, cache_root
 def unify_weights(weights: DataFrame, components: DataFrame) -> DataFrame:
     """Sum users' tag weights per identity component: ``(component, tag, weight)``.
 
-    Users are mapped to components with a join on the user id (unique on both
-    sides, so no key is skewed) and then summed on ``(component, tag)``."""
+    Users are mapped to components with a join on the user id, which has one
+    row per tag on the left, and then summed on ``(component, tag)``."""
     labelled = weights.join(components.withColumnRenamed("id", "user_id"), "user_id")
     return labelled.groupBy("component", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
@@ -180,6 +227,18 @@ def unified_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify_weights(tag_weights(log, apps, words, cache), identity_components(log))
 
 
+def tag_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users and persons each tag reaches, and its total weight."""
+    log = read_table(spark, data_dir, "adlog")
+    weights = tag_weights(log, *profile_lookups(spark, data_dir))
+    labelled = weights.join(identity_components(log).withColumnRenamed("id", "user_id"), "user_id")
+    # Users are distinct within a person and tag, so counting rows twice replaces two distinct counts.
+    persons = labelled.groupBy("tag", "component").agg(F.count(F.lit(1)).alias("users"), F.sum("weight").alias("weight"))
+    return persons.groupBy("tag").agg(
+        F.sum("users").alias("users"), F.count(F.lit(1)).alias("persons"), F.sum("weight").alias("weight")
+    )
+
+
 def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person: its device ids and its merged, tag-ordered tag weights."""
     log = read_table(spark, data_dir, "adlog")

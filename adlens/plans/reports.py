@@ -9,7 +9,7 @@ exclusive-rule reports from a single scan with grouping sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.text import nonblank
@@ -19,7 +19,7 @@ from adlens.operators.joins import lookup_join
 from adlens.operators.labels import device_label, os_label
 from adlens.plans.reference_sql import APP_DICTIONARY_SQL, nonblank_sql
 from adlens.schema import MEASURES, REGION_KEYS
-from adlens.sinks.files import report_csv_lines, report_tuple_lines, show_all, write_text
+from adlens.sinks.files import csv_line, report_csv_lines, report_tuple_lines, show_all, write_text
 from adlens.sources.lookups import app_dictionary
 from adlens.sources.tables import read_table
 from adlens.workspace import new_run_folder
@@ -121,6 +121,30 @@ def region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_text_export(spark, report, "region_funnel", lambda r: report_csv_lines(r, REGION_KEYS))
 
 
+def region_funnel_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exclusive-rule funnel per province and city as the text lines that
+    are handed on, next to their keys; the lines are also written as text files."""
+    report = funnel_report(log_table(spark, data_dir), REGION_KEYS, "exclusive")
+    lines = materialise(spark, report.select(*REGION_KEYS, csv_line(REGION_KEYS).alias("line")), "region_funnel_text")
+    write_text(lines.select(F.col("line").alias("value")), new_run_folder(spark, "region_funnel_text") + "/text")
+    return lines
+
+
+def session_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each ad session was first requested, shown and clicked; NULL for a
+    step that it lacks.  Times stay as logged, also where they are out of order."""
+    mode, effective = F.col("requestmode"), F.col("iseffective") == 1
+
+    def first(step: Column) -> Column:
+        return F.min(F.when(step, F.col("requestdate")))
+
+    return log_table(spark, data_dir).groupBy("sessionid").agg(
+        first(mode == 1).alias("requested_at"),
+        first((mode == 2) & effective).alias("shown_at"),
+        first((mode == 3) & effective).alias("clicked_at"),
+    )
+
+
 # ---------------------------------------------------------------- one-dimension reports
 
 

@@ -44,10 +44,15 @@ def report_tuple_lines(report: DataFrame, key: str, measures: Sequence[str] = tu
     return report.select(line.alias("value"))
 
 
-def report_csv_lines(report: DataFrame, keys: Sequence[str], measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
-    """One line per report row: the keys, then the measures, joined by commas."""
+def csv_line(keys: Sequence[str], measures: Sequence[str] = tuple(MEASURES)) -> Column:
+    """The keys, then the measures, joined by commas."""
     parts = [_text(F.col(k)) for k in keys] + [F.col(m).cast("double").cast("string") for m in measures]
-    return report.select(F.concat_ws(",", *parts).alias("value"))
+    return F.concat_ws(",", *parts)
+
+
+def report_csv_lines(report: DataFrame, keys: Sequence[str], measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
+    """One ``csv_line`` per report row."""
+    return report.select(csv_line(keys, measures).alias("value"))
 
 
 def write_text(lines: DataFrame, path: str) -> None:

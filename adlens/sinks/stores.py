@@ -134,24 +134,31 @@ class DailyProfileStore:
 
     def upsert(self, profiles: DataFrame, day: str) -> DataFrame:
         """Replace day ``day``'s profile of every user in ``profiles``
-        (``user_id, tags``); that day's other users and all other days stay.
-        Only the changed day is written; other days keep their files."""
+        (``user_id, tags``); that day's other users and all other days stay."""
+        return self._upsert(profiles.select("user_id", F.lit(day).alias("day"), "tags"), [day])
+
+    def upsert_days(self, profiles: DataFrame) -> DataFrame:
+        """Replace the profile of every user and day in ``profiles`` (``user_id,
+        day, tags``, read twice); every other profile stays."""
+        return self._upsert(profiles, [r["day"] for r in profiles.select("day").distinct().collect()])
+
+    def _upsert(self, profiles: DataFrame, changed: list[str]) -> DataFrame:
+        """Only the changed days are written; other days keep their files."""
         entries = self._entries()
-        fresh = profiles.select("user_id", F.lit(day).alias("day"), "tags")
-        old_day = self._read([(p, [d for d in ds if d == day]) for p, ds in entries if day in ds])
-        merged_day = upsert_by_key(old_day, fresh, "user_id")
+        old = self._read([(p, both) for p, ds in entries if (both := [d for d in ds if d in changed])])
+        merged = upsert_by_key(old, profiles.select("user_id", "day", "tags"), ["user_id", "day"])
         path = f"{self.root}/days/{uuid.uuid4().hex}"
-        merged_day.write.mode("errorifexists").parquet(path)
-        kept = [(p, [d for d in ds if d != day]) for p, ds in entries]
-        new_entries = [(p, ds) for p, ds in kept if ds] + [(path, [day])]
+        merged.write.mode("errorifexists").parquet(path)
+        kept = [(p, [d for d in ds if d not in changed]) for p, ds in entries]
+        new_entries = [(p, ds) for p, ds in kept if ds] + [(path, changed)]
         rows = [(d, p) for p, ds in new_entries for d in ds]
         self.manifest.commit(self.spark.createDataFrame(rows, "day string, path string"))
         return self._read(new_entries)
 
 
-def profile_tag_text(weights: DataFrame, key: str = "user_id") -> DataFrame:
-    """``(key, tags)`` with tags as ``tag,weight,tag,weight,...`` in tag order."""
+def profile_tag_text(weights: DataFrame, *keys: str) -> DataFrame:
+    """``(keys..., tags)``, by default per ``user_id``, with tags as ``tag,weight,tag,weight,...`` in tag order."""
     pairs = F.sort_array(F.collect_list(F.struct("tag", "weight")))
     text = F.array_join(F.transform(pairs, lambda p: F.concat_ws(",", p["tag"], p["weight"].cast("string"))), ",")
-    return weights.groupBy(key).agg(text.alias("tags"))
+    return weights.groupBy(*(keys or ["user_id"])).agg(text.alias("tags"))
 

@@ -8,11 +8,13 @@ is, and a number that does not parse becomes 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.text import lenient_double, lenient_int, split_keep_empties
+from adlens.functions.text import lenient_double, lenient_int, parse_double, parse_int, split_keep_empties
 from adlens.schema import LOG_COLUMNS, LOG_FIELDS, LOG_SCHEMA, N_LOG_FIELDS, REGION_KEYS
 
 
@@ -31,10 +33,22 @@ def scan_raw_log(lines: DataFrame) -> DataFrame:
     return lines.withColumn("value", value).withColumn("fields", split_keep_empties(F.col("value"), ","))
 
 
-def complete_records(raw: DataFrame) -> DataFrame:
-    """Keep lines with at least 85 fields.  The line must also be 85 characters
+def is_complete() -> Column:
+    """True for lines with at least 85 fields.  The line must also be 85 characters
     long, so that a line made only of 84 commas does not count as complete."""
-    return raw.filter((F.size("fields") >= N_LOG_FIELDS) & (F.length("value") >= N_LOG_FIELDS))
+    return F.coalesce((F.size("fields") >= N_LOG_FIELDS) & (F.length("value") >= N_LOG_FIELDS), F.lit(False))
+
+
+def has_bad_number() -> Column:
+    """True if a number among the first 85 fields is neither empty nor readable, and so becomes 0."""
+    parsers = {"i": parse_int, "d": parse_double}
+    numbers = [(F.get("fields", i), parsers[code]) for i, (_, code) in enumerate(LOG_FIELDS) if code in parsers]
+    return reduce(Column.__or__, [(field != "") & parse(field).isNull() for field, parse in numbers])
+
+
+def complete_records(raw: DataFrame) -> DataFrame:
+    """Keep the lines that are complete (see ``is_complete``)."""
+    return raw.filter(is_complete())
 
 
 def typed_log(raw: DataFrame) -> DataFrame:

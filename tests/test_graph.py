@@ -4,7 +4,7 @@ import random
 
 from adlens.operators import graph
 from adlens.operators.graph import component_members, connected_components, identity_components
-from tests.helpers import log_rows
+from tests.helpers import log_rows, skew_settings
 
 
 def _components(spark, edges, vertices=None):
@@ -40,17 +40,7 @@ def test_two_small_components(spark):
 def test_edges_of_a_hub_are_split_over_tasks(spark):
     """With broadcasting off and low skew thresholds, both joins of a round
     read the hub's edges as a split, skewed partition."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    }
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
+    with skew_settings(spark):
         hub = spark.range(20_000, numPartitions=8).selectExpr("id + 10 as u", "cast(5 as bigint) as v")
         edges = graph.cut_lineage(hub, "test")
         for step in (graph._large_star, graph._small_star):
@@ -59,9 +49,6 @@ def test_edges_of_a_hub_are_split_over_tasks(spark):
             out.collect()
             plan = out._jdf.queryExecution().executedPlan().toString()
             assert "skew=true" in plan, plan
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_long_chain_and_isolated_vertices(spark):

@@ -13,8 +13,8 @@ def _rows(df):
 def test_publish_app_dictionary_is_idempotent(spark):
     d = sf_dir("0.001")
     root = new_run_folder(spark, "test_lookup")
-    first = _rows(lookups.publish_app_dictionary(spark, d, lookup_root=root))
-    second = _rows(lookups.publish_app_dictionary(spark, d, lookup_root=root))
+    first = _rows(lookups.publish_app_dictionary(spark, d, store_root=root))
+    second = _rows(lookups.publish_app_dictionary(spark, d, store_root=root))
     assert first == second
     assert len({r[0] for r in first}) == len(first)
 
@@ -22,7 +22,7 @@ def test_publish_app_dictionary_is_idempotent(spark):
 def test_refresh_geo_cache_is_idempotent(spark):
     d = sf_dir("0.001")
     root = new_run_folder(spark, "test_cache")
-    assert _rows(geo.refresh_geo_cache(spark, d, cache_root=root)) == _rows(geo.refresh_geo_cache(spark, d, cache_root=root))
+    assert _rows(geo.refresh_geo_cache(spark, d, store_root=root)) == _rows(geo.refresh_geo_cache(spark, d, store_root=root))
 
 
 def test_daily_store_upsert_keeps_other_users_and_days(spark):
@@ -80,3 +80,16 @@ def test_the_last_commit_is_current_whatever_the_clock_says(spark):
         table.commit(spark.range(n))
     assert table.current().count() == 11
     assert table.current_version().startswith("000000000011-")
+
+
+def test_two_days_and_a_published_cache_share_one_store(spark):
+    d = sf_dir("0.001")
+    root = new_run_folder(spark, "test_shared_store")
+    refreshed = geo.refresh_geo_cache(spark, d, store_root=root)
+    assert _rows(profiles.profile_lookups(spark, d, store_root=root)[2].select("geohash")) == _rows(refreshed.select("geohash"))
+    given = {r["day"] for r in spark.read.parquet(f"{d}/profile_store.parquet").select("day").distinct().collect()}
+    for day in ("2031-01-01", "2031-01-02"):
+        stored = profiles.daily_profiles_store(spark, d, day=day, store_root=root)
+    sizes = {r["day"]: r["count"] for r in stored.groupBy("day").count().collect()}
+    assert set(sizes) == given | {"2031-01-01", "2031-01-02"}
+    assert sizes["2031-01-01"] == sizes["2031-01-02"] > 0

@@ -1,5 +1,7 @@
 """Profile tags on rows built by hand, under both rule sets."""
 
+from pyspark.sql import functions as F
+
 from adlens.operators.ids import with_user_id
 from adlens.operators.tags import AS_WRITTEN, INTENDED, TagRules, device_tagger, row_tags, sum_tags
 from adlens.plans.profiles import tag_weights, unify_weights
@@ -84,21 +86,43 @@ def test_people_merge_profiles(spark):
     assert sum(r["weight"] for r in unified) == total
 
 
-def test_shuffled_lookups_give_the_same_tags(spark, monkeypatch):
-    from adlens.operators import joins, tags as tagmod
+def test_lookups_of_any_size_give_the_same_tags(spark, monkeypatch):
+    from adlens.operators import joins
+    from adlens.operators.ids import with_user_id
+    from adlens.operators.tags import default_taggers, row_tags, sum_tags
     from adlens.plans.profiles import profile_lookups
     from tests.conftest import sf_dir
 
     d = sf_dir("0.001")
     log = spark.read.parquet(f"{d}/adlog.parquet")
+    # Some rows lose their keywords, which the table itself always has.
+    log = log.withColumn("keywords", F.when(F.col("adspacetype") > 1, F.col("keywords")))
     apps, words, cache = profile_lookups(spark, d)
     for rules in (AS_WRITTEN, INTENDED):
-        fast = sorted(tuple(r) for r in tag_weights(log, apps, words, cache, rules).collect())
-        monkeypatch.setattr(tagmod, "fits_broadcast", lambda *a, **k: False)
+        apart = sum_tags(row_tags(with_user_id(log), default_taggers(apps, words, cache, rules)))
+        want = sorted(tuple(r) for r in apart.collect())
+        assert sorted(tuple(r) for r in tag_weights(log, apps, words, cache, rules).collect()) == want
         monkeypatch.setattr(joins, "fits_broadcast", lambda *a, **k: False)
-        slow = sorted(tuple(r) for r in tag_weights(log, apps, words, cache, rules).collect())
+        assert sorted(tuple(r) for r in tag_weights(log, apps, words, cache, rules).collect()) == want
         monkeypatch.undo()
-        assert fast == slow
+
+
+def test_rows_of_a_hot_app_are_split_over_tasks(spark, monkeypatch):
+    """A dictionary too large to broadcast is joined with the rows of a hot
+    app read as a split, skewed partition."""
+    from adlens.operators import joins
+    from adlens.plans.reports import with_app
+    from adlens.sources.lookups import app_dictionary
+    from tests.helpers import skew_settings
+
+    log = spark.range(40_000, numPartitions=8).selectExpr("if(id % 3 > 0, 'hot', cast(id as string)) as appid", "'' as appname", "uuid() as pad")
+    lines = spark.range(3_000).selectExpr("id as line_no", "concat_ws('\t', '', 'name', '', '', if(id = 1, 'hot', cast(id as string)), 'end') as value")
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *a, **k: False)
+    with skew_settings(spark):
+        out = with_app(log, app_dictionary(lines))
+        assert {r["app"] for r in out.filter("appid = 'hot'").select("app").distinct().collect()} == {"name"}
+        out.collect()
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
 
 
 def test_people_keep_the_total_weight(spark):
