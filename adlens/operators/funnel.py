@@ -59,27 +59,6 @@ def _flags(rules: str) -> tuple[dict[str, Column], dict[str, tuple[Column, str]]
     return counts, money
 
 
-def request_flags(rules: str = "exclusive") -> dict[str, Column]:
-    """Per-row tests for the three request measures."""
-    counts, _ = _flags(rules)
-    return {k: counts[k] for k in COUNT_MEASURES[:3]}
-
-
-def engagement_flags() -> dict[str, Column]:
-    """Per-row tests for impressions and clicks (the same under both rule sets)."""
-    counts, _ = _flags("exclusive")
-    return {k: counts[k] for k in ("impressions", "clicks")}
-
-
-def auction_measures(rules: str = "exclusive") -> dict[str, Column]:
-    """Per-row bid and win tests and the spend and cost each row adds."""
-    counts, money = _flags(rules)
-    out: dict[str, Column] = {k: counts[k] for k in ("bids", "wins")}
-    for name, (cond, price) in money.items():
-        out[name] = F.when(cond, F.col(price) / 1000).otherwise(F.lit(0.0))
-    return out
-
-
 def money_sum(cond: Column, price: Column) -> Column:
     """Sum of ``price / 1000`` over rows where ``cond`` holds; 0 for no rows."""
     return F.coalesce(F.sum(F.when(cond, price / 1000)), F.lit(0.0))
