@@ -6,7 +6,8 @@ pairs holds a bucket of positions per rank, and a two-level bitmap marks the
 ranks that have one, so the next rank is found by two find-first-set steps.
 Tokens form a linked list; an entry whose pair has changed since is stale and
 skipped.  A pre-token of a million characters thus needs about as many queue
-steps as it has characters.
+steps as it has characters.  Short pre-tokens share one queue, whose steps then
+each merge a pair in many of them.
 
 Token ids travel as packed little-endian unsigned 32-bit integers, the layout
 of token shards on disk.
@@ -17,6 +18,7 @@ from __future__ import annotations
 import base64
 import os
 from collections import defaultdict
+from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heappop, heappush
 from struct import pack
@@ -33,18 +35,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-# Half the pre-tokens a worker remembers, and the longest worth remembering.
-CACHE_PIECES = 200_000
-CACHE_CHARS = 40
+# Pre-tokens up to this size are merged many at a time, and remembered.
+SHORT_BYTES = 64
 
+# A worker forgets the pre-tokens it has seen once they are more than this.
+CACHE_PIECES = 400_000
+
+# Characters of text whose pre-tokens are merged together.
+GROUP_CHARS = 4_000_000
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token.
 
-    The queue lives in local variables, as most pre-tokens are short words and
-    a call per queue step would cost more than the step."""
-    if piece in ranks:
-        return [ranks[piece]]
+def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one pre-token of any length."""
     rank_of = ranks.get
     size = len(piece)
     after = list(range(1, size + 2))  # start of the next token, by start
@@ -102,26 +104,88 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class PackedPieces(dict):
-    """Packed ids per pre-token, merged on first use.  When full, it starts
-    anew and takes over from its last filling what is asked for again."""
+class ShortPieces:
+    """Merges many short pre-tokens with one rank queue.
+
+    They lie end to end in one linked list, and no pair spans two of them.  A
+    bucket is taken whole: in every pre-token that waits there, the leftmost
+    pair is merged, and the others wait on, as the merge may have made a pair
+    of lower rank.  So each pre-token sees the merges it would see alone."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self.ranks = ranks
-        self.last: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = self.last.get(piece)
-        if packed is None:
-            ids = merge_piece(piece.encode(), self.ranks)
-            packed = pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= CACHE_CHARS:
-            if len(self) >= CACHE_PIECES:
-                self.last = dict(self)
-                self.clear()
-            self[piece] = packed
-        return packed
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = rank
+        # The last entry equals no pair, so that a search always ends on one.
+        self.pairs = np.array([*sorted(pairs), 1 << 62])
+        self.merged = np.array([*(pairs[p] for p in self.pairs[:-1].tolist()), -1])
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of tokens, -1 for those that never merge."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.merged[at], -1)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of each pre-token."""
+        sizes = np.array([len(p) for p in pieces], dtype=np.int64)
+        size = int(sizes.sum())
+        token = np.append(self.single[np.frombuffer(b"".join(pieces), np.uint8)], 0)  # by start; -1 once merged away
+        piece = np.append(np.repeat(np.arange(len(pieces)), sizes), -1)  # the end belongs to none
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        waiting = np.full(size + 1, -1)  # current rank of the pair that starts here
+
+        buckets: dict[int, list[np.ndarray]] = {}  # starts by rank
+        groups = 0  # bit g: some rank in 256*g .. 256*g+255 waits
+        bits = defaultdict(int)  # per group, bit r: rank 256*g+r waits
+        left, right = np.arange(size), np.arange(1, size + 1)
+        while True:
+            # Queue the new pairs.
+            new = np.where(piece[left] == piece[right], self.rank_of(token[left], token[right]), -1)
+            waiting[left] = new
+            order = np.argsort(new, kind="stable")
+            left, new = left[order], new[order]
+            edges = [*np.flatnonzero(np.diff(new, prepend=-1)).tolist(), len(new)]
+            for start, end, rank in zip(edges, edges[1:], new[edges[:-1]].tolist(), strict=False):
+                if rank in buckets:
+                    buckets[rank].append(left[start:end])
+                else:
+                    buckets[rank] = [left[start:end]]
+                    groups |= 1 << (rank >> 8)
+                    bits[rank >> 8] |= 1 << (rank & 255)
+            if not groups:
+                break
+            # Take the lowest rank.
+            group = (groups & -groups).bit_length() - 1
+            word = bits[group]
+            rank = group << 8 | (word & -word).bit_length() - 1
+            starts = np.sort(np.concatenate(buckets.pop(rank)))
+            starts = starts[waiting[starts] == rank]  # the others are stale: their pair has changed since
+            owner = piece[starts]
+            first = np.append(True, owner[1:] != owner[:-1])[: len(starts)]
+            if first.all():
+                bits[group] = word & (word - 1)
+                if not bits[group]:
+                    groups &= groups - 1
+            else:
+                buckets[rank] = [starts[~first]]
+                starts = starts[first]
+            gone = after[starts]
+            end = after[gone]
+            after[starts] = end
+            before[end] = starts
+            token[starts] = rank
+            token[gone] = waiting[gone] = -1
+            # The merged token forms new pairs with its neighbours.
+            left, right = np.concatenate([starts, before[starts]]), np.concatenate([end, starts])
+        kept = token[:-1] >= 0
+        ids = token[:-1][kept].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(piece[:-1][kept], minlength=len(pieces)))).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
 
 class Codec:
@@ -129,13 +193,43 @@ class Codec:
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.pieces = PackedPieces(ranks)
+            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.short = ShortPieces(self.ranks)
+        self.packed: dict[str, bytes] = {}  # ids of short pre-tokens seen before
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """Packed ids of each text.  Texts are taken in groups, so that new
+        pre-tokens are merged many at a time."""
+        out, group, chars = [], [], 0
+        for text in texts:
+            group.append(self.split(text))
+            chars += len(text)
+            if chars >= GROUP_CHARS:
+                out += self._encode_group(group)
+                group, chars = [], 0
+        return out + self._encode_group(group)
+
+    def _encode_group(self, group: list[list[str]]) -> list[bytes]:
+        if len(self.packed) > CACHE_PIECES:
+            self.packed.clear()
+        packed, short, long = self.packed, {}, []
+        for piece in set().union(*group).difference(packed):
+            data = piece.encode()
+            if data in self.ranks:
+                packed[piece] = pack("<I", self.ranks[data])
+            elif len(data) <= SHORT_BYTES:
+                short[piece] = data
+            else:
+                ids = merge_piece(data, self.ranks)
+                packed[piece] = pack(f"<{len(ids)}I", *ids)
+                long.append(piece)
+        packed.update(zip(short, self.short.merge(list(short.values())), strict=True))
+        out = [b"".join(map(packed.__getitem__, pieces)) for pieces in group]
+        for piece in long:
+            del packed[piece]
+        return out
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
@@ -158,8 +252,7 @@ def encode_text(text: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf(BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        run = codec(path).encode
-        return pa.array([run(t.as_py() or "") for t in texts], pa.binary())
+        return pa.array(codec(path).encode(t.as_py() or "" for t in texts), pa.binary())
 
     # Marked so that Spark computes the ids once, also where several columns use them.
     return encode.asNondeterministic()(text)
