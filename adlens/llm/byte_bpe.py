@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
@@ -39,10 +40,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SHORT_BYTES = 64
 
 # A worker forgets the pre-tokens it has seen once they are more than this.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 200_000
 
 # Characters of text whose pre-tokens are merged together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -114,15 +115,15 @@ class ShortPieces:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
-        pairs = {}
+        pairs, merged = array("q", [1 << 62]), array("q", [-1])  # the first equals no pair, so that a search always ends on an entry
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    pairs[left << 32 | right] = rank
-        # The last entry equals no pair, so that a search always ends on one.
-        self.pairs = np.array([*sorted(pairs), 1 << 62])
-        self.merged = np.array([*(pairs[p] for p in self.pairs[:-1].tolist()), -1])
+                    pairs.append(left << 32 | right)
+                    merged.append(rank)
+        order = np.argsort(pairs)
+        self.pairs, self.merged = np.array(pairs)[order], np.array(merged)[order]
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of tokens, -1 for those that never merge."""
@@ -188,13 +189,17 @@ class ShortPieces:
         return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
 
-class Codec:
-    """Encoder and decoder for one ranks file (base64 token, space, rank per line)."""
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and their ranks from a file with a base64 token, a space and a rank per line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+class Encoder:
+    """Encodes texts by one ranks file."""
 
     def __init__(self, path: str) -> None:
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = read_ranks(path)
         self.short = ShortPieces(self.ranks)
         self.packed: dict[str, bytes] = {}  # ids of short pre-tokens seen before
         self.split = regex.compile(SPLIT_PATTERN).findall
@@ -231,13 +236,20 @@ class Codec:
             del packed[piece]
         return out
 
+
+class Decoder:
+    """Turns packed ids of one ranks file back into bytes."""
+
+    def __init__(self, path: str) -> None:
+        self.tokens = {rank: token for token, rank in read_ranks(path).items()}
+
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
-    return Codec(path)
+# A worker keeps what it has built for its next tasks.
+encoder = lru_cache(maxsize=2)(Encoder)
+decoder = lru_cache(maxsize=2)(Decoder)
 
 
 def ranks_path(path: str | None = None) -> str:
@@ -252,7 +264,7 @@ def encode_text(text: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf(BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(codec(path).encode(t.as_py() or "" for t in texts), pa.binary())
+        return pa.array(encoder(path).encode(t.as_py() or "" for t in texts), pa.binary())
 
     # Marked so that Spark computes the ids once, also where several columns use them.
     return encode.asNondeterministic()(text)
@@ -264,7 +276,7 @@ def decode_ids(packed: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf(BinaryType())
     def decode(rows: pa.Array) -> pa.Array:
-        run = codec(path).decode
+        run = decoder(path).decode
         return pa.array([run(r.as_py() or b"") for r in rows], pa.binary())
 
     return decode(packed)

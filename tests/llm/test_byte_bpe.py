@@ -6,7 +6,7 @@ import random
 import tiktoken
 
 from adlens.llm import byte_bpe
-from adlens.llm.byte_bpe import SPLIT_PATTERN, Codec, decode_ids, ranks_path, tokenize
+from adlens.llm.byte_bpe import SPLIT_PATTERN, Decoder, Encoder, decode_ids, ranks_path, tokenize
 
 
 def _reference():
@@ -25,19 +25,19 @@ def test_ids_equal_tiktoken():
     texts += ["".join(rng.choices("abehinorst", k=rng.randrange(1, 400))) for _ in range(300)]
     texts += ["".join(rng.choices(" .,'\n\tabcäéß中文数0123!?", k=60)) for _ in range(300)]
     texts += ["the" * 20_000, "=" * 50_000]
-    own, other = Codec(ranks_path()), _reference()
+    own, back, other = Encoder(ranks_path()), Decoder(ranks_path()), _reference()
     for text, packed in zip(texts, own.encode(texts), strict=True):
         assert _ids(packed) == other.encode_ordinary(text), text[:80]
-        assert own.decode(packed) == text.encode()
+        assert back.decode(packed) == text.encode()
 
 
 def test_groups_do_not_change_ids(monkeypatch):
     rng = random.Random(9)
     texts = [" ".join("".join(rng.choices("aehinorstAé=", k=rng.randrange(1, 90))) for _ in range(40)) for _ in range(60)]
-    together = Codec(ranks_path()).encode(texts)
+    together = Encoder(ranks_path()).encode(texts)
     monkeypatch.setattr(byte_bpe, "GROUP_CHARS", 1)
     monkeypatch.setattr(byte_bpe, "CACHE_PIECES", 10)
-    assert Codec(ranks_path()).encode(texts) == together
+    assert Encoder(ranks_path()).encode(texts) == together
     assert [_ids(t) for t in together] == [_reference().encode_ordinary(t) for t in texts]
 
 
