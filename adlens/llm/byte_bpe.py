@@ -247,9 +247,16 @@ class Decoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-# A worker keeps what it has built for its next tasks.
-encoder = lru_cache(maxsize=2)(Encoder)
-decoder = lru_cache(maxsize=2)(Decoder)
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """The worker's encoder, kept for its next tasks."""
+    return Encoder(path)
+
+
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    """The worker's decoder, kept for its next tasks."""
+    return Decoder(path)
 
 
 def ranks_path(path: str | None = None) -> str:
