@@ -61,8 +61,11 @@ def write_text(lines: DataFrame, path: str) -> None:
 
 
 def show_all(df: DataFrame) -> None:
-    """Print every row of a (small) report."""
-    df.show(n=df.count(), truncate=False)
+    """Print the column names and every row, tab-separated.  The driver holds
+    one partition of the report at a time, never the whole."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*("NULL" if value is None else value for value in row), sep="\t")
 
 
 def preview(df: DataFrame, order: Sequence[str], n: int = 20) -> DataFrame:

@@ -1,7 +1,7 @@
 """Text exports of reports and profiles."""
 
 from adlens.plans.profiles import profile_text_lines
-from adlens.sinks.files import preview, report_csv_lines, report_tuple_lines
+from adlens.sinks.files import preview, report_csv_lines, report_tuple_lines, show_all
 from adlens.schema import MEASURES
 
 ROW = ("移动", 3, 2, 1, 2, 1, 2, 1, 5.0, 12345678.5)
@@ -29,3 +29,10 @@ def test_profile_lines_are_sorted_by_tag(spark):
 def test_preview_is_ordered(spark):
     df = spark.range(100).selectExpr("100 - id AS v")
     assert [r[0] for r in preview(df, ["v"], 3).collect()] == [1, 2, 3]
+
+
+def test_show_all_prints_every_row(spark, capsys):
+    show_all(spark.createDataFrame([("a", 1), (None, 2)], "city string, ct int").repartition(2))
+    header, *rows = capsys.readouterr().out.splitlines()
+    assert header == "city\tct"
+    assert sorted(rows) == ["NULL\t2", "a\t1"]
