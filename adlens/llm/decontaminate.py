@@ -4,10 +4,12 @@ A benchmark question may reach the corpus re-parameterised: other numbers,
 names or units in the same sentences.  So texts are compared as templates.
 Words are lower-cased and stripped of punctuation; numbers, names and units
 become typed placeholders.  Windows of template words are hash-joined with the
-benchmark's windows.  A run of matching windows counts only if its slots are
-consistent: each name, number or unit of the question stands for one value in
-the document, and no two of them for the same.  A document is contaminated by
-an item when such runs cover enough of the item's windows.
+benchmark's windows.  As names are known by their capitals, which a copy may
+change, windows also match with all names read as plain words.  A run of
+matching windows counts only if its slots are consistent: each name, number or
+unit of the question stands for one value in the document, and no two of them
+for the same.  A document is contaminated by an item when such runs cover
+enough of the item's windows.
 
 Documents are never shuffled: words, windows and the join with the small
 window table run in one stage, and only matches leave it.
@@ -41,8 +43,9 @@ NAME, UNIT = "\x01", "\x02"
 def slot_words(text: Column) -> Column:
     """The words of a text in order: lower-cased, names (capitalised within a
     sentence) and units marked; a decimal number is one word."""
-    named = F.regexp_replace(text, r"(\p{Lu})(?<=[\p{Ll}\p{N},;] \p{Lu})", NAME + "$1")
-    marked = F.regexp_replace(named, r"([0-9] )(?=(?:" + "|".join(UNITS) + r")(?![\p{L}\p{N}]))", "$1" + UNIT)
+    spaced = F.regexp_replace(text, r"[\s\p{Z}]{2,}|[\s\p{Z}&&[^ ]]", " ")
+    measured = F.regexp_replace(spaced, r"([0-9] )(?=(?i:" + "|".join(UNITS) + r")(?![\p{L}\p{N}]))", "$1" + UNIT)
+    marked = F.regexp_replace(measured, r"(\p{Lu})(?<=[\p{Ll}\p{N},;] \p{Lu})", NAME + "$1")
     return F.regexp_extract_all(F.lower(marked), F.lit(rf"[{NAME}{UNIT}]?[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,][0-9]+)*"), F.lit(0))
 
 
@@ -51,17 +54,25 @@ def placeholder(word: Column) -> Column:
     return F.when(word >= "a", word).when(word >= "0", F.lit("0")).otherwise(F.substring(word, 1, 1))
 
 
+def unnamed(word: Column) -> Column:
+    """A word without the mark of a name."""
+    return F.when(word < UNIT, F.substr(word, F.lit(2))).otherwise(word)
+
+
 def template_windows(texts: DataFrame, key: str, text_col: str) -> DataFrame:
     """Every window of the texts: ``key``, ``at`` (its first word's position),
-    ``window`` (hash of its template) and ``slots`` (its words, those without
-    a slot null).  Texts shorter than a window have none."""
+    ``window`` (hash of its template), ``words`` and ``is_slot`` (for each of
+    them).  A window with names has a second row, whose hash takes them as
+    plain words.  Texts shorter than a window have none."""
     words = texts.select(F.col(key), slot_words(F.col(text_col)).alias("words"))
     last = F.size("words") - WINDOW_WORDS
     # The outer form keeps the optimiser from splitting every text twice, once just to test for words.
     placed = words.select(key, "words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")).filter("at is not null")
     own = [F.get("words", F.col("at") + i) for i in range(WINDOW_WORDS)]
+    forms = F.array_distinct(F.array(F.xxhash64(*(placeholder(w) for w in own)), F.xxhash64(*(placeholder(unnamed(w)) for w in own))))
     return placed.select(
-        key, "at", F.xxhash64(*(placeholder(w) for w in own)).alias("window"), F.array(*(F.when(w < "a", w) for w in own)).alias("slots")
+        key, "at", F.explode_outer(forms).alias("window"), F.array(*(unnamed(w) for w in own)).alias("words"),
+        F.array(*(w < "a" for w in own)).alias("is_slot"),
     )
 
 
@@ -75,11 +86,14 @@ def contaminated(
     Null and empty texts hold nothing.  Rows that repeat an id are taken
     together; rows without an id, and items of fewer than five words, are left
     out.  Clean documents are not returned."""
-    items = cut_lineage(template_windows(benchmark.filter("item_id is not null"), "item_id", "text").distinct(), "benchmark-windows")
+    # Within a document, an item's first word may follow a sentence and so look like a name: the second form has it as one.
+    both = F.explode(F.array("text", F.concat(F.lit(", "), F.ltrim("text"))))
+    questions = benchmark.filter("item_id is not null").select("item_id", both.alias("text"))
+    items = cut_lineage(template_windows(questions, "item_id", "text").distinct(), "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("n"))
-    asked = items.select("window", "item_id", F.col("at").alias("item_at"), F.col("slots").alias("asked"))
+    asked = items.select("window", "item_id", F.col("at").alias("item_at"), F.col("words").alias("asked"), F.col("is_slot").alias("slot"))
     theirs = template_windows(docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text")
-    pairs = F.filter(F.arrays_zip("asked", F.col("slots").alias("held")), lambda p: p["asked"].isNotNull())
+    pairs = F.filter(F.arrays_zip("asked", F.col("words").alias("held"), "slot"), lambda p: p["slot"])
     matches = lookup_join(theirs, asked, "window", "inner", BROADCAST_WINDOWS)
     matches = matches.select("id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("offset"), pairs.alias("pairs"))
 

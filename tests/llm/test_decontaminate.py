@@ -22,6 +22,17 @@ def test_changed_parameters_are_caught(spark):
     assert _found(spark, texts) == {0: True, 1: False, 7: False}
 
 
+def test_copies_in_other_case_and_line_breaks(spark):
+    broken = QUESTION.replace("and Tom", "and\nTom").replace("to Ann", "to \r\n Ann").replace("3.50 dollars", "3.50\u00a0dollars")
+    texts = [QUESTION.lower(), QUESTION.upper(), QUESTION.title(), broken, broken.replace("Tom", "Bob"), QUESTION.lower().replace("12", "7")]
+    assert _found(spark, texts) == {0: True, 1: True, 2: True, 3: True, 4: False, 5: False}
+
+
+def test_short_question_after_a_lower_case_word(spark):
+    texts = ["they ask How many apples has Tom", "they ask How many apples has Bob", "they ask How many pears has Tom"]
+    assert _found(spark, texts, "How many apples has Tom") == {0: True, 1: False}
+
+
 def test_no_rows(spark):
     assert _found(spark, []) == {}
     docs = spark.createDataFrame([(None, QUESTION), (3, QUESTION), (3, QUESTION)], "doc_id long, text string")
