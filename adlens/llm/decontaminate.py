@@ -5,11 +5,11 @@ names or units in the same sentences.  So texts are compared as templates.
 Words are lower-cased and stripped of punctuation; numbers, names and units
 become typed placeholders.  Windows of template words are hash-joined with the
 benchmark's windows.  As names are known by their capitals, which a copy may
-change, windows also match with all names read as plain words.  A run of
-matching windows counts only if its slots are consistent: each name, number or
-unit of the question stands for one value in the document, and no two of them
-for the same.  A document is contaminated by an item when such runs cover
-enough of the item's windows.
+change, windows also match with all names read as plain words.  Within a run
+of matching windows, each name, number or unit of the question stands for one
+value in the document, the one most windows hold; windows with another value do
+not count.  A document is contaminated by an item when the others cover enough
+of the item's windows.
 
 Documents are never shuffled: words, windows and the join with the small
 window table run in one stage, and only matches leave it.
@@ -17,7 +17,7 @@ window table run in one stage, and only matches leave it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.operators.joins import lookup_join
@@ -61,19 +61,20 @@ def unnamed(word: Column) -> Column:
 
 def template_windows(texts: DataFrame, key: str, text_col: str) -> DataFrame:
     """Every window of the texts: ``key``, ``at`` (its first word's position),
-    ``window`` (hash of its template), ``words`` and ``is_slot`` (for each of
-    them).  A window with names has a second row, whose hash takes them as
-    plain words.  Texts shorter than a window have none."""
+    ``window`` (hash of its template) and ``words``.  A window with names has a
+    second row, whose hash takes them as plain words.  Texts shorter than a
+    window have none."""
     words = texts.select(F.col(key), slot_words(F.col(text_col)).alias("words"))
     last = F.size("words") - WINDOW_WORDS
     # The outer form keeps the optimiser from splitting every text twice, once just to test for words.
-    placed = words.select(key, "words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")).filter("at is not null")
-    own = [F.get("words", F.col("at") + i) for i in range(WINDOW_WORDS)]
-    forms = F.array_distinct(F.array(F.xxhash64(*(placeholder(w) for w in own)), F.xxhash64(*(placeholder(unnamed(w)) for w in own))))
-    return placed.select(
-        key, "at", F.explode_outer(forms).alias("window"), F.array(*(unnamed(w) for w in own)).alias("words"),
-        F.array(*(w < "a" for w in own)).alias("is_slot"),
-    )
+    # Templates are made once a word, not once a window.
+    words = words.select(key, "words", F.transform("words", placeholder).alias("named"), F.transform("words", lambda w: placeholder(unnamed(w))).alias("plain"))
+    placed = words.select("*", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")).filter("at is not null")
+    own = lambda words: [F.get(words, F.col("at") + i) for i in range(WINDOW_WORDS)]
+    forms = F.array_distinct(F.array(F.xxhash64(*own("named")), F.xxhash64(*own("plain"))))
+    windows = placed.select(key, "at", "words", F.explode_outer(forms).alias("window"))
+    held = F.slice("words", F.col("at") + 1, WINDOW_WORDS)
+    return windows.select(key, "at", "window", held.alias("words"))
 
 
 def contaminated(
@@ -91,21 +92,24 @@ def contaminated(
     questions = benchmark.filter("item_id is not null").select("item_id", both.alias("text"))
     items = cut_lineage(template_windows(questions, "item_id", "text").distinct(), "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("n"))
-    asked = items.select("window", "item_id", F.col("at").alias("item_at"), F.col("words").alias("asked"), F.col("is_slot").alias("slot"))
+    asked = items.select("window", "item_id", F.col("at").alias("item_at"), F.col("words").alias("asked"))
     theirs = template_windows(docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text")
-    pairs = F.filter(F.arrays_zip("asked", F.col("words").alias("held"), "slot"), lambda p: p["slot"])
+    both_words = F.zip_with("asked", "words", lambda a, h: F.when(a < "a", F.struct(unnamed(a).alias("asked"), unnamed(h).alias("held"))))
+    pairs = F.filter(both_words, lambda p: p.isNotNull())
     matches = lookup_join(theirs, asked, "window", "inner", BROADCAST_WINDOWS)
     matches = matches.select("id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("offset"), pairs.alias("pairs"))
 
-    # A run is one occurrence of an item: at most one match for each of its windows.
-    runs = matches.groupBy("id", "item_id", "offset").agg(
-        F.collect_set("item_at").alias("windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
-    )
-    values = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    sound = runs.filter((values("asked") == F.size("pairs")) & (values("held") == F.size("pairs")))
-    same = F.forall("pairs", lambda p: p["asked"] == p["held"])
-    found = sound.select("id", "item_id", same.alias("same"), F.explode("windows").alias("at"))
-    covered = found.groupBy("id", "item_id").agg(F.count_distinct("at").alias("seen"), F.min("same").alias("exact"))
+    # A run is one occurrence of an item.  All steps below group by document and item, so they share this shuffle.
+    run = ["id", "item_id", "offset"]
+    slots = matches.repartition("id", "item_id").distinct().select("*", F.explode_outer("pairs").alias("pair"))
+    votes = F.count(F.lit(1)).over(Window.partitionBy(*run, "pair"))
+    most = F.max(F.struct("votes", "pair.held")).over(Window.partitionBy(*run, "pair.asked"))
+    agrees = F.coalesce(F.col("pair.held") == most["held"], F.lit(True))
+    same = F.coalesce(F.col("pair.held") == F.col("pair.asked"), F.lit(True))
+    judged = slots.withColumn("votes", votes).select("*", agrees.alias("agrees"), same.alias("same"))
+    windows = judged.groupBy(*run, "item_at", "pairs").agg(F.min("agrees").alias("agrees"), F.min("same").alias("same"))
+    seen = F.count_distinct(F.when(F.col("agrees"), F.col("item_at")))
+    covered = windows.groupBy("id", "item_id").agg(seen.alias("seen"), F.min("same").alias("exact"))
     share = covered.join(sizes, "item_id").withColumn("covered", F.col("seen") / F.col("n"))
     return share.filter(F.col("covered") >= least_covered).select(F.col("id").alias(id_col), "item_id", "covered", "exact")
 

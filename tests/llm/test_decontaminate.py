@@ -33,6 +33,18 @@ def test_short_question_after_a_lower_case_word(spark):
     assert _found(spark, texts, "How many apples has Tom") == {0: True, 1: False}
 
 
+def test_two_values_may_become_the_same(spark):
+    assert _found(spark, [QUESTION.replace("12", "5").replace("3.50", "5")]) == {0: False}
+
+
+def test_one_of_two_equal_numbers_edited(spark):
+    passage = (
+        "They counted 12 ships in the north harbour on a cold and very quiet winter morning, while in the south harbour "
+        "the old keeper saw another 12 ships that never came back to land."
+    )
+    assert _found(spark, [passage.replace("another 12", "another 13"), passage], passage) == {0: False, 1: True}
+
+
 def test_no_rows(spark):
     assert _found(spark, []) == {}
     docs = spark.createDataFrame([(None, QUESTION), (3, QUESTION), (3, QUESTION)], "doc_id long, text string")
