@@ -9,7 +9,8 @@ then multiplied; paths whose fused value reaches the threshold hold content.
 The article is the smallest element around the content found that way, or the
 page's own ``article`` or ``main`` element if that holds most of it.  All its
 blocks are returned, short ones and headings included, but for regions that
-state another purpose by their tag, role, class or id.
+state another purpose by their tag, role, class or id.  A class or id does not
+count on an element that holds the page's sentences: there it describes the layout.
 """
 
 from __future__ import annotations
@@ -52,6 +53,10 @@ OTHER_WORDS = frozenset(
     "sidebar footer contentinfo complementary comment comments disqus replies cookie cookies consent notice alert popup modal newsletter "
     "subscribe signup share sharing social related recommended search login".split()
 )
+# These hold sentences of their own, maybe more than the article has.
+DISCUSSION_WORDS = frozenset("comment comments disqus replies".split())
+# Names such as "has-sidebar", "comments-open" or "category-social" tell an element's state or topic, not its purpose.
+STATE_NAME = re.compile(r"(?:has|no|with|without|hide|show|category|tag)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 # A header is the page's own outside of the article, and part of the text inside.
 HEADER_WORDS = frozenset(("header", "masthead"))
 
@@ -64,6 +69,9 @@ class Element:
     path: str
     parent: Element | None
     other: bool = False  # has another purpose than the article
+    named_other: float | None = None  # said so by name: holds unless the element has more than this share of the page's sentences
+    sentences: int = 0  # characters in blocks with punctuation
+    chars: int = 0  # characters in all blocks
     article: Element | None = None
 
     def around(self) -> list[Element]:
@@ -79,13 +87,53 @@ class Element:
 class Block:
     inside: Element
     pieces: list[str] = field(default_factory=list)
+    holders: list[Element] = field(default_factory=list)  # the innermost elements around its pieces of text
     text: str = ""
 
+    @property
+    def other(self) -> bool:
+        """True if all of its text has another purpose; a single link or button does not decide."""
+        return all(e.other for e in self.holders)
+
+
+def named_purpose(tag: str, attributes: str, in_article: bool) -> float | None:
+    """The share of the page's sentences up to which an element's role, class
+    and id mark it as no part of the article; None if they do not."""
+    if tag in ("html", "body", "main"):
+        return None
+    names = {n for m in _LABELS.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split() if not STATE_NAME.fullmatch(n)}
+    purposes = OTHER_WORDS if in_article else OTHER_WORDS | HEADER_WORDS
+    parts = names if tag == "article" else {w for n in names for w in re.split(r"[^a-z]+", n)}
+    if not parts & purposes:
+        return None
+    # Outside of a discussion or a region named for its purpose alone, most sentences are the article's.
+    return 0.99 if names & purposes or parts & DISCUSSION_WORDS else 0.5
+
+
+def mark_others(elements: list[Element], blocks: list[Block]) -> None:
+    """Settle which elements have another purpose; ``elements`` lists parents before children."""
+    for element in elements:
+        element.other |= element.parent is not None and element.parent.other
+    for block in blocks:
+        if not block.other:
+            block.inside.chars += len(block.text)
+            block.inside.sentences += len(block.text) if PUNCTUATION.search(block.text) else 0
+    for element in reversed(elements):
+        if element.parent is not None:
+            element.parent.sentences += element.sentences
+            element.parent.chars += element.chars
+    page = elements[0]
+    for element in elements[1:]:
+        if element.named_other is not None:
+            # An advert may hold the only sentence of a page, but not most of its text.
+            element.other |= element.sentences <= element.named_other * page.sentences or 2 * element.chars <= page.chars
+        element.other |= element.parent.other
+
 
 def read_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with character references decoded and white space made single."""
     root = Element("", "", None)
-    open_now, blocks = root, [Block(root)]
+    open_now, blocks, elements = root, [Block(root)], [root]
 
     def end_at(element: Element) -> None:
         nonlocal open_now
@@ -95,6 +143,8 @@ def read_blocks(page: str) -> list[Block]:
         text, tag = token["text"], token["tag"]
         if text is not None:
             blocks[-1].pieces.append(text)
+            if not text.isspace():
+                blocks[-1].holders.append(open_now)
             continue
         if tag is None:
             continue
@@ -116,10 +166,10 @@ def read_blocks(page: str) -> list[Block]:
                     end_at(at)
                 at = at.parent
             if tag not in VOID_TAGS:
-                new = Element(tag, f"{open_now.path}/{tag}", open_now, open_now.other, open_now.article)
-                words = {w for m in _LABELS.finditer(token["attributes"]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-                header = tag == "header" or words & HEADER_WORDS
-                new.other |= tag in OTHER_TAGS or bool(words & OTHER_WORDS) or bool(header and new.article is None)
+                new = Element(tag, f"{open_now.path}/{tag}", open_now, article=open_now.article)
+                new.other = tag in OTHER_TAGS or (tag == "header" and new.article is None)
+                new.named_other = named_purpose(tag, token["attributes"], new.article is not None)
+                elements.append(new)
                 if tag in ("article", "main"):
                     new.article = new
                 open_now = new
@@ -129,7 +179,9 @@ def read_blocks(page: str) -> list[Block]:
             blocks[-1].inside = open_now
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.pieces)).split())
-    return [b for b in blocks if b.text]
+    blocks = [b for b in blocks if b.text]
+    mark_others(elements, blocks)
+    return blocks
 
 
 def content_blocks(blocks: list[Block]) -> list[Block]:
@@ -155,7 +207,7 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
 
 def main_text(page: str | None) -> str:
     """The article of one page: its blocks in order, one per line."""
-    blocks = [b for b in read_blocks(page or "") if not b.inside.other]
+    blocks = [b for b in read_blocks(page or "") if not b.other]
     if not blocks:
         return ""
     content = content_blocks(blocks) or blocks

@@ -21,6 +21,11 @@ P2_TEXT = "A second one follows; it & the first are the article’s body, all in
          f"<p>a<b>b</b>\n c<br>d</p><section class='comments'><p>{P1}</p></section></main>", f"T\n{P1}\nab c d"),
         (f"<div class=\"ad top\"><p>{P2}</p></div><p title='a>b'>{P1}</p><script>if (a<b) '</p>'</script><!-- <p>no</p> -->", P1),
         (f"<form><p>{P1}</p></form><div><p>{P2}</p><table><tr><td>1<td>2</table></div>", f"{P2_TEXT}\n1\n2"),
+        (f"<body class='has-sidebar'><div class='content no-sidebar'><p>{P1}</p></div></body>", P1),
+        (f"<div class='sidebar-right'><div class='sidebar'>Our offers.</div><p>{P1}</p><p>{P2}</p></div>", f"{P1}\n{P2_TEXT}"),
+        (f"<article class='post category-social comments-open'><p>{P1}</p></article><div id=comments><p>{P1}</p><p>{P2}</p></div>", P1),
+        (f"<div><p><a class='related'>See this</a>. {P1}</p><p><a class='related'>More</a></p></div>", f"See this. {P1}"),
+        ("<div class=ad>Buy, now!</div><p>A text without any marks</p>", "A text without any marks"),
         ("<p>Hi", "Hi"), ("plain < text", "plain < text"), ("", ""), (None, ""), ("<p> </p>", ""), ("<p a='", "<p a='"),
     ],
 )
