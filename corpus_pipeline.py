@@ -22,9 +22,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier accepts; those with null texts stay."""
+    """Documents that the toxicity classifier accepts; those with null texts stay.
+    Without any labelled text to learn from, all stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~toxicity.held_out(F.col("doc_id")))
     model = toxicity.fit_toxicity(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
+    if not len(model.buckets):
+        return docs
     return docs.filter(model.score(F.col("text")) < toxicity.TOXIC_FROM)
 
 

@@ -34,3 +34,12 @@ def test_odd_documents_pass_every_stage(spark, sf001):
         for _, stage in corpus_pipeline.STAGES:
             docs = corpus_pipeline.cut_lineage(stage(spark, docs, sf001), "test")
         assert sorted(r["n_tokens"] for r in docs.collect()) == ([0, 2, 4, 4] if some else [])
+
+
+def test_no_labels_reject_nothing(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "d e f"), (3, None)], "doc_id long, text string")
+    for name, labels in (("none", []), ("unknown", [(9, 1)])):
+        folder = tmp_path / name
+        docs.write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, str(folder)).count() == 3
