@@ -43,6 +43,22 @@ def test_links_equal_brute_force(spark, sf001):
     assert found.sum() >= 0.9 * near.sum()
 
 
+def test_recall_over_near_cosines(spark):
+    rng = np.random.default_rng(5)
+    first, noise = rng.normal(size=(2, 400, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    noise -= (noise * first).sum(axis=1, keepdims=True) * first
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    cosines = np.linspace(0.9501, 1, 400)[:, None]
+    vectors = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * noise])
+    near = _brute(vectors)
+    assert near.sum() >= 800
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = np.array([r["n_links"] for r in sorted(embedding_links(table).collect())])
+    assert (found <= near.sum(axis=1)).all()
+    assert found.sum() >= 0.9 * near.sum()
+
+
 def test_a_large_group_counts_every_link_once(spark, monkeypatch):
     monkeypatch.setattr(lattice_dedup, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(3)
