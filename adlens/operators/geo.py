@@ -3,9 +3,8 @@ geocoder replies."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adlens.functions.geohash import with_geohash
 from adlens.functions.text import is_blank, lenient_double, nonblank, split_keep_empties
@@ -87,77 +86,57 @@ def unresolved_geo_cells(log: DataFrame, cache: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- geocoder replies
 
-# Replies are parsed with their nested arrays as raw JSON strings, so that one
-# malformed element (a bare [] among objects) cannot null the whole array.
-REPLY_SCHEMA = T.StructType(
-    [
-        T.StructField("status", T.StringType()),
-        T.StructField(
-            "regeocode",
-            T.StructType(
-                [
-                    T.StructField(
-                        "addressComponent",
-                        T.StructType([T.StructField("businessAreas", T.StringType())]),
-                    ),
-                    T.StructField("pois", T.StringType()),
-                ]
-            ),
-        ),
-    ]
-)
-
-
-
-def parse_replies(responses: DataFrame) -> DataFrame:
-    """Add ``reply`` (the parsed body) and ``status_code`` (its integer status,
-    0 when missing or not an integer)."""
-    reply = F.from_json(F.col("body"), REPLY_SCHEMA)
-    parsed = responses.withColumn("reply", reply)
-    status = F.col("reply.status").try_cast("decimal(38,10)")
-    code = F.when(status.isNotNull() & (status == F.floor(status)), status.try_cast("int"))
-    return parsed.withColumn("status_code", F.coalesce(code, F.lit(0)))
+
+
+def reply_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Replies from text files, one per line, as ``body``."""
+    return spark.read.text(path).withColumnRenamed("value", "body")
+
+
+def _is(kind: str, value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith(kind), F.lit(False))
 
 
 def valid_replies(responses: DataFrame) -> DataFrame:
     """Replies that are JSON objects with a non-zero integer status and an
-    object ``regeocode``; truncated and non-JSON bodies are dropped."""
-    parsed = parse_replies(responses)
-    strict = F.try_parse_json("body").isNotNull() & F.col("body").rlike(r"\}\s*\z")
-    return parsed.filter(strict & (F.col("status_code") != 0) & F.col("reply.regeocode").isNotNull())
-
-
-def _json_elements(raw: Column) -> Column:
-    """The elements of a raw JSON array as raw JSON strings; [] when ``raw``
-    is missing or is not an array."""
-    elems = F.from_json(raw, "array<string>")
-    return F.when(raw.startswith("["), F.coalesce(elems, F.array().cast("array<string>"))).otherwise(
-        F.array().cast("array<string>")
-    )
+    object ``regeocode``; truncated and non-JSON bodies are dropped, and so are
+    those with text after the object or a key that occurs twice in one object.
+
+    Adds ``reply`` (the object's ``regeocode``) and ``status_code``."""
+    # A parser may stop after the first value.  With the body as the first of two elements, it has to end where its object does.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",{}]")))
+    parsed = responses.withColumn("_reply", framed)
+    part = lambda path, kind="variant": F.try_variant_get("_reply", path, kind)
+    whole = _is("OBJECT", part("$[0]")) & (part("$[1]", "string") == "{}") & part("$[2]").isNull()
+    status = part("$[0].status", "string").try_cast("decimal(38,10)")
+    code = F.when(status == F.floor(status), status.try_cast("int"))
+    good = whole & (code != 0) & _is("OBJECT", part("$[0].regeocode"))
+    # A filter would be moved below the parse and repeat it; one on an exploded column stays here.
+    found = F.explode_outer(F.when(good, F.array(F.struct(part("$[0].regeocode").alias("reply"), code.alias("status_code"))))).alias("_found")
+    kept = parsed.select(*responses.columns, found).filter(F.col("_found").isNotNull())
+    return kept.select(*responses.columns, "_found.*")
+
+
+def _objects(path: str) -> Column:
+    """The elements of an array in a reply; none if there is no array."""
+    return F.coalesce(F.try_variant_get("reply", path, "array<variant>"), F.array().cast("array<variant>"))
 
 
 def _string_field(element: Column, name: str) -> Column:
-    """A field of a raw JSON object if it is a string; null for any other type."""
-    value = F.try_parse_json(element)
-    kind = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
-    return F.when(kind == "STRING", F.try_variant_get(value, f"$.{name}", "string"))
+    """A field of an element if that is an object and the field a string; else null."""
+    return F.when(_is("STRING", F.try_variant_get(element, f"$.{name}", "variant")), F.try_variant_get(element, f"$.{name}", "string"))
 
 
 def reply_areas() -> Column:
-    """Business-area names of a parsed reply in array order: the non-empty
+    """Business-area names of a valid reply in array order: the non-empty
     string ``name`` of each object element; other elements are skipped."""
-    elems = _json_elements(F.col("reply.regeocode.addressComponent.businessAreas"))
-    names = F.transform(
-        elems,
-        lambda e: F.when(e.startswith("{"), _string_field(e, "name")),
-    )
+    names = F.transform(_objects("$.addressComponent.businessAreas"), lambda e: _string_field(e, "name"))
     return F.filter(names, lambda n: n.isNotNull() & (n != F.lit("")))
 
 
 def reply_pois() -> Column:
-    """The object elements of ``regeocode.pois`` as ``struct<type, businessarea>``."""
-    elems = F.filter(_json_elements(F.col("reply.regeocode.pois")), lambda e: e.startswith("{"))
-    return F.transform(elems, lambda e: F.struct(*(_string_field(e, f).alias(f) for f in ("type", "businessarea"))))
+    """The elements of ``regeocode.pois`` as ``struct<type, businessarea>``, null for what is not a string."""
+    return F.transform(_objects("$.pois"), lambda e: F.struct(*(_string_field(e, f).alias(f) for f in ("type", "businessarea"))))
 
 
 def reply_area_lists(responses: DataFrame) -> DataFrame:
@@ -165,22 +144,37 @@ def reply_area_lists(responses: DataFrame) -> DataFrame:
     return valid_replies(responses).select("response_id", "geohash", "fetched_at", reply_areas().alias("areas"))
 
 
+def _pois(responses: DataFrame) -> DataFrame:
+    """``(type, businessarea)`` of every POI of every valid reply."""
+    return valid_replies(responses).select(F.explode(reply_pois()).alias("poi")).select("poi.*")
+
+
+def _names_area() -> Column:
+    """True for POIs with a business area: neither empty nor holding '[]'."""
+    area = F.col("businessarea")
+    return area.isNotNull() & (area != "") & ~area.contains("[]")
+
+
+def _categories(pois: DataFrame) -> DataFrame:
+    """One row per non-empty ';'-separated category of each POI."""
+    pieces = pois.select("businessarea", F.explode(split_keep_empties(F.col("type"), ";")).alias("poi_type"))
+    return pieces.filter(F.col("poi_type") != "")
+
+
 def poi_type_counts(responses: DataFrame) -> DataFrame:
     """Count every non-empty ';'-separated POI category over all valid replies."""
-    pois = valid_replies(responses).select(F.explode(reply_pois()).alias("poi"))
-    pieces = pois.select(F.explode(split_keep_empties(F.col("poi.type"), ";")).alias("poi_type"))
-    return pieces.filter(F.col("poi_type") != "").groupBy("poi_type").agg(F.count(F.lit(1)).alias("ct"))
+    return _categories(_pois(responses)).groupBy("poi_type").agg(F.count(F.lit(1)).alias("ct"))
 
 
 def poi_area_counts(responses: DataFrame) -> DataFrame:
     """Count POIs per business area over all valid replies; empty values and
     values containing '[]' are skipped."""
-    pois = valid_replies(responses).select(F.explode(reply_pois()).alias("poi"))
-    area = F.col("poi.businessarea")
-    kept = pois.select(area.alias("businessarea")).filter(
-        area.isNotNull() & (area != "") & ~area.contains("[]")
-    )
-    return kept.groupBy("businessarea").agg(F.count(F.lit(1)).alias("ct"))
+    return _pois(responses).filter(_names_area()).groupBy("businessarea").agg(F.count(F.lit(1)).alias("ct"))
+
+
+def business_area_categories(responses: DataFrame) -> DataFrame:
+    """Count the POI categories of each business area over all valid replies."""
+    return _categories(_pois(responses).filter(_names_area())).groupBy("businessarea", "poi_type").agg(F.count(F.lit(1)).alias("ct"))
 
 
 def latest_reply_areas(responses: DataFrame) -> DataFrame:

@@ -113,3 +113,22 @@ def component_members(components: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("id")).alias("members"),
         F.count(F.lit(1)).alias("size"),
     )
+
+
+def merge_components(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """What new ``edges`` (``src``, ``dst``) do to components found before.
+
+    ``known`` holds the stored label (``id``, ``component``) of every end that
+    has one; other ends are new.  Edges are drawn between labels instead of ids,
+    so only components that the new edges touch are solved again, however large
+    they are.  Returns ``id``, ``component`` and ``stored`` for every label met
+    (``stored``) and every new id."""
+    labelled = edges
+    for end in ("src", "dst"):
+        labels = known.select(F.col("id").alias(end), F.col("component").alias(f"_{end}"))
+        labelled = labelled.join(labels, end, "left")
+    ends = [F.struct(F.coalesce(f"_{end}", end).alias("id"), F.col(f"_{end}").isNotNull().alias("stored")) for end in ("src", "dst")]
+    links = cut_lineage(labelled.select(ends[0].alias("a"), ends[1].alias("b")).distinct(), "components")
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).select("node.*").distinct()
+    solved = connected_components(links.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")))
+    return nodes.join(solved, "id")

@@ -6,10 +6,11 @@ lookups become joins and the final sum is a plain combinable aggregation on
 ``(key, tag)``: a user with a huge share of rows is pre-summed in every task
 before the shuffle, and no list of tags is ever gathered per user.
 
-A tagger is any function from identified rows to a long-form DataFrame with
-the key columns and ``tag``.  ``default_taggers`` builds the profile set:
-ad slot, app, channel, keywords, region and business areas.
-``profile_tags`` produces the same set in a single pass over the log.
+A ``Tagger`` states what it adds to a row: tags computed from the row, a lookup
+they need, a word list they are checked against.  ``row_tags`` joins any number
+of taggers, the caller's own among them, into one pass over the log.
+``default_taggers`` builds the profile set: ad slot, app, channel, keywords,
+region and business areas.
 """
 
 from __future__ import annotations
@@ -24,7 +25,36 @@ from adlens.functions.text import is_blank, nonblank, split_keep_empties, utf16_
 from adlens.operators.geo import with_point_cell
 from adlens.operators.joins import lookup_join
 
-Tagger = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table whose first column is a key, unique in it, and ``key``, which
+    adds that key to the rows as a column of the given name."""
+
+    table: DataFrame
+    key: Callable[[DataFrame, str], DataFrame]
+
+
+@dataclass(frozen=True)
+class WordList:
+    """Words that decide which of a tagger's candidates count: those on the list
+    (``listed``) or those not on it.  Candidates for which ``fits`` is false
+    never count, and ``prefix`` goes before those that do."""
+
+    words: DataFrame
+    listed: bool = True
+    prefix: str = ""
+    fits: Callable[[Column], Column] = lambda word: F.lit(True)
+
+
+@dataclass(frozen=True)
+class Tagger:
+    """One row's tags as an array, repeats counting; null means none.  ``tags``
+    is given the row's entry in ``lookup`` as a struct, null if there is none."""
+
+    tags: Callable[[Column], Column]
+    lookup: Lookup | None = None
+    word_list: WordList | None = None
 
 
 @dataclass(frozen=True)
@@ -49,10 +79,6 @@ AS_WRITTEN = TagRules()
 INTENDED = TagRules(slot_pad="0", app_fallback_only=True, keywords="unlisted")
 
 
-def _explode_tags(rows: DataFrame, keys: Sequence[str], tags: Column) -> DataFrame:
-    return rows.select(*keys, F.explode(tags).alias("tag"))
-
-
 def present(cond: Column, value: Column) -> Column:
     """A one-element array of ``value`` when ``cond`` holds, else an empty array."""
     return F.when(cond, F.array(value)).otherwise(F.array().cast("array<string>"))
@@ -82,7 +108,7 @@ def local_tags(rules: TagRules = AS_WRITTEN) -> Column:
 
 
 def local_tagger(rules: TagRules = AS_WRITTEN) -> Tagger:
-    return lambda rows, keys: _explode_tags(rows, keys, local_tags(rules))
+    return Tagger(lambda _: local_tags(rules))
 
 
 def app_name_tagger(apps: DataFrame, rules: TagRules = AS_WRITTEN) -> Tagger:
@@ -90,16 +116,13 @@ def app_name_tagger(apps: DataFrame, rules: TagRules = AS_WRITTEN) -> Tagger:
     ``rules.app_missing`` when the lookup lacks the id.  ``apps`` is
     ``(appid, appname)``, unique on ``appid``."""
 
-    def tag(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def tags(found: Column) -> Column:
         wanted = nonblank(F.col("appid"))
         if rules.app_fallback_only:
             wanted = wanted & is_blank(F.col("appname"))
-        asking = rows.filter(wanted).select(*keys, "appid")
-        names = apps.select("appid", F.col("appname").alias("looked_up"))
-        joined = lookup_join(asking, names, "appid", "left")
-        return joined.select(*keys, F.concat(F.lit("APP"), F.coalesce("looked_up", F.lit(rules.app_missing))).alias("tag"))
+        return present(wanted, F.concat(F.lit("APP"), F.coalesce(found["appname"], F.lit(rules.app_missing))))
 
-    return tag
+    return Tagger(tags, Lookup(apps.select("appid", "appname"), lambda rows, name: rows.withColumn(name, F.col("appid"))))
 
 
 def keyword_tagger(words: DataFrame, rules: TagRules = AS_WRITTEN) -> Tagger:
@@ -107,27 +130,14 @@ def keyword_tagger(words: DataFrame, rules: TagRules = AS_WRITTEN) -> Tagger:
     the stop list (``listed``) or not on it (``unlisted``).  Repeats count."""
     if rules.keywords not in ("listed", "unlisted"):
         raise ValueError("keywords must be 'listed' or 'unlisted'")
-    how = "left_semi" if rules.keywords == "listed" else "left_anti"
-
-    def tag(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        pieces = rows.select(*keys, F.explode(split_keep_empties(F.col("keywords"), "|")).alias("word"))
-        pieces = pieces.filter(utf16_length(F.col("word")).between(3, 8))
-        matched = lookup_join(pieces, words.select("word").distinct(), "word", how)
-        return matched.select(*keys, F.concat(F.lit("K"), F.col("word")).alias("tag"))
-
-    return tag
+    stop = WordList(words, rules.keywords == "listed", "K", lambda word: utf16_length(word).between(3, 8))
+    return Tagger(lambda _: split_keep_empties(F.col("keywords"), "|"), word_list=stop)
 
 
 def business_area_tagger(cache_areas: DataFrame) -> Tagger:
     """One unprefixed tag per business area of the cached cell of an
     in-bounds point.  ``cache_areas`` is ``(geohash, areas array<string>)``."""
-
-    def tag(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        cells = with_point_cell(rows.select(*keys, "long", "lat")).filter(F.col("geohash").isNotNull())
-        joined = lookup_join(cells, cache_areas, "geohash", "inner")
-        return _explode_tags(joined, keys, F.col("areas"))
-
-    return tag
+    return Tagger(lambda found: found["areas"], Lookup(cache_areas.select("geohash", "areas"), with_point_cell))
 
 
 def default_taggers(apps: DataFrame, words: DataFrame, cache_areas: DataFrame, rules: TagRules = AS_WRITTEN) -> list[Tagger]:
@@ -141,12 +151,53 @@ def default_taggers(apps: DataFrame, words: DataFrame, cache_areas: DataFrame, r
 
 
 def row_tags(rows: DataFrame, taggers: Sequence[Tagger], keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """The bag union of every tagger's tags, one ``(keys..., tag)`` row per tag."""
-    parts = [t(rows, list(keys)) for t in taggers]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every tagger's tags of every row, one ``(keys..., tag)`` row per tag.
+
+    The rows are read once, whatever the number of taggers and the size of
+    their lookups: all tags and candidates come out of one explode, and
+    candidates are then checked against their word lists.  Only the way a lookup
+    is joined depends on its size, so a stream can restart after one has grown."""
+    arrays = []
+    for i, tagger in enumerate(taggers):
+        found = F.lit(None)
+        if tagger.lookup is not None:
+            key, *values = tagger.lookup.table.columns
+            side = tagger.lookup.table.select(F.col(key).alias(f"_key{i}"), F.struct(*values).alias(f"_found{i}"))
+            rows = lookup_join(tagger.lookup.key(rows, f"_key{i}"), side, f"_key{i}", "left")
+            found = F.col(f"_found{i}")
+        arrays.append(F.coalesce(tagger.tags(found), F.array().cast("array<string>")))
+
+    # Tags first, then the candidates of each word list: which is which is known by the position.
+    lists = [tagger.word_list for tagger in taggers if tagger.word_list is not None]
+    plain = [a for a, tagger in zip(arrays, taggers, strict=True) if tagger.word_list is None]
+    candidates = [a for a, tagger in zip(arrays, taggers, strict=True) if tagger.word_list is not None]
+    staged = rows.select(*keys, F.concat(F.array().cast("array<string>"), *plain).alias("_part0"), *[a.alias(f"_part{i}") for i, a in enumerate(candidates, 1)])
+    parts = [F.col(f"_part{i}") for i in range(len(lists) + 1)]
+    if not lists:
+        return staged.select(*keys, F.explode(parts[0]).alias("tag"))
+    ends = [F.size(parts[0])]
+    for part in parts[1:-1]:
+        ends.append(ends[-1] + F.size(part))
+    items = staged.select(*keys, *[end.alias(f"_end{i}") for i, end in enumerate(ends)], F.posexplode(F.concat(*parts)).alias("_pos", "_item"))
+
+    tag, fits = F.col("_item"), F.lit(True)
+    for i, word_list in enumerate(lists):  # a later list's items lie past its end too, so the last one that applies decides
+        past = F.col("_pos") >= F.col(f"_end{i}")
+        tag = F.when(past, F.concat(F.lit(word_list.prefix), F.col("_item"))).otherwise(tag)
+        fits = F.when(past, word_list.fits(F.col("_item"))).otherwise(fits)
+    probes = []
+    for i in range(len(lists)):
+        inside = F.col("_pos") >= F.col(f"_end{i}")
+        if i + 1 < len(lists):
+            inside = inside & (F.col("_pos") < F.col(f"_end{i + 1}"))
+        probes.append(F.when(inside, F.col("_item")).alias(f"_probe{i}"))
+    tagged = items.filter(fits).select(*keys, tag.alias("tag"), *probes)
+    for i, word_list in enumerate(lists):
+        listed = word_list.words.select(F.col("word").alias(f"_probe{i}")).distinct().withColumn(f"_listed{i}", F.lit(True))
+        on_list = F.col(f"_listed{i}").isNotNull()
+        tagged = lookup_join(tagged, listed, f"_probe{i}", "left")
+        tagged = tagged.filter(F.col(f"_probe{i}").isNull() | (on_list if word_list.listed else ~on_list))
+    return tagged.select(*keys, "tag")
 
 
 def sum_tags(tags: DataFrame, keys: Sequence[str] = ("user_id",), tag: str = "tag") -> DataFrame:
@@ -195,55 +246,10 @@ def device_tags(corrected: bool = False) -> Column:
 
 
 def device_tagger(corrected: bool = False) -> Tagger:
-    return lambda rows, keys: _explode_tags(rows, keys, device_tags(corrected))
-
+    return Tagger(lambda _: device_tags(corrected))
 
-# ---------------------------------------------------------------- the profile tag set in one pass
 
-
-def profile_tags(
-    rows: DataFrame,
-    apps: DataFrame,
-    words: DataFrame,
-    cache_areas: DataFrame,
-    rules: TagRules = AS_WRITTEN,
-    keys: Sequence[str] = ("user_id",),
-) -> DataFrame:
-    """The profile tag set of every row, in long form.
-
-    The log is read once, whatever the size of the lookups: every tag and
-    keyword candidate comes out of one explode, and candidates are then checked
-    against the stop list.  Only the way each lookup is joined depends on its
-    size, so a stream can restart after a lookup has grown.  A row without
-    keywords (NULL) keeps its other tags."""
-    if rules.keywords not in ("listed", "unlisted"):
-        raise ValueError("keywords must be 'listed' or 'unlisted'")
-    names = apps.select("appid", F.col("appname").alias("_dict_name"))
-    cells = cache_areas.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_areas"))
-    stop = words.select(F.col("word").alias("_probe")).distinct().withColumn("_listed", F.lit(True))
-    needed = [*keys, "adspacetype", "adspacetypename", "appid", "appname", "adplatformproviderid",
-              "provincename", "cityname", "keywords", "long", "lat"]
-    r = lookup_join(rows.select(*needed), names, "appid", "left")
-    r = lookup_join(with_point_cell(r, "_cell"), cells, "_cell", "left")
-
-    wanted = nonblank(F.col("appid"))
-    if rules.app_fallback_only:
-        wanted = wanted & is_blank(F.col("appname"))
-    empty = F.array().cast("array<string>")
-    app_tag = present(wanted, F.concat(F.lit("APP"), F.coalesce("_dict_name", F.lit(rules.app_missing))))
-    plain = F.concat(local_tags(rules), app_tag, F.coalesce("_areas", empty))
-    # Tags first, then the keyword pieces: a piece is known by its position.
-    staged = r.select(*keys, plain.alias("_plain"), F.coalesce(split_keep_empties(F.col("keywords"), "|"), empty).alias("_words"))
-    items = staged.select(
-        *keys, F.size("_plain").alias("_n"), F.posexplode(F.concat("_plain", "_words")).alias("_pos", "_item")
-    )
-    is_word = F.col("_pos") >= F.col("_n")
-    items = items.filter(~is_word | utf16_length(F.col("_item")).between(3, 8)).select(
-        *keys,
-        F.when(is_word, F.concat(F.lit("K"), F.col("_item"))).otherwise(F.col("_item")).alias("tag"),
-        F.when(is_word, F.col("_item")).alias("_probe"),
-    )
-    probed = lookup_join(items, stop, "_probe", "left")
-    on_list = F.col("_listed").isNotNull()
-    keep = F.col("_probe").isNull() | (on_list if rules.keywords == "listed" else ~on_list)
-    return probed.filter(keep).select(*keys, "tag")
+def hour_tagger() -> Tagger:
+    """``HR`` + the two digits of the hour at which the row is dated, if there are two."""
+    hour = F.substring("requestdate", 12, 2)
+    return Tagger(lambda _: present(F.coalesce(hour.rlike(r"^[0-9]{2}\z"), F.lit(False)), F.concat(F.lit("HR"), hour)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from adlens.plans import geo, identity, ingest, lookups, profiles, reports
+from adlens.plans import geo, identity, ingest, lookups, profiles, region_report, reports
 
 JOBS = {
     # Reports
@@ -26,6 +26,7 @@ JOBS = {
     "region_counts": reports.region_counts,
     "region_funnel_text": reports.region_funnel_text,
     "session_journeys": reports.session_journeys,
+    "region_report_update": region_report.region_report_update,
     # Ingest and exports
     "ingest_log": ingest.ingest_log_job,
     "landing_file_report": ingest.landing_file_report,
@@ -52,11 +53,15 @@ JOBS = {
     "raw_to_daily_profiles": profiles.raw_to_daily_profiles,
     "unified_profiles": profiles.unified_profiles,
     "unified_tag_weights": profiles.unified_tag_weights,
+    "profile_preview": profiles.profile_preview,
+    "lookalike_audience": profiles.lookalike_audience,
     # Identity
     "identity_edges": identity.identity_edges,
     "identity_vertices": identity.identity_vertices,
     "identity_components": identity.identity_components,
     "identity_component_members": identity.identity_component_members,
+    "identity_merges_by_day": identity.identity_merges_by_day,
+    "advertiser_reach_frequency": identity.advertiser_reach_frequency,
     "identity_component_sizes": identity.identity_component_sizes,
     # Location
     "geo_cells_for_points": geo.geo_cells_for_points,

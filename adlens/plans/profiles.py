@@ -8,18 +8,23 @@ component into one person.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.operators.graph import component_members, identity_components
 from adlens.operators.ids import with_user_id
+from adlens.operators.joins import lookup_join
 from adlens.operators.tags import (
     AS_WRITTEN,
     INTENDED,
     TagRules,
+    Tagger,
     business_area_tagger,
-    profile_tags,
+    default_taggers,
     device_tagger,
+    hour_tagger,
     row_tags,
     sum_tags,
 )
@@ -37,10 +42,10 @@ from adlens.plans.reference_sql import (
     user_id_sql,
     utf16_length_sql,
 )
-from adlens.sinks.files import write_text
+from adlens.sinks.files import preview, write_text
 from adlens.sinks.stores import DailyProfileStore, profile_tag_text
 from adlens.sources.log import ingest_log
-from adlens.sources.lookups import app_dictionary, geo_cache_areas, stop_words
+from adlens.sources.lookups import app_dictionary, app_dictionary_lines, geo_cache_areas, stop_word_lines, stop_words
 from adlens.sources.tables import read_table, table_path
 from adlens.workspace import cut_lineage, new_run_folder
 
@@ -61,9 +66,12 @@ def profile_lookups(spark: SparkSession, data_dir: str, apps_table: str = "app_d
     return apps, words, cache
 
 
-def tag_weights(log: DataFrame, apps: DataFrame, words: DataFrame, cache_areas: DataFrame, rules: TagRules = AS_WRITTEN) -> DataFrame:
-    """``(user_id, tag, weight)`` summed over every identified log row."""
-    return sum_tags(profile_tags(with_user_id(log), apps, words, cache_areas, rules))
+def tag_weights(
+    log: DataFrame, apps: DataFrame, words: DataFrame, cache_areas: DataFrame, rules: TagRules = AS_WRITTEN, own: Sequence[Tagger] = ()
+) -> DataFrame:
+    """``(user_id, tag, weight)`` summed over every identified log row.  The
+    taggers in ``own`` add theirs to the standard tags, in the same pass."""
+    return sum_tags(row_tags(with_user_id(log), [*default_taggers(apps, words, cache_areas, rules), *own]))
 
 
 def user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +162,7 @@ def tag_weights_by_day(log: DataFrame, *lookups: DataFrame, rules: TagRules = AS
     """``(user_id, day, tag, weight)``; a row belongs to the day it is dated."""
     rows = with_user_id(log).withColumn("day", F.substring("requestdate", 1, 10))
     keys = ("user_id", "day")
-    return sum_tags(profile_tags(rows, *lookups, rules, keys), keys)
+    return sum_tags(row_tags(rows, default_taggers(*lookups, rules), keys), keys)
 
 
 def user_tag_weights_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,13 +187,17 @@ def profile_store_all_days(spark: SparkSession, data_dir: str, store_root: str |
 STORED_TAG = r"\G([^,]*+(?:,(?![0-9]{1,18}(?:,|\z))[^,]*+)*+),([0-9]{1,18})(?:,|\z)"
 
 
+def stored_tag_weights(store: DataFrame) -> DataFrame:
+    """Stored profiles in long form: ``(user_id, day, tag, weight)``."""
+    tags, weights = (F.regexp_extract_all("tags", F.lit(STORED_TAG), F.lit(group)) for group in (1, 2))
+    pairs = store.select("user_id", "day", F.explode(F.arrays_zip(tags.alias("tag"), weights.alias("weight"))).alias("pair"))
+    return pairs.groupBy("user_id", "day", F.col("pair.tag").alias("tag")).agg(F.sum(F.col("pair.weight").cast("long")).alias("weight"))
+
+
 def profile_history(store: DataFrame) -> DataFrame:
     """``(user_id, tag)`` over all stored days: the summed weight, the number of
     days with the tag, and the first and last of them."""
-    tags, weights = (F.regexp_extract_all("tags", F.lit(STORED_TAG), F.lit(group)) for group in (1, 2))
-    pairs = store.select("user_id", "day", F.explode(F.arrays_zip(tags.alias("tag"), weights.alias("weight"))).alias("pair"))
-    daily = pairs.groupBy("user_id", F.col("pair.tag").alias("tag"), "day").agg(F.sum(F.col("pair.weight").cast("long")).alias("weight"))
-    return daily.groupBy("user_id", "tag").agg(
+    return stored_tag_weights(store).groupBy("user_id", "tag").agg(
         F.sum("weight").alias("weight"), F.count("day").alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
 
@@ -239,6 +251,53 @@ def tag_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` heaviest persons with all their tags, to look a run over."""
+    log = read_table(spark, data_dir, "adlog")
+    weights = unify_weights(tag_weights(log, *profile_lookups(spark, data_dir)), identity_components(log))
+    weights = cut_lineage(weights, "unified_weights")
+    totals = weights.groupBy("component").agg(F.sum("weight").alias("total")).withColumn("lightness", -F.col("total"))
+    heaviest = preview(totals, ["lightness", "component"], n)
+    # Only these few persons' tags are gathered.
+    tags = weights.join(F.broadcast(heaviest), "component").groupBy("component", F.col("total").alias("weight")).agg(
+        F.sort_array(F.collect_list(F.struct("tag", "weight"))).alias("tags")
+    )
+    place = F.row_number().over(Window.orderBy(F.desc("weight"), "component"))
+    return tags.select(place.alias("place"), "component", "weight", "tags")
+
+
+def lookalike_scores(weights: DataFrame, seeds: DataFrame) -> DataFrame:
+    """How much each user's tags resemble those of the ``seeds`` (``user_id``).
+
+    A tag scores the log ratio of its share among the seeds to its share among
+    the others, and a user the sum over its distinct tags (``weights``:
+    ``user_id, tag``, distinct).  Seeds themselves are not returned."""
+    marked = weights.select("user_id", "tag").join(seeds.distinct().withColumn("seed", F.lit(True)), "user_id", "left")
+    marked = cut_lineage(marked.select("user_id", "tag", F.col("seed").isNotNull().alias("seed")), "marked_tags")
+    users = marked.groupBy("user_id").agg(F.max("seed").alias("seed")).agg(F.count_if(F.col("seed")).alias("s"), F.count_if(~F.col("seed")).alias("o")).first()
+    per_tag = marked.groupBy("tag").agg(F.count_if(F.col("seed")).alias("s"), F.count_if(~F.col("seed")).alias("o"))
+    score = F.log((F.col("s") + 1) / (users["s"] + 2)) - F.log((F.col("o") + 1) / (users["o"] + 2))
+    scored = lookup_join(marked.filter(~F.col("seed")), per_tag.select("tag", score.alias("score")), "tag", "inner")
+    return scored.groupBy("user_id").agg(F.count(F.lit(1)).alias("tags"), F.sum("score").alias("score"))
+
+
+def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who have not clicked, scored by how much their tags resemble those of users who have."""
+    log = read_table(spark, data_dir, "adlog")
+    clicks = log.filter((F.col("requestmode") == 3) & (F.col("iseffective") == 1))
+    return lookalike_scores(tag_weights(log, *profile_lookups(spark, data_dir)), with_user_id(clicks).select("user_id"))
+
+
+def profiles_from_text(
+    log: DataFrame, dictionary_path: str, words_path: str, cache_areas: DataFrame, own: Sequence[Tagger] = ()
+) -> DataFrame:
+    """``(user_id, tag, weight)`` with the app dictionary and the stop list read
+    from text files, and the taggers in ``own`` beside the standard ones."""
+    spark = log.sparkSession
+    apps = cut_lineage(app_dictionary(app_dictionary_lines(spark, dictionary_path)), "app_names")
+    return tag_weights(log, apps, stop_word_lines(spark, words_path), cache_areas, own=own)
+
+
 def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person: its device ids and its merged, tag-ordered tag weights."""
     log = read_table(spark, data_dir, "adlog")
@@ -349,6 +408,20 @@ SELECT user_id, tag AS area, weight FROM t
 WHERE NOT (tag LIKE 'LC%' OR tag LIKE 'LN%' OR tag LIKE 'APP%' OR tag LIKE 'CN%' OR tag LIKE 'ZP%' OR tag LIKE 'ZC%' OR tag LIKE 'K%')
 """,
         "unified_tag_weights": unified,
+        "profile_preview": f"""
+WITH u AS ({unified}),
+t AS (SELECT component, CAST(sum(weight) AS BIGINT) AS weight, list({{'tag': tag, 'weight': weight}} ORDER BY tag) AS tags FROM u GROUP BY component)
+SELECT CAST(row_number() OVER (ORDER BY weight DESC, component) AS INTEGER) AS place, * FROM t ORDER BY place LIMIT 20
+""",
+        "lookalike_audience": f"""
+WITH w AS ({weights}),
+seeds AS (SELECT DISTINCT {user_id_sql()} AS user_id FROM adlog WHERE requestmode = 3 AND iseffective = 1),
+m AS (SELECT w.user_id, w.tag, s.user_id IS NOT NULL AS seed FROM w LEFT JOIN seeds s ON w.user_id = s.user_id),
+c AS (SELECT count(DISTINCT user_id) AS n, count(DISTINCT user_id) FILTER (WHERE seed) AS s FROM m),
+t AS (SELECT tag, count(*) AS n, count(*) FILTER (WHERE seed) AS s FROM m GROUP BY tag)
+SELECT m.user_id, count(*) AS tags, sum(ln((t.s + 1) / (c.s + 2)) - ln((t.n - t.s + 1) / (c.n - c.s + 2))) AS score
+FROM m JOIN t ON m.tag = t.tag, c WHERE NOT m.seed GROUP BY m.user_id
+""",
         "unified_profiles": f"""
 SELECT m.component, m.ids, coalesce(t.tags, []) AS tags FROM ({members}) m
 LEFT JOIN (SELECT component, list({{'tag': tag, 'weight': weight}} ORDER BY tag) AS tags FROM ({unified}) GROUP BY component) t

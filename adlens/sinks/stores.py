@@ -11,11 +11,13 @@ is deleted or overwritten.  A single writer per table is assumed.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.sources.tables import read_if_exists
+
 
 def _next_version(current: str | None) -> str:
     """A version that sorts after ``current``: a counter, so that no clock decides which is newest."""
@@ -38,12 +40,7 @@ class VersionedTable:
         return f"{self.root}/commits"
 
     def current_version(self) -> str | None:
-        try:
-            log = self.spark.read.schema("version string").parquet(self._commits())
-        except AnalysisException:
-            return None
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None else row["v"]
+        return read_if_exists(self.spark, self._commits(), "version string").agg(F.max("version")).first()[0]
 
     def version_path(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
@@ -118,16 +115,17 @@ class DailyProfileStore:
         return [(r["path"], list(r["days"])) for r in grouped.collect()]
 
     def _read(self, entries: list[tuple[str, list[str]]]) -> DataFrame:
-        parts = [
-            self.spark.read.parquet(path).filter(F.col("day").isin(days)).select("user_id", "day", "tags")
-            for path, days in entries
-        ]
-        if not parts:
+        """The rows of each folder that belong to the days it still holds, in one scan over all folders."""
+        if not entries:
             return self.spark.createDataFrame([], "user_id string, day string, tags string")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        # A row's folder is known by its name: that of the file itself, if the store adopted a single file.
+        place = F.slice(F.reverse(F.split("_metadata.file_path", "/")), 1, 2)
+        rows = self.spark.read.parquet(*[path for path, _ in entries]).select("user_id", "day", "tags", place.alias("_place"))
+        held = [(quote(path.rstrip("/").rpartition("/")[2]), day) for path, days in entries for day in days]
+        kept = F.broadcast(self.spark.createDataFrame(held, "_folder string, _day string"))  # one row per stored day
+        live = (F.col("day") == F.col("_day")) & F.array_contains("_place", F.col("_folder"))
+        days = sorted({day for _, day in held})
+        return rows.filter(F.col("day").isin(days)).join(kept, live, "left_semi").select("user_id", "day", "tags")
 
     def current(self) -> DataFrame:
         return self._read(self._entries())

@@ -29,7 +29,7 @@ def scan_raw_log(lines: DataFrame) -> DataFrame:
 
     A trailing carriage return is the rest of a CR-LF line ending, not data,
     and is removed first."""
-    value = F.regexp_replace(F.col("value"), "\r$", "")
+    value = F.regexp_replace(F.col("value"), r"\r\z", "")
     return lines.withColumn("value", value).withColumn("fields", split_keep_empties(F.col("value"), ","))
 
 

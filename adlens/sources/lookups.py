@@ -44,6 +44,11 @@ def app_dictionary(lines: DataFrame) -> DataFrame:
     return parsed.groupBy("appid").agg(F.max_by("appname", "line_no").alias("appname"))
 
 
+def stop_word_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The stop list from text files with one word per line."""
+    return stop_words(spark.read.text(path).withColumnRenamed("value", "word"))
+
+
 def stop_words(words: DataFrame) -> DataFrame:
     """The stop list as distinct, untrimmed ``word`` values."""
     return words.select("word").distinct()

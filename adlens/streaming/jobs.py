@@ -14,13 +14,15 @@ from pyspark.sql import types as T
 
 from adlens.functions.text import nonblank
 from adlens.operators.funnel import funnel_aggregates
-from adlens.operators.geo import reply_area_lists
+from adlens.operators.geo import latest_reply_areas
 from adlens.operators.ids import with_user_id
-from adlens.operators.tags import AS_WRITTEN, profile_tags
+from adlens.operators.tags import default_taggers, row_tags
+from adlens.plans.profiles import stored_tag_weights, tag_weights_by_day
 from adlens.plans.reports import region_counts_of
 from adlens.schema import LOG_SCHEMA, MEASURES, REGION_KEYS
-from adlens.sinks.stores import VersionedTable
-from adlens.streaming.publish import compact_if_due, published, run_to_completion
+from adlens.sinks.deltas import DeltaStore
+from adlens.sources.log import complete_records, is_complete, scan_raw_log, typed_log
+from adlens.streaming.publish import compact_if_due, published, run_batches, run_to_completion
 
 REPLY_STREAM_SCHEMA = T.StructType(
     [
@@ -75,47 +77,87 @@ def user_tag_weights_stream(
     """Keep per-user tag weights current over a log stream; the app
     dictionary, stop list and area cache are fixed lookups joined to it."""
     rows = with_user_id(log_stream(spark, landing, files_per_batch))
-    tags = profile_tags(rows, apps, words, cache_areas, AS_WRITTEN)
+    tags = row_tags(rows, default_taggers(apps, words, cache_areas))
     agg = tags.groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("weight"))
     run_to_completion(agg, checkpoint, output)
     return _finish(spark, output, ["user_id", "tag"], ["weight"], "user_id string, tag string, weight bigint")
 
 
+CELLS = "geohash string, areas string"
+
+
 def refresh_geo_cache_stream(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
     base: DataFrame,
-    cache: VersionedTable,
+    updates: DeltaStore,
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Refresh the business-area cache as geocoder replies arrive.
 
-    ``base`` is the cache before any reply (``geohash, areas``); ``cache`` is
-    the versioned table the refreshed versions are committed to, which
-    starts from ``base`` when it has no version yet.
-
-    The state holds each cell's latest valid reply (greatest ``fetched_at``,
-    then ``response_id``), so a late-arriving older reply never wins.  After
-    every batch the cells it changed are merged into a new cache version:
-    a cell that had non-blank areas before any reply is never overwritten."""
+    ``base`` is the cache before any reply (``geohash, areas``); ``updates``
+    keeps the cells that replies have changed since.  The state holds each
+    cell's latest valid reply (greatest ``fetched_at``, then ``response_id``),
+    so a late-arriving older reply never wins, and a cell that had non-blank
+    areas before any reply is never overwritten.  A batch writes only the cells
+    that it changes, whatever the size of the cache."""
     replies = spark.readStream.schema(REPLY_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    lists = reply_area_lists(replies)
-    latest = lists.groupBy("geohash").agg(
-        F.max(F.struct("fetched_at", "response_id", F.array_join("areas", ",").alias("areas"))).alias("latest")
-    ).select("geohash", F.col("latest.areas").alias("areas"))
-
     locked = base.filter(nonblank(F.col("areas"))).select("geohash")
 
+    def changed() -> DataFrame:
+        return updates.read("cells", CELLS).groupBy("geohash").agg(F.max_by("areas", "_write").alias("areas"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.join(locked, "geohash", "left_anti")
-        current = cache.current().select("geohash", "areas")
-        kept = current.join(updated.select("geohash"), "geohash", "left_anti")
-        cache.commit(kept.unionByName(updated.select("geohash", "areas")))
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(merge)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return cache.current().select("geohash", "areas")
+        write = updates.begin(f"batch {batch_id}")
+        if write is not None:  # otherwise the batch is a replay
+            write.add("cells", batch.select("geohash", "areas").join(locked, "geohash", "left_anti"))
+            write.commit()
+            updates.compact_if_due("cells", changed())
+
+    run_batches(latest_reply_areas(replies).writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    cells = changed()
+    return base.select("geohash", "areas").join(cells.select("geohash"), "geohash", "left_anti").unionByName(cells)
+
+
+DROPPED = "source_file string, value string"
+DAY_WEIGHTS = "user_id string, day string, tag string, weight long"
+
+
+def landing_profiles_stream(
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    store: DeltaStore,
+    profiles: DataFrame,
+    apps: DataFrame,
+    words: DataFrame,
+    cache_areas: DataFrame,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """From landing lines (``source_file``, ``value``) to user profiles per day.
+
+    Every batch adds its typed lines to the table ``log`` of ``store``, the lines
+    it drops to ``dropped``, and its users' tags to ``weights``, all in one
+    commit that a replay skips.  A row counts for the day it is dated, however
+    late it lands, and adds to what ``profiles`` (``user_id, day, tags``) holds
+    for that day.  Returns ``(user_id, day, tag, weight)`` over both."""
+    lines = spark.readStream.schema(DROPPED).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+
+    def weights() -> DataFrame:
+        return store.read("weights", DAY_WEIGHTS).groupBy("user_id", "day", "tag").agg(F.sum("weight").alias("weight"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write = store.begin(f"batch {batch_id}")
+        if write is None:
+            return
+        split = scan_raw_log(batch)
+        write.add("dropped", split.filter(~is_complete()).select("source_file", "value"))
+        log = write.add("log", typed_log(complete_records(split)))
+        write.add("weights", tag_weights_by_day(log, apps, words, cache_areas))
+        write.commit()
+        store.compact_if_due("weights", weights())
+
+    run_batches(lines.writeStream.foreachBatch(add), checkpoint)
+    both = stored_tag_weights(profiles).unionByName(weights())
+    return both.groupBy("user_id", "day", "tag").agg(F.sum("weight").alias("weight"))

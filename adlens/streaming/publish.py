@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def _updates_path(output: str) -> str:
@@ -33,25 +34,21 @@ def batch_writer(output: str):
     return write
 
 
-def run_to_completion(
-    aggregated: DataFrame,
-    checkpoint: str,
-    output: str,
-    name: str | None = None,
-) -> None:
+def run_batches(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all input available now, in as many micro-batches as the
     source allows, then stop.  Rerunning with the same checkpoint resumes
     where the last run stopped."""
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(batch_writer(output))
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def run_to_completion(aggregated: DataFrame, checkpoint: str, output: str) -> None:
+    """Write the updated rows of every batch of input available now under ``output``."""
+    run_batches(aggregated.writeStream.outputMode("update").foreachBatch(batch_writer(output)), checkpoint)
+
+
 def _snapshots_path(output: str) -> str:
     return f"{output.rstrip('/')}/snapshots"
 

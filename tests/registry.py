@@ -40,8 +40,11 @@ JOBS = {
     "identity_vertices": identity.identity_vertices,
     "identity_components": identity.identity_components,
     "identity_component_members": identity.identity_component_members,
+    "advertiser_reach_frequency": identity.advertiser_reach_frequency,
     "unified_profiles": profiles.unified_profiles,
     "unified_tag_weights": profiles.unified_tag_weights,
+    "profile_preview": profiles.profile_preview,
+    "lookalike_audience": profiles.lookalike_audience,
     "geo_cells_for_points": geo.geo_cells_for_points,
     "point_business_areas": geo.point_business_areas,
     "unresolved_geo_cells": geo.unresolved_geo_cells,

@@ -21,11 +21,16 @@ REPLIES = [
     "oops",
     '{"status":"1","regeocode":{"pois":[{"type":""},{"businessarea":""}]}',
     "<html>error</html>",
+    '{"status":"1","regeocode":{}} {"status":"1","regeocode":{}}',
+    '{"status":"1","regeocode":{}} junk}',
+    '{"status":"1","regeocode":{}}, {}',
+    '[{"status":"1","regeocode":{}}]',
+    "",
 ]
 
 
 def _replies(spark):
-    rows = [(i, "wx4ew8q6", "116.3,39.9", f"2026-12-0{8 + i % 3} 00:00:00", body) for i, body in enumerate(REPLIES)]
+    rows = [(i, "wx4ew8q6", "116.3,39.9", f"2026-12-{8 + i % 3:02d} 00:00:00", body) for i, body in enumerate(REPLIES)]
     df = spark.createDataFrame(rows, "response_id long, geohash string, location string, ts string, body string")
     return df.withColumn("fetched_at", F.col("ts").cast("timestamp_ntz")).drop("ts")
 
@@ -75,3 +80,18 @@ def test_only_strict_json_and_string_fields_count(spark):
     assert [(r["response_id"], r["areas"]) for r in reply_area_lists(replies).collect()] == [(1, ["A"])]
     assert sorted(r["poi_type"] for r in poi_type_counts(replies).collect()) == ["x", "y"]
     assert [r["businessarea"] for r in poi_area_counts(replies).collect()] == ["B"]
+
+
+def test_replies_are_parsed_once(spark):
+    plan = poi_type_counts(_replies(spark).filter("response_id < 9"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") == 1
+
+
+def test_categories_of_areas_from_text_files(spark):
+    from adlens.operators.geo import business_area_categories, reply_lines
+    from adlens.workspace import new_run_folder
+
+    folder = new_run_folder(spark, "test_reply_text")
+    _replies(spark).select("body").write.text(folder)
+    got = business_area_categories(reply_lines(spark, folder)).collect()
+    assert [tuple(r) for r in got] == [("Z", "a", 1)]
