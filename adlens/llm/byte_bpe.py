@@ -43,62 +43,86 @@ SHORT_BYTES = 64
 CACHE_PIECES = 200_000
 
 # Characters of text whose pre-tokens are merged together.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
+
+
+class RankQueue:
+    """Positions waiting by rank, taken lowest rank first, then leftmost.
+
+    Positions mostly come in ascending order, and wait in an array of four bytes
+    each; the few that don't go to a heap beside it."""
+
+    def __init__(self) -> None:
+        self.groups = 0  # bit g: some rank in 256*g .. 256*g+255 waits
+        self.bits: dict[int, int] = defaultdict(int)  # per group, bit r: rank 256*g+r waits
+        self.rows: dict[int, array] = {}
+        self.taken: dict[int, int] = {}  # how many of a row are gone
+        self.late: dict[int, list[int]] = {}
+
+    def push(self, rank: int, start: int) -> None:
+        row = self.rows.get(rank)
+        if row is None:
+            self.rows[rank] = array("i", (start,))
+            self.taken[rank] = 0
+            self.groups |= 1 << (rank >> 8)
+            self.bits[rank >> 8] |= 1 << (rank & 255)
+        elif start >= row[-1]:
+            row.append(start)
+        else:
+            heappush(self.late.setdefault(rank, []), start)
+
+    def pop(self) -> tuple[int, int]:
+        group = (self.groups & -self.groups).bit_length() - 1
+        word = self.bits[group]
+        rank = group << 8 | (word & -word).bit_length() - 1
+        row, at, late = self.rows[rank], self.taken[rank], self.late.get(rank)
+        if late and (at == len(row) or late[0] < row[at]):
+            start = heappop(late)
+        else:
+            start = row[at]
+            self.taken[rank] = at = at + 1
+        if at == len(row) and not late:
+            del self.rows[rank]
+            self.bits[group] = word = word & (word - 1)
+            if not word:
+                self.groups &= self.groups - 1
+        return rank, start
 
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token of any length."""
+def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> array:
+    """Token ids of one pre-token of any length, which takes about 20 bytes of memory per byte."""
     rank_of = ranks.get
     size = len(piece)
-    after = list(range(1, size + 2))  # start of the next token, by start
-    before = list(range(-1, size))
-    waiting = [rank_of(piece[start : start + 2]) for start in range(size - 1)]  # current rank of the pair that starts here
-    waiting += (None, None)
-
-    buckets: dict[int, list[int]] = {}  # starts by rank, each a heap
-    for start, rank in enumerate(waiting):
+    after = array("i", range(1, size + 2))  # start of the next token, by start
+    before = array("i", range(-1, size))
+    waiting = array("i", bytes(4 * (size + 2)))  # current rank of the pair that starts here, plus one; 0 for none
+    queue = RankQueue()
+    for start in range(size - 1):
+        rank = rank_of(piece[start : start + 2])
         if rank is not None:
-            buckets.setdefault(rank, []).append(start)
-    groups = 0  # bit g: some rank in 256*g .. 256*g+255 waits
-    bits = defaultdict(int)  # per group, bit r: rank 256*g+r waits
-    for rank in buckets:
-        groups |= 1 << (rank >> 8)
-        bits[rank >> 8] |= 1 << (rank & 255)
-
-    while groups:
-        group = (groups & -groups).bit_length() - 1
-        word = bits[group]
-        rank = group << 8 | (word & -word).bit_length() - 1
-        bucket = buckets[rank]
-        start = heappop(bucket)
-        if not bucket:
-            bits[group] = word = word & (word - 1)
-            if not word:
-                groups &= groups - 1
-        if waiting[start] != rank:
+            waiting[start] = rank + 1
+            queue.push(rank, start)
+
+    while queue.groups:
+        rank, start = queue.pop()
+        if waiting[start] != rank + 1:
             continue  # stale: the pair has changed since
         gone = after[start]
         end = after[start] = after[gone]
         before[end] = start
-        waiting[gone] = None
+        waiting[gone] = 0
         # The merged token forms new pairs with its neighbours.
         left = before[start]
         for first, last in ((start, after[end] if end < size else 0), (left, end if left >= 0 else 0)):
-            if not last:
-                if first >= 0:
-                    waiting[first] = None
+            if first < 0:
                 continue
-            new = waiting[first] = rank_of(piece[first:last])
+            new = rank_of(piece[first:last]) if last else None
             if new is None:
-                continue
-            bucket = buckets.get(new)
-            if bucket:
-                heappush(bucket, first)
+                waiting[first] = 0
             else:
-                buckets[new] = [first]
-                groups |= 1 << (new >> 8)
-                bits[new >> 8] |= 1 << (new & 255)
-    ids, start = [], 0
+                waiting[first] = new + 1
+                queue.push(new, first)
+    ids, start = array("I"), 0
     while start < size:
         ids.append(ranks[piece[start : after[start]]])
         start = after[start]
@@ -114,7 +138,7 @@ class ShortPieces:
     of lower rank.  So each pre-token sees the merges it would see alone."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         pairs, merged = array("q", [1 << 62]), array("q", [-1])  # the first equals no pair, so that a search always ends on an entry
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -123,11 +147,11 @@ class ShortPieces:
                     pairs.append(left << 32 | right)
                     merged.append(rank)
         order = np.argsort(pairs)
-        self.pairs, self.merged = np.array(pairs)[order], np.array(merged)[order]
+        self.pairs, self.merged = np.array(pairs)[order], np.array(merged, dtype=np.int32)[order]
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of tokens, -1 for those that never merge."""
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[at] == pair, self.merged[at], -1)
 
@@ -135,15 +159,15 @@ class ShortPieces:
         """Packed token ids of each pre-token."""
         sizes = np.array([len(p) for p in pieces], dtype=np.int64)
         size = int(sizes.sum())
-        token = np.append(self.single[np.frombuffer(b"".join(pieces), np.uint8)], 0)  # by start; -1 once merged away
-        piece = np.append(np.repeat(np.arange(len(pieces)), sizes), -1)  # the end belongs to none
-        after, before = np.arange(1, size + 2), np.arange(-1, size)
-        waiting = np.full(size + 1, -1)  # current rank of the pair that starts here
+        token = np.append(self.single[np.frombuffer(b"".join(pieces), np.uint8)], np.int32(0))  # by start; -1 once merged away
+        piece = np.append(np.repeat(np.arange(len(pieces), dtype=np.int32), sizes), np.int32(-1))  # the end belongs to none
+        after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
+        waiting = np.full(size + 1, -1, dtype=np.int32)  # current rank of the pair that starts here
 
         buckets: dict[int, list[np.ndarray]] = {}  # starts by rank
         groups = 0  # bit g: some rank in 256*g .. 256*g+255 waits
         bits = defaultdict(int)  # per group, bit r: rank 256*g+r waits
-        left, right = np.arange(size), np.arange(1, size + 1)
+        left, right = after[:-1] - 1, after[:-1]
         while True:
             # Queue the new pairs.
             new = np.where(piece[left] == piece[right], self.rank_of(token[left], token[right]), -1)
@@ -227,8 +251,7 @@ class Encoder:
             elif len(data) <= SHORT_BYTES:
                 short[piece] = data
             else:
-                ids = merge_piece(data, self.ranks)
-                packed[piece] = pack(f"<{len(ids)}I", *ids)
+                packed[piece] = np.array(merge_piece(data, self.ranks), "<u4").tobytes()
                 long.append(piece)
         packed.update(zip(short, self.short.merge(list(short.values())), strict=True))
         out = [b"".join(map(packed.__getitem__, pieces)) for pieces in group]

@@ -28,7 +28,7 @@ from adlens.workspace import cut_lineage
 
 NGRAM_SIZES = (3, 4, 5)
 BUCKET_BITS = 20
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 100_000
 
 # Bounds of the fitted model: labelled rows used, and n-gram features kept.
 TRAINING_ROWS = 20_000

@@ -2,6 +2,7 @@
 
 import base64
 import random
+import tracemalloc
 
 import tiktoken
 
@@ -49,3 +50,15 @@ def test_tables_keep_every_row(spark):
         (0, 0, b""), (1, 2, b"hello world"), (1, 2, b"hello world"), (2, 0, b"")
     ]
     assert tokenize(docs.limit(0)).count() == 0
+
+
+def test_a_very_long_pre_token_takes_little_memory():
+    rng = random.Random(2)
+    piece = "".join(rng.choices("abcdefghij", k=300_000)).encode()
+    ranks = Encoder(ranks_path()).ranks
+    tracemalloc.start()
+    ids = byte_bpe.merge_piece(piece, ranks)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(ids) == _reference().encode_ordinary(piece.decode())
+    assert peak < 25 * len(piece)
