@@ -6,11 +6,12 @@ blocks are summed and divided by their number.  Both ratios are smoothed along
 the page, so that a short paragraph among long ones gains from its neighbours,
 then multiplied; paths whose fused value reaches the threshold hold content.
 
-The article is the smallest element around the content found that way, or the
-page's own ``article`` or ``main`` element if that holds most of it.  All its
-blocks are returned, short ones and headings included, but for regions that
-state another purpose by their tag, role, class or id.  A class or id does not
-count on an element that holds the page's sentences: there it describes the layout.
+The article is the element that most of this content is in, together with what
+stands on the same paths elsewhere.  Headings, lists and short lines beside the
+content belong to it as well.  Tags, roles, classes and ids only help: a region
+that states another purpose by them is left out beforehand, unless it holds the
+page's sentences, and an ``article`` or ``main`` element with most of the content
+is taken whole.  A page without any such hint gives its article all the same.
 """
 
 from __future__ import annotations
@@ -47,6 +48,9 @@ BLOCK_TAGS = frozenset(
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = frozenset("article aside blockquote body div dl form main nav ol section table ul".split())
 
+# Containers that lay out a page; the others structure its text.
+LAYOUT_TAGS = frozenset("article aside body div form main nav section".split())
+
 OTHER_TAGS = frozenset("nav footer aside form head button select dialog menu".split())
 OTHER_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs "
@@ -60,6 +64,9 @@ STATE_NAME = re.compile(r"(?:has|no|with|without|hide|show|category|tag)[-_].*|.
 # A header is the page's own outside of the article, and part of the text inside.
 HEADER_WORDS = frozenset(("header", "masthead"))
 
+# Paths with at least this share of the best path's value hold content.
+CONTENT_FROM = 0.5
+
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 
@@ -193,7 +200,7 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
         total[1] += len(PUNCTUATION.findall(block.text))
         total[2] += 1
     ratios = np.array([[s[0] / s[2], s[1] / s[2]] for s in (sums[b.inside.path] for b in blocks)])
-    weights = np.exp(-0.5 * np.arange(-2, 3) ** 2)
+    weights = np.exp(-2 * np.arange(-2, 3) ** 2)
     weights /= weights.sum()
     padded = np.pad(ratios, ((2, 2), (0, 0)), mode="edge")
     smooth = sum(w * padded[i : i + len(blocks)] for i, w in enumerate(weights))
@@ -201,8 +208,25 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
     by_path: dict[str, list[float]] = defaultdict(list)
     for block, value in zip(blocks, fused, strict=True):
         by_path[block.inside.path].append(value)
-    threshold = min(fused.std(), fused.max())
-    return [b for b in blocks if np.mean(by_path[b.inside.path]) >= threshold]
+    value = {path: np.mean(values) for path, values in by_path.items()}
+    return [b for b in blocks if value[b.inside.path] >= CONTENT_FROM * max(value.values())]
+
+
+def main_element(content: list[Block]) -> Element:
+    """The page's own ``article`` or ``main`` if most of the content is in one,
+    else the innermost container that most of it is in."""
+    total = sum(len(b.text) for b in content)
+    size: dict[int, int] = defaultdict(int)
+    best = marked = content[0].inside.around()[0]
+    for block in content:
+        for depth, element in enumerate(block.inside.around()):
+            size[id(element)] += len(block.text)
+            if 2 * size[id(element)] > total and element.tag in CONTAINERS:
+                if element.article is element:
+                    marked = max(marked, element, key=lambda e: len(e.around()))
+                elif depth >= len(best.around()):
+                    best = element
+    return marked if marked.article is marked else best
 
 
 def main_text(page: str | None) -> str:
@@ -210,24 +234,25 @@ def main_text(page: str | None) -> str:
     blocks = [b for b in read_blocks(page or "") if not b.other]
     if not blocks:
         return ""
-    content = content_blocks(blocks) or blocks
-    size: dict[int, int] = defaultdict(int)
-    elements: dict[int, Element] = {}
-    for block in content:
-        if block.inside.article is not None:
-            size[id(block.inside.article)] += len(block.text)
-            elements[id(block.inside.article)] = block.inside.article
-    best = max(size, key=size.__getitem__, default=None)
-    if best is not None and 2 * size[best] >= sum(len(b.text) for b in content):
-        article = elements[best]
-    else:
-        shared = content[0].inside.around()
-        for block in content[1:]:
-            other = block.inside.around()
-            shared = [a for a, b in zip(shared, other, strict=False) if a is b]
-        # A single paragraph is part of whatever contains it.
-        article = next((e for e in reversed(shared) if e.tag in CONTAINERS), shared[0])
-    return "\n".join(b.text for b in blocks if article in b.inside.around())
+    content = content_blocks(blocks)
+    article = main_element(content)
+    marked = article.article is article
+    # Content elsewhere belongs to the article too if it plays the same part, as in the next section of a page.
+    paths = {b.inside.path for b in content if article in b.inside.around()}
+    content = [b for b in content if b.inside.path in paths]
+    chosen = set(map(id, content))
+    part_of = lambda block: next((e for e in reversed(block.inside.around()) if e.tag in LAYOUT_TAGS), None)
+    holders = {id(part_of(b)) for b in content}
+
+    def belongs(block: Block) -> bool:
+        """Headings, lists and short lines stand in a part of the page that holds content directly, and are more than links."""
+        around = block.inside.around()
+        if marked:
+            return article in around
+        only_links = all(any(e.tag == "a" for e in h.around()) for h in block.holders)
+        return id(block) in chosen or (not only_links and id(part_of(block)) in holders)
+
+    return "\n".join(b.text for b in blocks if belongs(b))
 
 
 def extract_text(page: Column) -> Column:

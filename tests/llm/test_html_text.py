@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from adlens.llm import html_text
 from adlens.llm.html_text import main_text, page_texts
 
 P1 = "The first paragraph, which is long enough to count as text, has a few commas, too."
@@ -33,13 +34,40 @@ def test_pages(page, text):
     assert main_text(page) == text
 
 
+def article(page):
+    """The text inside the article element, one block per line."""
+    body = re.search(r"<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(re.sub(r"<[^>]*>", "", b)).split()) for b in re.split(r"</?(?:p|h1)>|<br>", body))
+    return "\n".join(b for b in blocks if b)
+
+
 def test_articles_of_the_pages_table(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     got = {r["page_id"]: r for r in page_texts(pages).collect()}
     for page in pages.collect():
-        body = re.search(r"<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(re.sub(r"<[^>]*>", "", b)).split()) for b in re.split(r"</?(?:p|h1)>|<br>", body))
-        assert got[page["page_id"]]["text"] == "\n".join(b for b in blocks if b)
+        assert got[page["page_id"]]["text"] == article(page["html"])
+
+
+def flat(page):
+    """A page whose article lies between other blocks, without any element, link or class that tells them apart."""
+    page = re.sub(r' class="[^"]*"|</?article>', "", page)
+    page = re.sub(r"(</?)(?:nav|footer|header|aside)\b", r"\1div", page)
+    return re.sub(r"</?(?:a|ul|li)\b[^>]*>", " ", page)
+
+
+def test_paths_tell_the_article_from_what_lies_beside_it(spark, sf001, monkeypatch):
+    pages = [r["html"] for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect()]
+    right = lambda: sum(main_text(flat(p)) == article(p) for p in pages) / len(pages)
+    assert right() > 0.9
+    monkeypatch.setattr(html_text, "content_blocks", lambda blocks: blocks)
+    assert right() < 0.05
+
+
+@pytest.mark.parametrize("wrap", ["{}", "<div>{}</div>", "<section><div>{}</div></section>"])
+def test_a_page_of_plain_elements(wrap):
+    text = f"<h1>Title</h1><p>{P1}</p><ul><li>one<li>two</ul><p>{P2}</p><h2>Part</h2><p>{P1}</p><p>End.</p>"
+    page = f"<body><div>Home, News, Sport</div>{wrap.format(text)}<div>Copyright 2020</div></body>"
+    assert main_text(page) == f"Title\n{P1}\none\ntwo\n{P2_TEXT}\nPart\n{P1}\nEnd."
 
 
 def test_odd_rows(spark):
