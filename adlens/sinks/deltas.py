@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.sources.tables import read_if_exists
@@ -40,23 +40,29 @@ class Write:
         return self.store.spark.read.schema(rows.schema).parquet(path)
 
     def commit(self, replaces: str | None = None) -> None:
-        record = [(self.number, self.key, self.folder, self.tables, replaces)]
-        self.store.spark.createDataFrame(record, COMMIT).coalesce(1).write.mode("append").parquet(f"{self.store.root}/commits")
+        commits = self.store.commits()
+        record = self.store.spark.createDataFrame([(self.number, self.key, self.folder, self.tables, replaces)], COMMIT).coalesce(1)
+        record.write.mode("append").parquet(f"{self.store.root}/commits")
+        commits.append(record.first())
 
 
 class DeltaStore:
-    """The tables written under ``root``."""
+    """The tables written under ``root``, as of the first use of this object and with its own writes since."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self._records: list[Row] | None = None
 
-    def _commits(self) -> list:
+    def commits(self) -> list[Row]:
         """Commit records in order, one per write."""
-        return sorted(read_if_exists(self.spark, f"{self.root}/commits", COMMIT).collect(), key=lambda r: r["number"])
+        if self._records is None:
+            found = read_if_exists(self.spark, f"{self.root}/commits", COMMIT).collect()
+            self._records = sorted(found, key=lambda r: r["number"])
+        return self._records
 
     def begin(self, key: str | None = None) -> Write | None:
         """A new write, or None if one with this ``key`` was committed before."""
-        commits = self._commits()
+        commits = self.commits()
         if key is not None and any(r["key"] == key for r in commits):
             return None
         return Write(self, commits[-1]["number"] + 1 if commits else 0, key)
@@ -64,7 +70,7 @@ class DeltaStore:
     def live_folders(self, table: str) -> list[str]:
         """Folders of the writes that make up ``table``."""
         folders: list[str] = []
-        for record in self._commits():
+        for record in self.commits():
             if record["replaces"] == table:
                 folders = []
             if table in record["tables"]:
