@@ -4,29 +4,37 @@ A benchmark question may reach the corpus re-parameterised: other numbers,
 names or units in the same sentences.  So texts are compared as templates.
 Words are lower-cased and stripped of punctuation; numbers, names and units
 become typed placeholders.  Windows of template words are hash-joined with the
-benchmark's windows.  As names are known by their capitals, which a copy may
-change, windows also match with all names read as plain words.  Within a run
-of matching windows, each name, number or unit of the question stands for one
+benchmark's windows.  Names are known by their capitals, which also open
+sentences and which a copy may change, so a window has up to three forms:
+every capitalised word is a name, only those within a sentence are, or none is.
+
+Matches that lie where one occurrence of a question would put them are judged
+together.  There each name, number or unit of the question stands for one
 value in the document, the one most windows hold; windows with another value do
-not count.  A document is contaminated by an item when the others cover enough
-of the item's windows.
+not count.  A document is contaminated by an item when one occurrence covers
+enough of the item's windows, or when unchanged windows do so wherever they are.
 
-Documents are never shuffled: words, windows and the join with the small
-window table run in one stage, and only matches leave it.
+Documents are never shuffled for a benchmark of up to ``BROADCAST_HASHES``
+windows: words, windows and the search for their hashes run in one stage, and
+only matches leave it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.operators.joins import lookup_join
+from adlens.operators.joins import fits_broadcast, lookup_join
 from adlens.workspace import cut_lineage
 
 WINDOW_WORDS = 5
 LEAST_COVERED = 0.8
 
-# Benchmark windows up to this many are broadcast; more are joined by a shuffle.
+# Benchmarks with up to this many window hashes send them to every task, eight bytes each.
+BROADCAST_HASHES = 2_000_000
+# Up to this many windows are sent with their words, too.
 BROADCAST_WINDOWS = 200_000
 
 # Words that count as units after a number.
@@ -35,46 +43,72 @@ UNITS = (
     "days", "weeks", "months", "years", "cents", "dollars", "euros", "pounds", "percent", "degrees",
 )
 
-# Marks put before names and units.  Both sort before digits, and digits
-# before letters, so one comparison tells a slot from a word.
-NAME, UNIT = "\x01", "\x02"
+# Marks put before capitalised words that open a sentence, names and units.
+# All sort before digits, and digits before letters, so one comparison tells a slot from a word.
+OPENING, NAME, UNIT = "\x01", "\x02", "\x03"
 
 
 def slot_words(text: Column) -> Column:
-    """The words of a text in order: lower-cased, names (capitalised within a
-    sentence) and units marked; a decimal number is one word."""
+    """The words of a text in order: lower-cased, with names (capitalised within
+    a sentence), other capitalised words and units marked; a decimal number is
+    one word."""
     spaced = F.regexp_replace(text, r"[\s\p{Z}]{2,}|[\s\p{Z}&&[^ ]]", " ")
     measured = F.regexp_replace(spaced, r"([0-9] )(?=(?i:" + "|".join(UNITS) + r")(?![\p{L}\p{N}]))", "$1" + UNIT)
-    marked = F.regexp_replace(measured, r"(\p{Lu})(?<=[\p{Ll}\p{N},;] \p{Lu})", NAME + "$1")
-    return F.regexp_extract_all(F.lower(marked), F.lit(rf"[{NAME}{UNIT}]?[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,][0-9]+)*"), F.lit(0))
+    named = F.regexp_replace(measured, r"(\p{Lu})(?<=[\p{Ll}\p{N},;] \p{Lu})", NAME + "$1")
+    marked = F.regexp_replace(named, rf"(?<![\p{{L}}\p{{M}}{NAME}{UNIT}])(\p{{Lu}})", OPENING + "$1")
+    return F.regexp_extract_all(F.lower(marked), F.lit(rf"[{OPENING}{NAME}{UNIT}]?[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,][0-9]+)*"), F.lit(0))
 
 
-def placeholder(word: Column) -> Column:
-    """A slot's type in place of its value; other words as they are."""
-    return F.when(word >= "a", word).when(word >= "0", F.lit("0")).otherwise(F.substring(word, 1, 1))
+def bare(word: Column, below: str) -> Column:
+    """A word without its mark, if the word sorts before ``below``."""
+    return F.when(word < below, F.substr(word, F.lit(2))).otherwise(word)
 
 
-def unnamed(word: Column) -> Column:
-    """A word without the mark of a name."""
-    return F.when(word < UNIT, F.substr(word, F.lit(2))).otherwise(word)
+def placeholder(word: Column) -> Column:
+    """A slot's type in place of its value; other words as they are."""
+    return F.when(word >= "a", word).when(word >= "0", F.lit("0")).when(word >= UNIT, F.lit(UNIT)).otherwise(F.lit(NAME))
 
 
-def template_windows(texts: DataFrame, key: str, text_col: str) -> DataFrame:
-    """Every window of the texts: ``key``, ``at`` (its first word's position),
-    ``window`` (hash of its template) and ``words``.  A window with names has a
-    second row, whose hash takes them as plain words.  Texts shorter than a
-    window have none."""
+def template_windows(texts: DataFrame, key: str, text_col: str, short: Sequence[int] = ()) -> DataFrame:
+    """Every window of the texts, in each of its forms: ``key``, ``at`` (its
+    first word's position), ``window`` (hash of the form) and ``words`` (of the
+    whole text).  Runs of ``short`` words are further windows, without
+    placeholders.  Texts shorter than a window have none."""
     words = texts.select(F.col(key), slot_words(F.col(text_col)).alias("words"))
-    last = F.size("words") - WINDOW_WORDS
-    # The outer form keeps the optimiser from splitting every text twice, once just to test for words.
+    last = F.size("words") - min([WINDOW_WORDS, *short])
     # Templates are made once a word, not once a window.
-    words = words.select(key, "words", F.transform("words", placeholder).alias("named"), F.transform("words", lambda w: placeholder(unnamed(w))).alias("plain"))
+    forms = {
+        "capitals": placeholder,
+        "named": lambda w: placeholder(bare(w, NAME)),
+        "plain": lambda w: placeholder(bare(w, UNIT)),
+        **({"bare": lambda w: bare(w, "0")} if short else {}),
+    }
+    words = words.select(key, "words", *(F.transform("words", form).alias(name) for name, form in forms.items()))
+    # The outer form keeps the optimiser from splitting every text twice, once just to test for words.
     placed = words.select("*", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")).filter("at is not null")
-    own = lambda words: [F.get(words, F.col("at") + i) for i in range(WINDOW_WORDS)]
-    forms = F.array_distinct(F.array(F.xxhash64(*own("named")), F.xxhash64(*own("plain"))))
-    windows = placed.select(key, "at", "words", F.explode_outer(forms).alias("window"))
-    held = F.slice("words", F.col("at") + 1, WINDOW_WORDS)
-    return windows.select(key, "at", "window", held.alias("words"))
+    run = lambda form, n: [F.get(form, F.col("at") + i) for i in range(n)]
+    hashed = lambda form, n: F.when(F.col("at") + n <= F.size("words"), F.xxhash64(*run(form, n)))
+    # Five capitalised words in a row are a heading or shouting; as names alone they would fit any other five.
+    all_names = F.concat(*run("capitals", WINDOW_WORDS)) == NAME * WINDOW_WORDS
+    windows = F.array(
+        F.when(~all_names, hashed("capitals", WINDOW_WORDS)), hashed("named", WINDOW_WORDS), hashed("plain", WINDOW_WORDS), *(hashed("bare", n) for n in short)
+    )
+    return placed.select(key, "at", "words", F.explode_outer(F.array_distinct(windows)).alias("window")).filter("window is not null")
+
+
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``item_at``, ``window``, ``asked`` (its words), ``n`` (windows of
+    the item) and ``n_words``.  An item of fewer than five words is one window,
+    which documents must hold word for word."""
+    questions = benchmark.filter("item_id is not null").select("item_id", "text")
+    window = F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("asked")
+    long = template_windows(questions, "item_id", "text").select("item_id", F.col("at").alias("item_at"), "window", window)
+    brief = questions.select("item_id", slot_words(F.col("text")).alias("asked")).filter((F.size("asked") > 0) & (F.size("asked") < WINDOW_WORDS))
+    # Words beyond the end are null, which a hash passes over.
+    whole = F.xxhash64(*(bare(F.get("asked", F.lit(i)), "0") for i in range(WINDOW_WORDS - 1)))
+    items = cut_lineage(long.unionByName(brief.select("item_id", F.lit(0).alias("item_at"), whole.alias("window"), "asked")).distinct(), "benchmark-windows")
+    sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("n"), (F.max(F.col("item_at") + F.size("asked"))).alias("n_words"))
+    return items.join(sizes, "item_id")
 
 
 def contaminated(
@@ -84,34 +118,43 @@ def contaminated(
     as pairs: ``id_col``, ``item_id``, ``covered`` (share of the item's windows
     found) and ``exact`` (no slot value was changed).
 
-    Null and empty texts hold nothing.  Rows that repeat an id are taken
-    together; rows without an id, and items of fewer than five words, are left
-    out.  Clean documents are not returned."""
-    # Within a document, an item's first word may follow a sentence and so look like a name: the second form has it as one.
-    both = F.explode(F.array("text", F.concat(F.lit(", "), F.ltrim("text"))))
-    questions = benchmark.filter("item_id is not null").select("item_id", both.alias("text"))
-    items = cut_lineage(template_windows(questions, "item_id", "text").distinct(), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("n"))
-    asked = items.select("window", "item_id", F.col("at").alias("item_at"), F.col("words").alias("asked"))
-    theirs = template_windows(docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text")
-    both_words = F.zip_with("asked", "words", lambda a, h: F.when(a < "a", F.struct(unnamed(a).alias("asked"), unnamed(h).alias("held"))))
-    pairs = F.filter(both_words, lambda p: p.isNotNull())
-    matches = lookup_join(theirs, asked, "window", "inner", BROADCAST_WINDOWS)
-    matches = matches.select("id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("offset"), pairs.alias("pairs"))
-
-    # A run is one occurrence of an item.  All steps below group by document and item, so they share this shuffle.
-    run = ["id", "item_id", "offset"]
-    slots = matches.repartition("id", "item_id").distinct().select("*", F.explode_outer("pairs").alias("pair"))
-    votes = F.count(F.lit(1)).over(Window.partitionBy(*run, "pair"))
-    most = F.max(F.struct("votes", "pair.held")).over(Window.partitionBy(*run, "pair.asked"))
+    Items of fewer than five words must occur word for word.  Null and empty
+    texts hold nothing.  Rows that repeat an id are taken together; rows
+    without an id are left out.  Clean documents are not returned."""
+    items = cut_lineage(benchmark_windows(benchmark), "benchmark-items")
+    short = sorted(r["n"] for r in items.select(F.size("asked").alias("n")).filter(F.col("n") < WINDOW_WORDS).distinct().collect())
+    texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    theirs = template_windows(texts, "id", "text", short)
+    hashes = items.select("window").distinct()
+    if fits_broadcast(hashes, BROADCAST_HASHES):
+        theirs = theirs.join(F.broadcast(hashes), "window", "left_semi")
+    hits = theirs.select("id", "at", "window", F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("held"))
+    both = F.zip_with("asked", "held", lambda a, h: F.when(a < "a", F.struct(bare(a, "0").alias("asked"), bare(h, "0").alias("held"))))
+    matches = lookup_join(hits, items, "window", "inner", BROADCAST_WINDOWS)
+    matches = matches.select("id", "item_id", "n", "n_words", "item_at", (F.col("at") - F.col("item_at")).alias("start"), F.filter(both, lambda p: p.isNotNull()).alias("pairs"))
+
+    # Where the item would start tells its occurrences apart.  They are as long as the item, and words put in between shift
+    # a start; so starts fall into cells of the item's length, in two rows of cells that overlap by half.  Unchanged windows
+    # also count together wherever they are.  Each cell holds a bounded number of different matches.
+    cell = lambda shift: F.floor((F.col("start") + shift) / F.col("n_words"))
+    same = F.forall("pairs", lambda p: p["asked"] == p["held"])
+    places = F.array(
+        F.struct(F.lit(0).alias("row"), cell(F.lit(0)).alias("cell")),
+        F.struct(F.lit(1).alias("row"), cell(F.floor(F.col("n_words") / 2)).alias("cell")),
+        F.when(same, F.struct(F.lit(2).alias("row"), F.lit(0).cast("long").alias("cell"))),
+    )
+    placed = matches.select("id", "item_id", "n", "item_at", "pairs", same.alias("same"), F.explode(places).alias("place"))
+    place = ["id", "item_id", "n", "place"]
+    slots = placed.filter("place is not null").distinct().select("*", F.explode_outer("pairs").alias("pair"))
+    votes = F.count(F.lit(1)).over(Window.partitionBy(*place, "pair"))
+    most = F.max(F.struct("votes", "pair.held")).over(Window.partitionBy(*place, "pair.asked"))
     agrees = F.coalesce(F.col("pair.held") == most["held"], F.lit(True))
-    same = F.coalesce(F.col("pair.held") == F.col("pair.asked"), F.lit(True))
-    judged = slots.withColumn("votes", votes).select("*", agrees.alias("agrees"), same.alias("same"))
-    windows = judged.groupBy(*run, "item_at", "pairs").agg(F.min("agrees").alias("agrees"), F.min("same").alias("same"))
+    judged = slots.repartition(*place).withColumn("votes", votes).withColumn("agrees", agrees)
+    windows = judged.groupBy(*place, "item_at", "pairs", "same").agg(F.min("agrees").alias("agrees"))
     seen = F.count_distinct(F.when(F.col("agrees"), F.col("item_at")))
-    covered = windows.groupBy("id", "item_id").agg(seen.alias("seen"), F.min("same").alias("exact"))
-    share = covered.join(sizes, "item_id").withColumn("covered", F.col("seen") / F.col("n"))
-    return share.filter(F.col("covered") >= least_covered).select(F.col("id").alias(id_col), "item_id", "covered", "exact")
+    occurrences = windows.groupBy(*place).agg(seen.alias("seen"), F.min("same").alias("same"))
+    found = occurrences.groupBy("id", "item_id").agg(F.max(F.col("seen") / F.col("n")).alias("covered"), F.min("same").alias("exact"))
+    return found.filter(F.col("covered") >= least_covered).select(F.col("id").alias(id_col), "item_id", "covered", "exact")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

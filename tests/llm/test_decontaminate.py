@@ -1,5 +1,6 @@
 """Re-parameterised questions by hand, whole passages against a text search."""
 
+from adlens.llm import decontaminate
 from adlens.llm.decontaminate import contaminated, contaminated_documents
 
 QUESTION = "Yesterday the baker Tom sold 12 loaves to Ann for 3.50 dollars each, and Tom kept the rest at home."
@@ -45,6 +46,38 @@ def test_one_of_two_equal_numbers_edited(spark):
     assert _found(spark, [passage.replace("another 12", "another 13"), passage], passage) == {0: False, 1: True}
 
 
+APPLES = (
+    "Tom has 12 apples in his basket. Tom gives 3 apples to his sister Ann. Ann eats 2 apples on the way home. "
+    "How many apples does Tom have left?"
+)
+
+
+def test_names_that_open_sentences(spark):
+    both = APPLES.replace("Tom", "Bob").replace("Ann", "Eve")
+    other = "Tom has 12 pears in the cellar. Tom sells 3 pears to his neighbour Ann. Ann bakes 2 cakes on the same day. How many pears does Tom have left?"
+    texts = [APPLES.replace("Tom", "Bob"), both, "Maths: " + both.replace("12", "40"), other]
+    assert _found(spark, texts, APPLES) == {0: False, 1: False, 2: False}
+
+
+def test_slots_agree_over_a_whole_occurrence(spark):
+    longer = APPLES.replace("the way home", "the long way home")
+    bob = longer.replace("Tom", "Bob")
+    assert _found(spark, [longer, bob, bob.replace("does Bob", "does Zoe")], APPLES) == {0: True, 1: False}
+
+
+def test_items_under_five_words(spark):
+    texts = ["Who wrote the play Hamlet?", "he asked: who wrote\nHamlet and left", "Who wrote Faust", "who", None]
+    assert _found(spark, texts, "Who wrote Hamlet?") == {1: True}
+    assert _found(spark, [*texts, "That is too short, he said."], QUESTION) == {5: True}
+
+
+def test_large_benchmarks_give_the_same(spark, monkeypatch):
+    texts = [QUESTION, QUESTION.replace("Tom", "Bob"), "nothing of the kind is said here"]
+    for bound in ("BROADCAST_WINDOWS", "BROADCAST_HASHES"):
+        monkeypatch.setattr(decontaminate, bound, 0)
+        assert _found(spark, texts) == {0: True, 1: False}
+
+
 def test_no_rows(spark):
     assert _found(spark, []) == {}
     docs = spark.createDataFrame([(None, QUESTION), (3, QUESTION), (3, QUESTION)], "doc_id long, text string")
