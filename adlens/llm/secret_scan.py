@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adlens.operators.joins import fits_broadcast
 from adlens.workspace import cut_lineage, new_run_folder
 
 
@@ -58,6 +59,9 @@ SECRET_RULES = (
 # Changes whenever the rules do, so that every blob is scanned again.
 RULES_VERSION = "1"
 
+# Up to this many unseen contents are looked up by a broadcast of their addresses.
+BROADCAST_UNSEEN = 100_000
+
 LEDGER_SCHEMA = "blob binary, rules string, spans array<struct<start: bigint, rank: int, end: bigint, kind: string>>"
 
 
@@ -124,7 +128,9 @@ def scan_versions(
     # One row holds each unseen content: the one with the smallest id.
     unseen = addressed.groupBy("blob").agg(F.min("id").alias("id")).join(known, "blob", "left_anti")
     unseen = cut_lineage(unseen, "secrets-unseen")
-    chosen = unseen.select(F.col("blob").alias("b"), F.col("id").alias("i")).hint("shuffle_hash")
+    chosen = unseen.select(F.col("blob").alias("b"), F.col("id").alias("i"))
+    # Few new contents are picked out where the texts are read; only a first scan shuffles texts.
+    chosen = F.broadcast(chosen) if fits_broadcast(chosen, BROADCAST_UNSEEN) else chosen.hint("shuffle_hash")
     fresh = texts.join(chosen, (F.col("blob") == F.col("b")) & F.col("id").eqNullSafe(F.col("i"))).select("blob", "text")
     spans = find_spans(fresh, rules).distinct()  # an id may hold the same text twice
     found = spans.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind"))).alias("spans"))

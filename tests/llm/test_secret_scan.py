@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from adlens.llm import secret_scan
 from adlens.llm.secret_scan import SECRET_RULES, read_ledger, redact, scan_versions
 from adlens.workspace import new_run_folder
 
@@ -49,6 +50,13 @@ def test_only_unseen_content_is_scanned(spark):
     assert scan_versions(first.limit(0), new_run_folder(spark, "test")).count() == 0
 
 
+def test_many_unseen_contents(spark, monkeypatch):
+    """Beyond the broadcast's bound the texts are shuffled, with the same result."""
+    monkeypatch.setattr(secret_scan, "BROADCAST_UNSEEN", 0)
+    docs = spark.createDataFrame([(1, "token=abcdefgh"), (2, "token=abcdefgh"), (3, None)], "doc_id long, text string")
+    assert sorted(len(r["spans"]) for r in scan_versions(docs, new_run_folder(spark, "test")).collect()) == [0, 1, 1]
+
+
 def test_redacted_text_holds_no_secret(spark):
     docs = spark.createDataFrame([(t,) for t in _texts()], "text string").select("text", redact(F.col("text")).alias("safe"))
     for row in docs.collect():
