@@ -43,3 +43,18 @@ def test_no_labels_reject_nothing(spark, tmp_path):
         docs.write.parquet(f"{folder}/documents.parquet")
         spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
         assert corpus_pipeline.drop_toxic(spark, docs, str(folder)).count() == 3
+
+
+def test_secrets_go_from_tables_with_other_columns(spark, sf001):
+    # The password is made up for this test.
+    docs = spark.createDataFrame([(1, "password=abcdefgh", True, 17), (2, "plain", None, 5)], "doc_id long, text string, has_secret boolean, n_chars long")
+    rows = sorted(map(tuple, corpus_pipeline.redact_secrets(spark, docs, sf001).collect()))
+    assert rows == [(1, "password=[REDACTED]", True, 19), (2, "plain", None, 5)]
+
+
+def test_null_texts_are_not_toxic(spark, tmp_path):
+    rows = [(i, f"awful words {i}" if i % 7 else None) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i > 2)) for i in range(40)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).filter("text is null").count() == 6
