@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
     if not len(model.buckets):
         return docs
-    return docs.filter(model.score(F.col("text")) < toxicity.TOXIC_FROM)
+    return docs.filter(F.col("text").isNull() | (model.score(F.col("text")) < toxicity.TOXIC_FROM))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +45,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced in the texts that hold any."""
     found = secret_scan.scan_versions(docs, new_run_folder(spark, "secret-ledger")).filter(F.size("spans") > 0)
-    found = cut_lineage(found.select("doc_id").distinct(), "with-secrets").withColumn("has_secret", F.lit(True))
-    text = F.when(F.col("has_secret"), secret_scan.redact(F.col("text"))).otherwise(F.col("text"))
-    size = F.when(F.col("has_secret"), F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    marked = docs.join(found, "doc_id", "left").withColumn("text", text).withColumn("n_chars", size)
-    return marked.select(docs.columns)
+    found = cut_lineage(found.select("doc_id").distinct(), "with-secrets").alias("found")
+    safe = secret_scan.redact(F.col("docs.text"))
+    changed = {"text": safe, "n_chars": F.char_length(safe).cast("long")}
+    kept = {name: F.col(f"docs.`{name}`") for name in docs.columns}
+    columns = [F.when(F.col("found.doc_id").isNotNull(), changed[name]).otherwise(old).alias(name) if name in changed else old for name, old in kept.items()]
+    return docs.alias("docs").join(found, F.col("docs.doc_id") == F.col("found.doc_id"), "left").select(columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
