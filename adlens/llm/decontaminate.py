@@ -4,9 +4,8 @@ A benchmark question may reach the corpus re-parameterised: other numbers,
 names or units in the same sentences.  So texts are compared as templates.
 Words are lower-cased and stripped of punctuation; numbers, names and units
 become typed placeholders.  Windows of template words are hash-joined with the
-benchmark's windows.  Names are known by their capitals, which also open
-sentences and which a copy may change, so a window has up to three forms:
-every capitalised word is a name, only those within a sentence are, or none is.
+benchmark's windows.  Names are known by their capitals, which a copy may
+change, so a window has two forms: every capitalised word is a name, or none is.
 
 Matches that lie where one occurrence of a question would put them are judged
 together.  There each name, number or unit of the question stands for one
@@ -43,20 +42,18 @@ UNITS = (
     "days", "weeks", "months", "years", "cents", "dollars", "euros", "pounds", "percent", "degrees",
 )
 
-# Marks put before capitalised words that open a sentence, names and units.
-# All sort before digits, and digits before letters, so one comparison tells a slot from a word.
-OPENING, NAME, UNIT = "\x01", "\x02", "\x03"
+# Marks put before names and units.  Both sort before digits, and digits
+# before letters, so one comparison tells a slot from a word.
+NAME, UNIT = "\x01", "\x02"
 
 
 def slot_words(text: Column) -> Column:
-    """The words of a text in order: lower-cased, with names (capitalised within
-    a sentence), other capitalised words and units marked; a decimal number is
-    one word."""
+    """The words of a text in order: lower-cased, with names (any capitalised
+    word) and units marked; a decimal number is one word."""
     spaced = F.regexp_replace(text, r"[\s\p{Z}]{2,}|[\s\p{Z}&&[^ ]]", " ")
     measured = F.regexp_replace(spaced, r"([0-9] )(?=(?i:" + "|".join(UNITS) + r")(?![\p{L}\p{N}]))", "$1" + UNIT)
-    named = F.regexp_replace(measured, r"(\p{Lu})(?<=[\p{Ll}\p{N},;] \p{Lu})", NAME + "$1")
-    marked = F.regexp_replace(named, rf"(?<![\p{{L}}\p{{M}}{NAME}{UNIT}])(\p{{Lu}})", OPENING + "$1")
-    return F.regexp_extract_all(F.lower(marked), F.lit(rf"[{OPENING}{NAME}{UNIT}]?[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,][0-9]+)*"), F.lit(0))
+    marked = F.regexp_replace(measured, rf"(?<![\p{{L}}\p{{M}}{UNIT}])(\p{{Lu}})", NAME + "$1")
+    return F.regexp_extract_all(F.lower(marked), F.lit(rf"[{NAME}{UNIT}]?[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,][0-9]+)*"), F.lit(0))
 
 
 def bare(word: Column, below: str) -> Column:
@@ -66,11 +63,11 @@ def bare(word: Column, below: str) -> Column:
 
 def placeholder(word: Column) -> Column:
     """A slot's type in place of its value; other words as they are."""
-    return F.when(word >= "a", word).when(word >= "0", F.lit("0")).when(word >= UNIT, F.lit(UNIT)).otherwise(F.lit(NAME))
+    return F.when(word >= "a", word).when(word >= "0", F.lit("0")).otherwise(F.substring(word, 1, 1))
 
 
 def template_windows(texts: DataFrame, key: str, text_col: str, short: Sequence[int] = ()) -> DataFrame:
-    """Every window of the texts, in each of its forms: ``key``, ``at`` (its
+    """Every window of the texts, in both forms: ``key``, ``at`` (its
     first word's position), ``window`` (hash of the form) and ``words`` (of the
     whole text).  Runs of ``short`` words are further windows, without
     placeholders.  Texts shorter than a window have none."""
@@ -78,8 +75,7 @@ def template_windows(texts: DataFrame, key: str, text_col: str, short: Sequence[
     last = F.size("words") - min([WINDOW_WORDS, *short])
     # Templates are made once a word, not once a window.
     forms = {
-        "capitals": placeholder,
-        "named": lambda w: placeholder(bare(w, NAME)),
+        "named": placeholder,
         "plain": lambda w: placeholder(bare(w, UNIT)),
         **({"bare": lambda w: bare(w, "0")} if short else {}),
     }
@@ -88,11 +84,7 @@ def template_windows(texts: DataFrame, key: str, text_col: str, short: Sequence[
     placed = words.select("*", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")).filter("at is not null")
     run = lambda form, n: [F.get(form, F.col("at") + i) for i in range(n)]
     hashed = lambda form, n: F.when(F.col("at") + n <= F.size("words"), F.xxhash64(*run(form, n)))
-    # Five capitalised words in a row are a heading or shouting; as names alone they would fit any other five.
-    all_names = F.concat(*run("capitals", WINDOW_WORDS)) == NAME * WINDOW_WORDS
-    windows = F.array(
-        F.when(~all_names, hashed("capitals", WINDOW_WORDS)), hashed("named", WINDOW_WORDS), hashed("plain", WINDOW_WORDS), *(hashed("bare", n) for n in short)
-    )
+    windows = F.array(hashed("named", WINDOW_WORDS), hashed("plain", WINDOW_WORDS), *(hashed("bare", n) for n in short))
     return placed.select(key, "at", "words", F.explode_outer(F.array_distinct(windows)).alias("window")).filter("window is not null")
 
 
@@ -103,6 +95,8 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     questions = benchmark.filter("item_id is not null").select("item_id", "text")
     window = F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("asked")
     long = template_windows(questions, "item_id", "text").select("item_id", F.col("at").alias("item_at"), "window", window)
+    # Five capitalised words in a row are a heading or shouting; as names alone they would fit any other five.
+    long = long.filter(F.col("window") != F.xxhash64(*[F.lit(NAME)] * WINDOW_WORDS))
     brief = questions.select("item_id", slot_words(F.col("text")).alias("asked")).filter((F.size("asked") > 0) & (F.size("asked") < WINDOW_WORDS))
     # Words beyond the end are null, which a hash passes over.
     whole = F.xxhash64(*(bare(F.get("asked", F.lit(i)), "0") for i in range(WINDOW_WORDS - 1)))
