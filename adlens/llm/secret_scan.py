@@ -59,9 +59,14 @@ SECRET_RULES = (
 # Changes whenever the rules do, so that every blob is scanned again.
 RULES_VERSION = "1"
 
-# Up to this many unseen contents are looked up by a broadcast of their addresses.
+# Up to this many unseen contents are looked up by a broadcast of their addresses,
+# more of them by a broadcast of marks: bits at places given by a hash.
 BROADCAST_UNSEEN = 100_000
 
+# Bits per unseen content, and bits at most (32 MB).  Fewer bits let more copies of a text be scanned again, but miss none.
+MARK_BITS = 16
+MAX_MARK_BITS = 1 << 28
+
 LEDGER_SCHEMA = "blob binary, rules string, spans array<struct<start: bigint, rank: int, end: bigint, kind: string>>"
 
 
@@ -73,7 +78,8 @@ def blob_of(text: Column) -> Column:
 def find_spans(texts: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES) -> DataFrame:
     """``blob``, ``kind``, ``rank`` (the rule's position), ``start`` and
     ``end`` of every secret in ``texts`` (``blob``, ``text``): leftmost
-    non-overlapping matches per rule, in code points, end exclusive."""
+    non-overlapping matches per rule, in code points, end exclusive.  A text
+    that comes several times counts once."""
     found = []
     for rank, rule in enumerate(rules):
         hits = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0))
@@ -91,6 +97,7 @@ def find_spans(texts: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES) ->
         )
     by_rule = texts.select("blob", F.explode(F.array(*found)).alias("r")).select("blob", "r.kind", "r.rank", "r.least", "r.parts")
     placed = by_rule.select("blob", "kind", "rank", "least", F.posexplode("parts").alias("at", "part"))
+    placed = placed.dropDuplicates(["blob", "rank", "at"])
     so_far = Window.partitionBy("blob", "rank").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum((F.col("part.gap") + F.coalesce("part.hit", F.lit(0))).cast("long")).over(so_far)
     spans = placed.select("blob", "kind", "rank", "least", "part", end.alias("end")).filter(F.col("part.secret") >= F.col("least"))
@@ -108,6 +115,19 @@ def read_ledger(spark: SparkSession, path: str, rules_version: str = RULES_VERSI
     return ledger.filter(F.col("rules") == rules_version)
 
 
+def _marked(texts: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The rows of ``texts`` that ``unseen`` (``blob``, ``id``) names, and a few
+    others whose hash falls on the same bit.  Only bits are sent to the texts,
+    which stay where they are read."""
+    bits = min(MAX_MARK_BITS, max(1 << 15, MARK_BITS * unseen.count()))
+    place = F.pmod(F.xxhash64("blob", "id"), F.lit(bits))
+    marks = unseen.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_marks"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = texts.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "_bucket")
+    return found.filter(F.getbit(byte, (bit % 8).cast("int")) == 1)
+
+
 def scan_versions(
     versions: DataFrame,
     ledger_path: str,
@@ -128,11 +148,13 @@ def scan_versions(
     # One row holds each unseen content: the one with the smallest id.
     unseen = addressed.groupBy("blob").agg(F.min("id").alias("id")).join(known, "blob", "left_anti")
     unseen = cut_lineage(unseen, "secrets-unseen")
-    chosen = unseen.select(F.col("blob").alias("b"), F.col("id").alias("i"))
-    # Few new contents are picked out where the texts are read; only a first scan shuffles texts.
-    chosen = F.broadcast(chosen) if fits_broadcast(chosen, BROADCAST_UNSEEN) else chosen.hint("shuffle_hash")
-    fresh = texts.join(chosen, (F.col("blob") == F.col("b")) & F.col("id").eqNullSafe(F.col("i"))).select("blob", "text")
-    spans = find_spans(fresh, rules).distinct()  # an id may hold the same text twice
+    # The texts are picked out where they are read, whatever their number.
+    if fits_broadcast(unseen, BROADCAST_UNSEEN):
+        chosen = F.broadcast(unseen.select(F.col("blob").alias("b"), F.col("id").alias("i")))
+        fresh = texts.join(chosen, (F.col("blob") == F.col("b")) & F.col("id").eqNullSafe(F.col("i")))
+    else:
+        fresh = _marked(texts, unseen)
+    spans = find_spans(fresh.select("blob", "text"), rules)
     found = spans.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind"))).alias("spans"))
     none = F.array().cast("array<struct<start: bigint, rank: int, end: bigint, kind: string>>")
     entries = unseen.select("blob").join(found, "blob", "left")

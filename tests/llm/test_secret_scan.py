@@ -51,12 +51,26 @@ def test_only_unseen_content_is_scanned(spark):
 
 
 def test_many_unseen_contents(spark, monkeypatch):
-    """Beyond the broadcast's bound the texts are shuffled, with the same result."""
+    """Beyond the broadcast's bound texts are picked out by marks, with the same result."""
     monkeypatch.setattr(secret_scan, "BROADCAST_UNSEEN", 0)
     docs = spark.createDataFrame([(1, "token=abcdefgh"), (2, "token=abcdefgh"), (3, None)], "doc_id long, text string")
     assert sorted(len(r["spans"]) for r in scan_versions(docs, new_run_folder(spark, "test")).collect()) == [0, 1, 1]
 
 
+def test_many_unseen_contents_leave_texts_in_place(spark, monkeypatch):
+    """Only addresses and matches are shuffled or written, not texts; repeated rows change no span."""
+    docs = spark.createDataFrame([(i % 900, f"{i % 900} token=abcdefgh{i % 900} " + "x y " * 20) for i in range(1000)], "doc_id long, text string")
+    unseen = docs.select(secret_scan.blob_of(F.col("text")).alias("blob"), F.col("doc_id").alias("id"), "text")
+    marked = secret_scan._marked(unseen, unseen.filter("id < 450").select("blob", "id").distinct())
+    assert "Exchange hashpartitioning(_bucket" not in marked.filter("id >= 0")._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    ids = [r["id"] for r in marked.select("id").collect()]
+    assert {i for i in ids if i < 450} == set(range(450)) and len([i for i in ids if i >= 450]) < 100
+    for bound in (0, 100_000):
+        monkeypatch.setattr(secret_scan, "BROADCAST_UNSEEN", bound)
+        got = sorted((r["doc_id"], *map(tuple, r["spans"])) for r in scan_versions(docs, new_run_folder(spark, "test")).collect())
+        assert got == sorted((i % 900, *_spans(f"{i % 900} token=abcdefgh{i % 900} ")) for i in range(1000))
+
+
 def test_redacted_text_holds_no_secret(spark):
     docs = spark.createDataFrame([(t,) for t in _texts()], "text string").select("text", redact(F.col("text")).alias("safe"))
     for row in docs.collect():
