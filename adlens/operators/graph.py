@@ -101,10 +101,28 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     return cut_lineage(labels, "components")
 
 
+def star_components(edges: DataFrame) -> DataFrame:
+    """Like ``connected_components``, for distinct edges that link every ``src``
+    to itself too.
+
+    Most ids of a log come with one ``src`` only and decide nothing.  Each ``dst``
+    links its ``src`` ends to the smallest of them, so the rounds see only the
+    ends that share a ``dst``; all other ids get their label by joins."""
+    edges = cut_lineage(edges, "components")
+    hubs = cut_lineage(edges.groupBy("dst").agg(F.min("src").alias("hub"), F.max("src").alias("last")), "components")
+    shared = cut_lineage(hubs.filter("hub <> last").select("dst", "hub"), "components")
+    links = edges.join(shared, "dst").filter("src <> hub").select("src", F.col("hub").alias("dst")).distinct()
+    solved = connected_components(cut_lineage(links, "components")).select(F.col("id").alias("hub"), "component")
+    centred = hubs.join(solved, "hub", "left").select(F.col("dst").alias("id"), F.coalesce("component", "hub").alias("centre"))
+    centred = cut_lineage(centred, "components")
+    # The smallest id of a component may be one that the rounds did not see.
+    smallest = cut_lineage(centred.groupBy("centre").agg(F.min("id").alias("component")).filter("centre <> component"), "components")
+    return cut_lineage(centred.join(smallest, "centre", "left").select("id", F.coalesce("component", "centre").alias("component")), "components")
+
+
 def identity_components(log: DataFrame) -> DataFrame:
     """``(id, component)`` for every device id of the log."""
-    edges = identity_edges(log)
-    return connected_components(edges, edges.select(F.col("dst").alias("id")))
+    return star_components(identity_edges(log))
 
 
 def component_members(components: DataFrame) -> DataFrame:

@@ -71,6 +71,18 @@ def test_random_graphs_match_union_find(spark):
         assert got == _union_find(edges, vertices)
 
 
+def test_ids_with_one_neighbour_stay_out_of_the_rounds(spark, monkeypatch):
+    rng, seen = random.Random(13), []
+    edges = {(f"n{rng.randrange(90):02d}", f"{rng.choice('amz')}{rng.randrange(400):03d}") for _ in range(250)}
+    edges |= {(src, src) for src, _ in edges}
+    solve = graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda e: seen.append(e.count()) or solve(e))
+    got = graph.star_components(spark.createDataFrame(sorted(edges), "src string, dst string")).collect()
+    assert {r["id"]: r["component"] for r in got} == _union_find(edges, sorted({dst for _, dst in edges})) and len(got) == len({dst for _, dst in edges})
+    ends = [dst for _, dst in edges]
+    assert 0 < seen[0] <= len(ends) - len(set(ends))
+
+
 def test_hub_with_many_spokes(spark):
     edges = [("hub", f"s{i:05d}") for i in range(2000)] + [("s00001", "a-first")]
     got = _components(spark, edges)
