@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def _updates_path(output: str) -> str:
@@ -34,11 +34,34 @@ def batch_writer(output: str):
     return write
 
 
+# State is kept on the executors' disks, as one row per user and tag outgrows
+# their memory, and a batch saves only what it changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with ``STATE_SETTINGS`` where the session has not set them
+    itself.  A query takes its settings when it starts, and a checkpoint keeps
+    the kind of state that it began with."""
+    conf = SparkSession.active().conf
+    ours = {key: value for key, value in STATE_SETTINGS.items() if key not in conf.getAll}
+    for key, value in ours.items():
+        conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key in ours:
+            conf.unset(key)
+
+
 def run_batches(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all input available now, in as many micro-batches as the
     source allows, then stop.  Rerunning with the same checkpoint resumes
     where the last run stopped."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = _start(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -54,8 +77,8 @@ def _snapshots_path(output: str) -> str:
 
 
 def _latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    # One plain number per value is summed up by hashing; a struct of them would have all rows sorted.
+    return rows.groupBy(*keys).agg(*[F.max_by(v, "_batch").alias(v) for v in values])
 
 
 def published(spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
