@@ -19,7 +19,7 @@ import base64
 import os
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from struct import pack
@@ -229,18 +229,22 @@ class Encoder:
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """Packed ids of each text.  Texts are taken in groups, so that new
-        pre-tokens are merged many at a time."""
-        out, group, chars = [], [], 0
+        """Packed ids of each text."""
+        return list(self.stream(texts))
+
+    def stream(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Packed ids of each text, one after the other.  Texts are taken in
+        groups, so that new pre-tokens are merged many at a time."""
+        group, chars = [], 0
         for text in texts:
             group.append(self.split(text))
             chars += len(text)
             if chars >= GROUP_CHARS:
-                out += self._encode_group(group)
+                yield from self._encode_group(group)
                 group, chars = [], 0
-        return out + self._encode_group(group)
+        yield from self._encode_group(group)
 
-    def _encode_group(self, group: list[list[str]]) -> list[bytes]:
+    def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
         if len(self.packed) > CACHE_PIECES:
             self.packed.clear()
         packed, short, long = self.packed, {}, []
@@ -254,10 +258,10 @@ class Encoder:
                 packed[piece] = np.array(merge_piece(data, self.ranks), "<u4").tobytes()
                 long.append(piece)
         packed.update(zip(short, self.short.merge(list(short.values())), strict=True))
-        out = [b"".join(map(packed.__getitem__, pieces)) for pieces in group]
+        for pieces in group:
+            yield b"".join(map(packed.__getitem__, pieces))
         for piece in long:
             del packed[piece]
-        return out
 
 
 class Decoder:
@@ -287,6 +291,16 @@ def ranks_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
+def binary_array(values: Iterable[bytes]) -> pa.Array:
+    """``values`` as an Arrow array.  Each is copied to its place as it comes, so
+    that a batch of long ones is never held twice."""
+    data, ends = bytearray(), array("i", (0,))
+    for value in values:
+        data += value
+        ends.append(len(data))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
 def encode_text(text: Column, path: str | None = None) -> Column:
     """Packed token ids of each text; a null text counts as empty.  The ranks
     file must be readable at the same path on every worker."""
@@ -294,7 +308,7 @@ def encode_text(text: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf(BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder(path).encode(t.as_py() or "" for t in texts), pa.binary())
+        return binary_array(encoder(path).stream(t.as_py() or "" for t in texts))
 
     # Marked so that Spark computes the ids once, also where several columns use them.
     return encode.asNondeterministic()(text)
@@ -307,7 +321,7 @@ def decode_ids(packed: Column, path: str | None = None) -> Column:
     @F.arrow_udf(BinaryType())
     def decode(rows: pa.Array) -> pa.Array:
         run = decoder(path).decode
-        return pa.array([run(r.as_py() or b"") for r in rows], pa.binary())
+        return binary_array(run(r.as_py() or b"") for r in rows)
 
     return decode(packed)
 

@@ -4,6 +4,7 @@ import base64
 import random
 import tracemalloc
 
+import pyarrow as pa
 import tiktoken
 
 from adlens.llm import byte_bpe
@@ -62,3 +63,21 @@ def test_a_very_long_pre_token_takes_little_memory():
     tracemalloc.stop()
     assert list(ids) == _reference().encode_ordinary(piece.decode())
     assert peak < 25 * len(piece)
+
+
+def test_a_batch_of_ids_is_held_once():
+    values, size = (bytes([i]) * 1_000_000 for i in range(40)), 40_000_000
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    ids = byte_bpe.binary_array(values)
+    peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert len(ids) == 40 and ids[39].as_py() == bytes([39]) * 1_000_000
+    assert peak < 1.3 * size
+
+
+def test_ids_come_before_all_texts_are_read(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "GROUP_CHARS", 10)
+    texts = iter(["hello world"] * 5)
+    assert len(next(Encoder(ranks_path()).stream(texts))) == 8
+    assert len(list(texts)) == 4
