@@ -108,7 +108,11 @@ def star_components(edges: DataFrame) -> DataFrame:
     Most ids of a log come with one ``src`` only and decide nothing.  Each ``dst``
     links its ``src`` ends to the smallest of them, so the rounds see only the
     ends that share a ``dst``; all other ids get their label by joins."""
-    edges = cut_lineage(edges, "components")
+    return _stored_star_components(cut_lineage(edges, "components"))
+
+
+def _stored_star_components(edges: DataFrame) -> DataFrame:
+    """``star_components`` for edges that are read from a written table."""
     hubs = cut_lineage(edges.groupBy("dst").agg(F.min("src").alias("hub"), F.max("src").alias("last")), "components")
     shared = cut_lineage(hubs.filter("hub <> last").select("dst", "hub"), "components")
     links = edges.join(shared, "dst").filter("src <> hub").select("src", F.col("hub").alias("dst")).distinct()
@@ -139,14 +143,16 @@ def merge_components(edges: DataFrame, known: DataFrame) -> DataFrame:
     ``known`` holds the stored label (``id``, ``component``) of every end that
     has one; other ends are new.  Edges are drawn between labels instead of ids,
     so only components that the new edges touch are solved again, however large
-    they are.  Returns ``id``, ``component`` and ``stored`` for every label met
-    (``stored``) and every new id."""
+    they are, and ids that come with one label only stay out of the rounds.
+    Returns ``id``, ``component`` and ``stored`` for every label met (``stored``)
+    and every new id."""
     labelled = edges
     for end in ("src", "dst"):
         labels = known.select(F.col("id").alias(end), F.col("component").alias(f"_{end}"))
         labelled = labelled.join(labels, end, "left")
-    ends = [F.struct(F.coalesce(f"_{end}", end).alias("id"), F.col(f"_{end}").isNotNull().alias("stored")) for end in ("src", "dst")]
-    links = cut_lineage(labelled.select(ends[0].alias("a"), ends[1].alias("b")).distinct(), "components")
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).select("node.*").distinct()
-    solved = connected_components(links.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")))
-    return nodes.join(solved, "id")
+    a, b = (F.struct(F.coalesce(f"_{end}", end).alias("id"), F.col(f"_{end}").isNotNull().alias("stored")) for end in ("src", "dst"))
+    # Every first end is linked to itself too.
+    pairs = F.explode(F.array(F.struct(a.alias("a"), b.alias("b")), F.struct(a.alias("a"), a.alias("b"))))
+    links = cut_lineage(labelled.select(pairs.alias("link")).select("link.*").distinct(), "components")
+    solved = _stored_star_components(links.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")))
+    return links.select("b.*").distinct().join(solved, "id")

@@ -83,6 +83,18 @@ def test_ids_with_one_neighbour_stay_out_of_the_rounds(spark, monkeypatch):
     assert 0 < seen[0] <= len(ends) - len(set(ends))
 
 
+def test_a_days_new_ids_with_one_label_stay_out_of_the_rounds(spark, monkeypatch):
+    seen, solve = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda e: seen.append(e.count()) or solve(e))
+    edges = [("m", f"n{i:03d}") for i in range(50)] + [("x", f"y{i:03d}") for i in range(50)] + [("p", "x"), ("p", "b")]
+    known = spark.createDataFrame([("x", "k"), ("b", "b")], "id string, component string")
+    got = graph.merge_components(spark.createDataFrame(edges, "src string, dst string"), known).collect()
+    want = {("m", "m", False), ("k", "b", True), ("b", "b", True), ("p", "b", False)}
+    want |= {(f"n{i:03d}", "m", False) for i in range(50)} | {(f"y{i:03d}", "b", False) for i in range(50)}
+    assert {(r["id"], r["component"], r["stored"]) for r in got} == want and len(got) == len(want)
+    assert 0 < seen[0] <= 2
+
+
 def test_hub_with_many_spokes(spark):
     edges = [("hub", f"s{i:05d}") for i in range(2000)] + [("s00001", "a-first")]
     got = _components(spark, edges)
