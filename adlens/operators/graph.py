@@ -68,15 +68,36 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(hub).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every node has at most one smaller neighbour and no node is
-    both a centre and a leaf: each component is then one star around its
-    smallest id."""
+def _tangled_nodes(e: DataFrame) -> DataFrame:
+    """``node``: every node that has several smaller neighbours, or both smaller
+    and larger ones.  Every other node is the centre or a leaf of a star."""
     ends = e.select(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
         e.select(F.col("v").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above"))
     )
     degrees = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
-    return degrees.filter((F.col("below") > 1) | ((F.col("below") == 1) & (F.col("above") == 1))).isEmpty()
+    return degrees.filter((F.col("below") > 1) | ((F.col("below") == 1) & (F.col("above") == 1))).select("node")
+
+
+def _solved_stars(e: DataFrame) -> DataFrame:
+    """``e`` (``u > v``, distinct, a written table) as one star per component
+    around its smallest node.
+
+    An edge without a tangled end leads from a leaf to the only node it is linked
+    to, so the leaf shares that node's component and stays out of the rounds."""
+    tangled = cut_lineage(_tangled_nodes(e), "components")
+    if tangled.isEmpty():
+        return e
+    marked = e
+    for end in ("u", "v"):
+        marked = marked.join(tangled.select(F.col("node").alias(end), F.lit(True).alias(f"_{end}")), end, "left")
+    marked = cut_lineage(marked.select("u", "v", F.coalesce("_u", "_v", F.lit(False)).alias("tangled")), "components")
+    rest = marked.filter("tangled").select("u", "v")
+    while not _tangled_nodes(rest).isEmpty():
+        rest = cut_lineage(_large_star(rest), "components")
+        rest = cut_lineage(_small_star(rest), "components")
+    centres = rest.select(F.col("u").alias("v"), F.col("v").alias("centre"))
+    leaves = marked.filter("not tangled").join(centres, "v", "left").select("u", F.coalesce("centre", "v").alias("v"))
+    return leaves.unionByName(rest)
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -90,11 +111,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     if vertices is None:
         vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
     vertices = vertices.select("id").distinct()
-    e = cut_lineage(_undirected(edges), "components")
-    while not _is_star_forest(e):
-        e = cut_lineage(_large_star(e), "components")
-        e = cut_lineage(_small_star(e), "components")
-    leaves = e.select(F.col("u").alias("id"), F.col("v").alias("component"))
+    stars = _solved_stars(cut_lineage(_undirected(edges), "components"))
+    leaves = stars.select(F.col("u").alias("id"), F.col("v").alias("component"))
     labels = vertices.join(leaves, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     # The labels are the product of the whole iteration; they are written once
     # so that every later use reads them instead of joining again.

@@ -83,6 +83,17 @@ def test_ids_with_one_neighbour_stay_out_of_the_rounds(spark, monkeypatch):
     assert 0 < seen[0] <= len(ends) - len(set(ends))
 
 
+def test_finished_stars_and_loose_ends_stay_out_of_the_rounds(spark, monkeypatch):
+    seen, large_star = [], graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda e: seen.append(e.count()) or large_star(e))
+    pairs = [(f"p{i:03d}", f"q{i:03d}") for i in range(100)]
+    chain = [("a", "d"), ("b", "d"), ("b", "c"), ("c", "e")]
+    loose = [("a", f"s{i:02d}") for i in range(50)]
+    edges = pairs + chain + loose
+    assert _components(spark, edges) == _union_find(edges, {v for edge in edges for v in edge})
+    assert seen and max(seen) <= len(chain)
+
+
 def test_a_days_new_ids_with_one_label_stay_out_of_the_rounds(spark, monkeypatch):
     seen, solve = [], graph.connected_components
     monkeypatch.setattr(graph, "connected_components", lambda e: seen.append(e.count()) or solve(e))
